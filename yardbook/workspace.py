@@ -41,16 +41,21 @@ def _is_local(path: str) -> bool:
     return path.startswith("/") or path.startswith("file:")
 
 
-def is_complete(spark: SparkSession, path: str) -> bool:
-    """True if a Parquet write to ``path`` committed (its ``_SUCCESS`` marker exists)."""
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """True if ``path`` exists, on the local disk or any Hadoop file system."""
     if _is_local(path):
-        return os.path.exists(path.removeprefix("file:") + "/_SUCCESS")
+        return os.path.exists(path.removeprefix("file:"))
     jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path + "/_SUCCESS")
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
     fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
     return bool(fs.exists(hpath))
 
 
+def is_complete(spark: SparkSession, path: str) -> bool:
+    """True if a Parquet write to ``path`` committed (its ``_SUCCESS`` marker exists)."""
+    return path_exists(spark, path.rstrip("/") + "/_SUCCESS")
+
+
 def write_once(df: DataFrame, path: str) -> DataFrame:
     """Write ``df`` to ``path`` unless an earlier attempt already committed it.
 
