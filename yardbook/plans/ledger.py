@@ -12,7 +12,7 @@ from yardbook.operators import ledger as L
 from yardbook.operators.changes import add_default_column, add_nullable_columns, update_joined, update_from_subquery
 from yardbook.plans.sql import CLIENT_IDS, PRICED_LOTS, REGISTERED
 from yardbook.sources.tables import AuctionTables
-from yardbook.workspace import run_dir
+from yardbook.workspace import cut_lineage, run_dir
 
 # The moment at which attendance is counted by the published attendance jobs.
 AS_OF = dt.datetime(2020, 9, 27, 12, 0, 0)
@@ -52,8 +52,8 @@ def write_attendance_column(clients: DataFrame, counts: DataFrame, path: str) ->
 
 def _ledger(spark: SparkSession, tables_dir: str, species, job: str) -> DataFrame:
     db = AuctionTables(spark, tables_dir)
-    ledger = L.day_ledger(db.lots, db.registrations, db.auction_clients, species)
     out = run_dir(spark, job)
+    ledger = cut_lineage(L.day_ledger(db.lots, db.registrations, db.auction_clients, species), f"{out}/day_ledger")
     write_ledger_columns(db.registrations, ledger, f"{out}/registrations")
     return ledger
 
@@ -70,8 +70,9 @@ def client_day_ledger_as_written(spark: SparkSession, tables_dir: str) -> DataFr
 
 def _totals(spark: SparkSession, tables_dir: str, species, job: str) -> DataFrame:
     db = AuctionTables(spark, tables_dir)
-    totals = L.client_totals(db.lots, db.registrations, db.auction_clients, species)
-    write_total_columns(db.auction_clients, totals, f"{run_dir(spark, job)}/auction_clients")
+    out = run_dir(spark, job)
+    totals = cut_lineage(L.client_totals(db.lots, db.registrations, db.auction_clients, species), f"{out}/client_totals")
+    write_total_columns(db.auction_clients, totals, f"{out}/auction_clients")
     return totals
 
 
@@ -88,8 +89,9 @@ def client_lifetime_totals_as_written(spark: SparkSession, tables_dir: str) -> D
 def client_attendance(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Registrations per client in the year up to the check moment; written as a column."""
     db = AuctionTables(spark, tables_dir)
-    counts = L.attendance(db.registrations, db.auction_days, db.auction_clients, AS_OF)
-    write_attendance_column(db.auction_clients, counts, f"{run_dir(spark, 'client_attendance')}/auction_clients")
+    out = run_dir(spark, "client_attendance")
+    counts = cut_lineage(L.attendance(db.registrations, db.auction_days, db.auction_clients, AS_OF), f"{out}/attendance")
+    write_attendance_column(db.auction_clients, counts, f"{out}/auction_clients")
     return counts
 
 

@@ -9,7 +9,7 @@ from yardbook.operators.results import apply_lot_results as _apply, unknown_entr
 from yardbook.plans.ledger import write_ledger_columns, write_total_columns
 from yardbook.plans.sql import PRICE, REGISTERED
 from yardbook.sources.tables import LOT_COLUMNS, AuctionTables
-from yardbook.workspace import run_dir
+from yardbook.workspace import cut_lineage, run_dir
 
 
 def merge_results(spark: SparkSession, tables_dir: str, out: str) -> DataFrame:
@@ -34,12 +34,10 @@ def sale_day_close(spark: SparkSession, tables_dir: str) -> DataFrame:
     out = run_dir(spark, "sale_day_close")
     lots = merge_results(spark, tables_dir, out)
     db = AuctionTables(spark, tables_dir)
-    ledger = L.day_ledger(lots, db.registrations, db.auction_clients)
+    ledger = cut_lineage(L.day_ledger(lots, db.registrations, db.auction_clients), f"{out}/day_ledger")
     write_ledger_columns(db.registrations, ledger, f"{out}/registrations")
-    ledger = spark.read.parquet(f"{out}/registrations")
-    totals = L.totals_from_ledger(ledger.select("client_id", "sold", "bought").where("client_id IS NOT NULL"), db.auction_clients)
-    write_total_columns(db.auction_clients, totals, f"{out}/auction_clients")
-    return L.day_ledger(lots, db.registrations, db.auction_clients)
+    write_total_columns(db.auction_clients, L.totals_from_ledger(ledger, db.auction_clients), f"{out}/auction_clients")
+    return ledger
 
 
 # Lots with the current entry of each canonical key applied, distinct rows.
