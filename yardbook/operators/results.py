@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from yardbook.functions import canon
-from yardbook.operators.lots import distinct_lots
 from yardbook.sources.tables import LOT_COLUMNS
 
 RESULT_COLUMNS = ["buyer_paddle", "unit_price", "passed_in"]
@@ -45,19 +44,17 @@ def unknown_entries(entries: DataFrame, lots: DataFrame) -> DataFrame:
 def apply_lot_results(lots: DataFrame, entries: DataFrame) -> DataFrame:
     """Distinct lots after the current entry of each key replaced its result.
 
-    Rows of keys without entries are already distinct and cannot meet a
-    changed row, so only changed rows are deduplicated again.
+    The merge is applied row by row to the lots as stored and a single
+    distinct follows, which equals merging the distinct lots: one shuffle of
+    the lots (plus one of the entries), and the distinct's map-side step
+    collapses copies before it.
     """
-    d = distinct_lots(lots).withColumns({"sale_key": canon("sale_id"), "lot_key": canon("lot_number")})
     cur = current_results(entries).select(
         "sale_key", "lot_key", *[F.col(c).alias(f"_new_{c}") for c in RESULT_COLUMNS], F.lit(True).alias("_hit")
     )
-    joined = d.join(cur, ["sale_key", "lot_key"], "left")
-    unchanged = joined.where(F.col("_hit").isNull()).select(*LOT_COLUMNS)
-    changed = (
-        joined.where(F.col("_hit"))
-        .withColumns({c: F.col(f"_new_{c}") for c in RESULT_COLUMNS})
-        .select(*LOT_COLUMNS)
-        .distinct()
+    keyed = lots.select(*LOT_COLUMNS).withColumns({"sale_key": canon("sale_id"), "lot_key": canon("lot_number")})
+    hit = F.coalesce(F.col("_hit"), F.lit(False))
+    merged = keyed.join(cur, ["sale_key", "lot_key"], "left").withColumns(
+        {c: F.when(hit, F.col(f"_new_{c}")).otherwise(F.col(c)) for c in RESULT_COLUMNS}
     )
-    return unchanged.unionByName(changed)
+    return merged.select(*LOT_COLUMNS).distinct()
