@@ -152,3 +152,28 @@ def test_given_upload_files_match_brute_force(spark, data_root, folder):
     assert sorted(tuple(r) for r in parse_registration_files(lines).accepted.collect()) == brute_registrations(local)
     for species, prefix in (("cattle", "C"), ("sheep", "S")):
         assert _spark_rows(parse_lot_files(lines, species).accepted) == brute_lots(local, prefix)
+
+
+def test_strict_parse_raises_on_bad_lines(spark):
+    from yardbook.sources.uploads import MalformedLines
+
+    parsed = parse_lot_files(_frame(spark, LINES), "cattle")
+    with pytest.raises(MalformedLines):
+        parsed.strict()
+    clean = [l for l in LINES if l[0] == "C7.csv" and l[1] in (1, 2, 3)]
+    assert parse_lot_files(_frame(spark, clean), "cattle").strict().accepted.count() == 2
+
+
+def test_twelve_field_sheep_layout(spark):
+    from yardbook.sources.uploads import SHEEP_FIELDS_12
+
+    # Made-up sheep file written without the weight column.
+    lines = [
+        ("S9.csv", 1, "lotNumber,seller,agent,auctioneer,breed,sex,age,quantity,reserve,buyer,sellingPrice,passedIn"),
+        ("S9.csv", 2, '1,4,A_One,A_Two,"Merino",W,2,40,3.50,,,'),
+        ("S9.csv", 3, "2,4,A_One,A_Two,Merino,W,2,40,,3.50,,,"),
+    ]
+    parsed = parse_lot_files(_frame(spark, lines), "sheep", SHEEP_FIELDS_12)
+    rows = parsed.accepted.collect()
+    assert [(r.lot_number, r.reserve, r.avg_weight_kg, r.buyer_paddle) for r in rows] == [("1", Decimal("3.50"), None, None)]
+    assert [r.line_number for r in parsed.rejects.collect()] == [3]

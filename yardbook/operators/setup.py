@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from yardbook.functions import LOT_TYPES, canon, sale_code, time_of_day
+from yardbook.operators.joins import broadcast_if_small
 from yardbook.sources.tables import LOT_COLUMNS
 
 
@@ -83,14 +84,16 @@ def register_clients(staged: DataFrame, open_days: DataFrame, registrations: Dat
     """Registrations to append from staged ``(day_id, paddle, client_id)`` rows.
 
     A row is appended if its day is open and its (day, paddle) is not yet
-    registered.  Equal staged rows count once; a (day, paddle) staged with two
+    registered; only registrations of the staged days are read for that.  Equal staged rows count once; a (day, paddle) staged with two
     client ids is rejected for every line that carries it.
     """
     distinct_rows = staged.select("day_id", "paddle", "client_id").distinct()
     clash = distinct_rows.groupBy("day_id", "paddle").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
     s = _flag(staged, open_days, ["day_id"], "_open")
     s = _flag(s, clash, ["day_id", "paddle"], "_clash")
-    s = _flag(s, registrations, ["day_id", "paddle"], "_taken")
+    staged_days = broadcast_if_small(staged.select("day_id").distinct())
+    taken = registrations.select("day_id", "paddle").join(staged_days, "day_id", "left_semi")
+    s = _flag(s, taken, ["day_id", "paddle"], "_taken")
     s = s.withColumn(
         "reason",
         F.when(~F.col("_open"), F.lit("day not opened"))
@@ -132,7 +135,9 @@ def load_presale_lots(staged: DataFrame, open_sales: DataFrame, lots: DataFrame)
     """Lots to append from staged presale lots of open sales.
 
     ``open_sales`` has ``(sale_id, species, day_id)``.  A row is appended if its
-    sale is open and its canonical (sale, lot number) is not in ``lots``.  Rows
+    sale is open and its canonical (sale, lot number) is not in ``lots``; the
+    lot keys are first narrowed to the staged sales by a broadcast semi join,
+    so the existing lots are never shuffled.  Rows
     equal in every file field count once; a key staged with differing fields
     is rejected whole.  Results (weight, buyer, price, passed-in) stay empty.
     """
@@ -140,7 +145,10 @@ def load_presale_lots(staged: DataFrame, open_sales: DataFrame, lots: DataFrame)
     versions = keyed.select("sale_key", "lot_key", *_FILE_FIELDS).distinct()
     clash = versions.groupBy("sale_key", "lot_key").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
     sales = open_sales.select(canon("sale_id").alias("sale_key"), F.col("species").alias("_species")).distinct()
-    existing = lots.select(canon("sale_id").alias("sale_key"), canon("lot_number").alias("lot_key"))
+    staged_sales = broadcast_if_small(keyed.select("sale_key").distinct())
+    existing = lots.select(canon("sale_id").alias("sale_key"), canon("lot_number").alias("lot_key")).join(
+        staged_sales, "sale_key", "left_semi"
+    )
     s = keyed.join(sales, "sale_key", "left")
     s = _flag(s, clash, ["sale_key", "lot_key"], "_clash")
     s = _flag(s, existing, ["sale_key", "lot_key"], "_taken")

@@ -115,10 +115,11 @@ def create_auctions(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def parse_registration_files_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Uploaded registration files as typed staged rows; bad lines quarantined."""
+    """Uploaded registration files as typed staged rows (view ``staged_registrations``); bad lines quarantined."""
     parsed = parse_registration_files(AuctionTables(spark, tables_dir).upload_lines)
     out = run_dir(spark, "parse_registration_files")
     parsed.rejects.write.mode("overwrite").parquet(f"{out}/quarantine/registration_lines")
+    parsed.accepted.createOrReplaceTempView("staged_registrations")
     return parsed.accepted
 
 
@@ -126,6 +127,7 @@ def _parse_lots_job(spark: SparkSession, tables_dir: str, species: str) -> DataF
     parsed = parse_lot_files(AuctionTables(spark, tables_dir).upload_lines, species)
     out = run_dir(spark, f"parse_{species}_lot_files")
     parsed.rejects.write.mode("overwrite").parquet(f"{out}/quarantine/lot_lines")
+    parsed.accepted.createOrReplaceTempView(f"staged_{species}_lots")
     return parsed.accepted
 
 

@@ -19,12 +19,12 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
-# Declared layout of a registration file, in file order.
-REGISTRATION_FIELDS = T.StructType(
-    [T.StructField("client_id", T.StringType()), T.StructField("paddle", T.IntegerType())]
-)
+# Declared layout of a registration file, in file order: header name, column, type.
+REGISTRATION_FIELDS = [("clientId", "client_id", "string"), ("clientNumber", "paddle", "int")]
+
+# Paddle numbers a registration file may carry.
+PADDLE_RANGE = (1, 65535)
 
 # Declared layout of a lot file, in file order: header name, column, type.
 LOT_FIELDS = [
@@ -43,6 +43,9 @@ LOT_FIELDS = [
     ("passedIn", "passed_in", "boolean"),
 ]
 
+# The sheep layout without the weight column, for files written that way.
+SHEEP_FIELDS_12 = [f for f in LOT_FIELDS if f[1] != "avg_weight_kg"]
+
 # Text fields of a lot file that are ids, compared in upper case.
 LOT_ID_FIELDS = {"lot_number", "agent_id", "auctioneer_id"}
 
@@ -56,6 +59,10 @@ DECIMAL = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)$"
 NULL_TEXT = r"\N"
 
 
+class MalformedLines(ValueError):
+    """Raised by a strict parse when some data lines were rejected."""
+
+
 @dataclass
 class Parsed:
     """Accepted rows and quarantined lines of one parse."""
@@ -63,6 +70,14 @@ class Parsed:
     accepted: DataFrame
     rejects: DataFrame
 
+    def strict(self) -> "Parsed":
+        """Raise :class:`MalformedLines` if any line was rejected, else return self."""
+        bad = self.rejects.limit(5).collect()
+        if bad:
+            detail = "; ".join(f"{r.file_name}:{r.line_number} {r.reason}" for r in bad)
+            raise MalformedLines(f"rejected lines, first ones: {detail}")
+        return self
+
 
 def data_lines(lines: DataFrame, file_pattern: str) -> DataFrame:
     """Non-header, non-blank lines of the files whose name matches, with ``text``."""
@@ -87,13 +102,12 @@ def parse_registration_files(lines: DataFrame) -> Parsed:
     """
     rows = data_lines(lines, REGISTRATION_FILE)
     fields = F.split("text", ",", -1)
-    cid = F.trim(F.get(fields, 0))
-    ptext = F.trim(F.get(fields, 1))
-    paddle = F.when(ptext.rlike(WHOLE), ptext.try_cast("int"))
+    cid, paddle = [_field_value(F.trim(F.get(fields, i)), kind)[0] for i, (_, _, kind) in enumerate(REGISTRATION_FIELDS)]
+    lo, hi = PADDLE_RANGE
     reason = (
-        F.when(F.size(fields) != 2, F.lit("expected 2 fields"))
-        .when((cid == "") | (cid == NULL_TEXT), F.lit("missing client id"))
-        .when(paddle.isNull() | (paddle < 1) | (paddle > 65535), F.lit("paddle not a number from 1 to 65535"))
+        F.when(F.size(fields) != len(REGISTRATION_FIELDS), F.lit(f"expected {len(REGISTRATION_FIELDS)} fields"))
+        .when(cid.isNull(), F.lit("missing client id"))
+        .when(paddle.isNull() | (paddle < lo) | (paddle > hi), F.lit(f"paddle not a number from {lo} to {hi}"))
     )
     parsed = rows.select(
         F.regexp_extract("file_name", REGISTRATION_FILE, 1).try_cast("bigint").alias("day_id"),
@@ -124,19 +138,23 @@ def _field_value(text: Column, kind: str) -> tuple[Column, Column]:
     return F.when(~missing, value), ~missing & value.isNull()
 
 
-def parse_lot_files(lines: DataFrame, species: str) -> Parsed:
+def parse_lot_files(lines: DataFrame, species: str, layout: list[tuple[str, str, str]] | None = None) -> Parsed:
     """Lot files of one species into typed staged lots.
 
-    A line is accepted with exactly 13 fields, a lot number, and every non-null
-    numeric field parsing (whole numbers; decimals that fit their column;
-    passed-in 0 or 1).  Text is trimmed; the lot number and ids are upper-cased.
+    ``layout`` is the files' field list, by default the 13 fields of
+    ``LOT_FIELDS`` (``SHEEP_FIELDS_12`` reads sheep files without a weight
+    column; missing columns come out NULL).  A line is accepted with exactly
+    that many fields, a lot number, and every non-null numeric field parsing
+    (whole numbers; decimals that fit their column; passed-in 0 or 1).  Text
+    is trimmed; the lot number and ids are upper-cased.
     """
+    layout = layout or LOT_FIELDS
     pattern = LOT_FILE[species]
     rows = data_lines(lines, pattern).withColumn(
         "f", F.transform(F.split("text", UNQUOTED_COMMA, -1), _unquote)
     )
-    values, reasons = [], [F.when(F.size("f") != len(LOT_FIELDS), F.lit(f"expected {len(LOT_FIELDS)} fields"))]
-    for i, (header, column, kind) in enumerate(LOT_FIELDS):
+    values, reasons = [], [F.when(F.size("f") != len(layout), F.lit(f"expected {len(layout)} fields"))]
+    for i, (header, column, kind) in enumerate(layout):
         value, bad = _field_value(F.get(F.col("f"), i), kind)
         if column in LOT_ID_FIELDS:
             value = F.upper(value)
@@ -145,6 +163,8 @@ def parse_lot_files(lines: DataFrame, species: str) -> Parsed:
             reasons.append(F.when(value.isNull(), F.lit("missing lot number")))
         else:
             reasons.append(F.when(bad, F.lit(f"{header} not a valid {kind}")))
+    present = {c for _, c, _ in layout}
+    values += [F.lit(None).cast(kind).alias(c) for _, c, kind in LOT_FIELDS if c not in present]
     parsed = rows.select(
         F.regexp_extract("file_name", pattern, 2).try_cast("bigint").alias("day_id"),
         F.upper(F.regexp_extract("file_name", pattern, 1)).alias("sale_id"),
