@@ -163,3 +163,11 @@ def test_dirty_registrations(spark):
     assert ledger == [(3, 1, "B")]
     att = dict(rows(L.attendance(db.registrations, db.auction_days, db.auction_clients, AS_OF), "client_id", "auctions_attended"))
     assert att == {"A": 1, "B": 1, "C": 1, "D": 0}
+
+
+def test_unknown_lot_type(db):
+    with pytest.raises(ValueError):
+        L.party_totals(db.lots, db.registrations, "seller", "goats")
+    assert rows(L.one_party_total_as_written(db.lots, "seller", "goats", "1"), "total") == [(0,)]
+    assert rows(L.party_totals_as_written(db.lots, "buyer", "Goats"), "paddle", "total") == [(1, 0), (2, 0), (9, 0)]
+    assert rows(L.party_totals_as_written(db.lots, "buyer", " BOTH "), "paddle", "total") == [(1, None), (2, None), (9, None)]

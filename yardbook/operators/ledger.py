@@ -189,13 +189,28 @@ def _species_sums(d: DataFrame, species: Sequence[str]) -> list[Column]:
     ]
 
 
+def _known_lot_type(lot_type: str) -> bool:
+    try:
+        lot_type_species(lot_type)
+    except ValueError:
+        return False
+    return True
+
+
 def party_totals_as_written(lots: DataFrame, role: str, lot_type: str) -> DataFrame:
     """The original procedures' totals: by paddle number across all days.
 
     For ``both`` the cattle and sheep sums are added, which is NULL when
-    either is NULL, and the result is rounded once to a whole number.
+    either is NULL, and the result is rounded once to a whole number.  An
+    unknown lot type gives 0 for every paddle, as the procedures did.
     """
     paddle = ROLE_PADDLE[role]
+    if not _known_lot_type(lot_type):
+        return (
+            distinct_lots(lots).where(F.col(paddle).isNotNull())
+            .select(F.col(paddle).alias("paddle")).distinct()
+            .withColumn("total", F.lit(0).cast("bigint"))
+        )
     species = lot_type_species(lot_type)
     d = with_price(distinct_lots(lots.where(F.col("species").isin(list(species)))))
     per_paddle = d.where(F.col(paddle).isNotNull()).groupBy(F.col(paddle).alias("paddle")).agg(
@@ -205,8 +220,13 @@ def party_totals_as_written(lots: DataFrame, role: str, lot_type: str) -> DataFr
 
 
 def one_party_total_as_written(lots: DataFrame, role: str, lot_type: str, party: str | None) -> DataFrame:
-    """The original procedure called for one party named by paddle text: one row, always."""
+    """The original procedure called for one party named by paddle text: one row, always.
+
+    An unknown lot type gives a total of 0, as the procedure did.
+    """
     paddle = ROLE_PADDLE[role]
+    if not _known_lot_type(lot_type):
+        return lots.sparkSession.range(1).select(F.lit(0).cast("bigint").alias("total"))
     species = lot_type_species(lot_type)
     d = with_price(
         distinct_lots(
