@@ -89,3 +89,26 @@ def test_audit_stream_counts_resent_rows_once(spark, tables):
     denied = spark.read.parquet(f"{out}/alerts")
     assert denied.where("allowed").count() == 0
     assert denied.count() == audit_access(log, grants).where("NOT allowed").count()
+
+
+def test_compaction_keeps_current_values(spark, tables):
+    from yardbook.streaming.ledger import compact_ledger
+
+    lots = read_table(spark, tables, "lots")
+    regs = read_table(spark, tables, "registrations")
+    clients = read_table(spark, tables, "auction_clients")
+    files = _split(spark, lots, 4)
+    src = tempfile.mkdtemp(prefix="landing-")
+    paths = LedgerPaths(tempfile.mkdtemp(prefix="ledger-"))
+    _land(files[:2], src, "lots")
+    await_all(start_ledger_streams(table_stream(spark, src, "lots", 1), regs, clients, paths, with_rejects=False))
+    compact_ledger(spark, paths)
+    assert os.listdir(paths.amounts + "_compacted") == ["upto=1"]
+    _land(files[2:], src, "lots")
+    await_all(start_ledger_streams(table_stream(spark, src, "lots", 1), regs, clients, paths, with_rejects=False))
+    got = current_ledger(spark, paths, regs, clients)
+    assert "batch_id" in got._jdf.queryExecution().executedPlan().toString()
+    _same(got, day_ledger(lots, regs, clients))
+    compact_ledger(spark, paths)
+    _same(current_ledger(spark, paths, regs, clients), day_ledger(lots, regs, clients))
+    _same(current_client_totals(spark, paths, clients), client_totals(lots, regs, clients))

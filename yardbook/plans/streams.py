@@ -1,7 +1,8 @@
 """Streaming jobs over a tables folder: each streams one table through to the end.
 
 A job streams the table's files (``trigger(availableNow=True)``), waits for
-the stream to finish and returns the current result read from its sinks.  Run
+the stream to finish, folds the committed update batches into a snapshot and
+returns the current result read from its sinks.  Run
 again with the same run id, it resumes from its checkpoints and only new files
 are processed.
 """
@@ -13,11 +14,17 @@ from pyspark.sql import DataFrame, SparkSession
 from yardbook.plans.audit import AUDIT_ACCESS_SQL
 from yardbook.plans.ledger import AS_OF, CLIENT_ATTENDANCE_SQL, CLIENT_DAY_LEDGER_SQL, CLIENT_LIFETIME_TOTALS_SQL
 from yardbook.sources.tables import AuctionTables
-from yardbook.streaming.attendance import current_attendance, start_attendance_stream
+from yardbook.streaming.attendance import compact_attendance, current_attendance, start_attendance_stream
 from yardbook.streaming.audit import audited, start_audit_stream
 from yardbook.streaming.common import await_all, table_stream
-from yardbook.streaming.ledger import LedgerPaths, current_client_totals, current_ledger, start_ledger_streams
-from yardbook.streaming.results import current_entries, start_results_streams, write_lots_snapshot
+from yardbook.streaming.ledger import (
+    LedgerPaths,
+    compact_ledger,
+    current_client_totals,
+    current_ledger,
+    start_ledger_streams,
+)
+from yardbook.streaming.results import compact_entries, current_entries, start_results_streams, write_lots_snapshot
 from yardbook.workspace import run_dir
 
 
@@ -26,6 +33,7 @@ def run_ledger_streams(spark: SparkSession, tables_dir: str, out: str) -> Ledger
     db = AuctionTables(spark, tables_dir)
     paths = LedgerPaths(out)
     await_all(start_ledger_streams(table_stream(spark, tables_dir, "lots"), db.registrations, db.auction_clients, paths))
+    compact_ledger(spark, paths)
     return paths
 
 
@@ -49,6 +57,7 @@ def stream_client_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
             with_rejects=False,
         )
     )
+    compact_ledger(spark, paths)
     return current_client_totals(spark, paths, db.auction_clients)
 
 
@@ -59,6 +68,7 @@ def stream_attendance(spark: SparkSession, tables_dir: str) -> DataFrame:
     sink = f"{out}/attendance_updates"
     q = start_attendance_stream(table_stream(spark, tables_dir, "registrations"), db.auction_days, AS_OF, sink, f"{out}/checkpoints/attendance")
     q.awaitTermination()
+    compact_attendance(spark, sink)
     return current_attendance(spark, sink, db.auction_clients)
 
 
@@ -67,6 +77,7 @@ def stream_lot_results(spark: SparkSession, tables_dir: str) -> DataFrame:
     db = AuctionTables(spark, tables_dir)
     out = run_dir(spark, "stream_lot_results")
     await_all(start_results_streams(table_stream(spark, tables_dir, "lot_results"), db.lots, out))
+    compact_entries(spark, out)
     current = current_entries(spark, out)
     write_lots_snapshot(db.lots, current, f"{out}/lots")
     return current

@@ -10,7 +10,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from yardbook.functions import canon, trailing_year_dates
 from yardbook.operators.parties import client_ids
-from yardbook.streaming.common import batches, latest, start, use_rocksdb_state
+from yardbook.streaming.common import compact, current, start, use_rocksdb_state
 
 
 def start_attendance_stream(
@@ -40,10 +40,17 @@ def start_attendance_stream(
     return start(counts, sink, checkpoint, available_now=available_now)
 
 
+_EMPTY = "client_id string, auctions_attended bigint"
+
+
+def compact_attendance(spark: SparkSession, sink: str) -> None:
+    """Fold the committed update batches into a snapshot."""
+    compact(spark, sink, ["client_id"], ["auctions_attended"], spark.createDataFrame([], _EMPTY))
+
+
 def current_attendance(spark: SparkSession, sink: str, clients: DataFrame) -> DataFrame:
     """Attendance per client as of the last committed batch; 0 for clients never counted."""
-    empty = spark.createDataFrame([], "client_id string, auctions_attended bigint")
-    counts = latest(batches(spark, sink, empty), ["client_id"], ["auctions_attended"])
+    counts = current(spark, sink, ["client_id"], ["auctions_attended"], spark.createDataFrame([], _EMPTY))
     return client_ids(clients).join(counts, "client_id", "left").select(
         "client_id", F.coalesce("auctions_attended", F.lit(0)).cast("bigint").alias("auctions_attended")
     )

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from yardbook.sources.tables import SCHEMAS, conform, table_path
-from yardbook.workspace import path_exists
+from yardbook.workspace import is_complete, list_dirs, path_exists, write_once
 
 STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
 IN_MEMORY_STORE = "org.apache.spark.sql.execution.streaming.state.HDFSBackedStateStoreProvider"
@@ -94,3 +94,54 @@ def latest(updates: DataFrame, keys: Sequence[str], values: Sequence[str]) -> Da
     return updates.groupBy(*keys).agg(F.max_by(F.struct(*values), "batch_id").alias("v")).select(
         *keys, *[F.col(f"v.{c}").alias(c) for c in values]
     )
+
+
+def _compacted_upto(spark: SparkSession, path: str) -> int | None:
+    """Highest batch id folded into a complete snapshot of ``path``, if any."""
+    done = [
+        int(d.split("=", 1)[1])
+        for d in list_dirs(spark, f"{path}_compacted")
+        if d.startswith("upto=") and is_complete(spark, f"{path}_compacted/{d}")
+    ]
+    return max(done) if done else None
+
+
+def current(
+    spark: SparkSession, path: str, keys: Sequence[str], values: Sequence[str], schema_of: DataFrame
+) -> DataFrame:
+    """Current value per key: the newest snapshot plus the batch folders after it.
+
+    Batch folders already folded into the snapshot are pruned by their
+    ``batch_id`` partition value and never read.
+    """
+    upto = _compacted_upto(spark, path)
+    recent = batches(spark, path, schema_of)
+    if upto is None:
+        return latest(recent, keys, values)
+    snap = spark.read.parquet(f"{path}_compacted/upto={upto}").withColumn("batch_id", F.lit(upto).cast("int"))
+    recent = recent.where(F.col("batch_id") > upto).select(*snap.columns)
+    return latest(snap.unionByName(recent), keys, values)
+
+
+def compact(
+    spark: SparkSession, path: str, keys: Sequence[str], values: Sequence[str], schema_of: DataFrame
+) -> int | None:
+    """Fold every committed batch folder of ``path`` into ``<path>_compacted/upto=<id>``.
+
+    The snapshot holds one row per key; readers use it with the later batch
+    folders (see :func:`current`).  Nothing is deleted, and a snapshot that was
+    already written is reused.  Returns the highest batch id folded in.
+    """
+    ids = [int(d.split("=", 1)[1]) for d in list_dirs(spark, path) if d.startswith("batch_id=")]
+    if not ids:
+        return None
+    top = max(ids)
+    upto = _compacted_upto(spark, path)
+    if upto is None or upto < top:
+        recent = batches(spark, path, schema_of).where(F.col("batch_id") <= top)
+        if upto is not None:
+            snap = spark.read.parquet(f"{path}_compacted/upto={upto}").withColumn("batch_id", F.lit(upto).cast("int"))
+            recent = snap.unionByName(recent.where(F.col("batch_id") > upto).select(*snap.columns))
+        folded = latest(recent, keys, values)
+        write_once(folded, f"{path}_compacted/upto={top}")
+    return top

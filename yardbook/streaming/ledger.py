@@ -19,7 +19,7 @@ from yardbook.operators.ledger import ledger_from_amounts, paddle_amounts
 from yardbook.operators.lots import with_price
 from yardbook.operators.parties import client_ids, registered_paddles
 from yardbook.sources.tables import LOT_COLUMNS
-from yardbook.streaming.common import batches, latest, start, use_rocksdb_state
+from yardbook.streaming.common import compact, current, start, use_rocksdb_state
 
 
 @dataclass
@@ -131,15 +131,26 @@ def start_unresolved_stream(
     return writer.start()
 
 
+AMOUNTS = (["day_id", "paddle"], ["sold", "bought"], "day_id bigint, paddle int, sold decimal(18,2), bought decimal(18,2)")
+TOTALS = (["client_id"], ["total_sold", "total_bought"], "client_id string, total_sold decimal(18,2), total_bought decimal(18,2)")
+
+
+def _current(spark: SparkSession, path: str, spec) -> DataFrame:
+    keys, values, ddl = spec
+    return current(spark, path, keys, values, spark.createDataFrame([], ddl))
+
+
 def current_ledger(spark: SparkSession, paths: LedgerPaths, registrations: DataFrame, clients: DataFrame) -> DataFrame:
     """The day ledger as of the last committed batch."""
-    schema = spark.createDataFrame([], "day_id bigint, paddle int, sold decimal(18,2), bought decimal(18,2)")
-    amounts = latest(batches(spark, paths.amounts, schema), ["day_id", "paddle"], ["sold", "bought"])
-    return ledger_from_amounts(amounts, registrations, clients)
+    return ledger_from_amounts(_current(spark, paths.amounts, AMOUNTS), registrations, clients)
 
 
 def current_client_totals(spark: SparkSession, paths: LedgerPaths, clients: DataFrame) -> DataFrame:
     """Lifetime client totals as of the last committed batch; every client listed."""
-    schema = spark.createDataFrame([], "client_id string, total_sold decimal(18,2), total_bought decimal(18,2)")
-    per_client = latest(batches(spark, paths.totals, schema), ["client_id"], ["total_sold", "total_bought"])
-    return client_ids(clients).join(per_client, "client_id", "left")
+    return client_ids(clients).join(_current(spark, paths.totals, TOTALS), "client_id", "left")
+
+
+def compact_ledger(spark: SparkSession, paths: LedgerPaths) -> None:
+    """Fold the committed update batches of the ledger and totals into snapshots."""
+    for path, (keys, values, ddl) in ((paths.amounts, AMOUNTS), (paths.totals, TOTALS)):
+        compact(spark, path, keys, values, spark.createDataFrame([], ddl))

@@ -11,7 +11,7 @@ from yardbook.operators.changes import update_joined
 from yardbook.operators.lots import distinct_lots
 from yardbook.operators.results import RESULT_COLUMNS, lot_keys
 from yardbook.sources.tables import LOT_COLUMNS
-from yardbook.streaming.common import batches, latest, start, use_rocksdb_state
+from yardbook.streaming.common import compact, current, start, use_rocksdb_state
 
 CURRENT_COLUMNS = ["entry_id", "entered_at", *RESULT_COLUMNS]
 
@@ -52,14 +52,21 @@ def start_results_streams(
     return queries
 
 
+_EMPTY = (
+    "sale_id string, lot_number string, entered_at timestamp, entry_id bigint, "
+    "buyer_paddle int, unit_price decimal(8,2), passed_in boolean"
+)
+
+
+def compact_entries(spark: SparkSession, out: str) -> None:
+    """Fold the committed update batches of current entries into a snapshot."""
+    compact(spark, f"{out}/current_updates", ["sale_id", "lot_number"], CURRENT_COLUMNS, spark.createDataFrame([], _EMPTY))
+
+
 def current_entries(spark: SparkSession, out: str) -> DataFrame:
     """Current entry per canonical lot key as of the last committed batch."""
-    empty = spark.createDataFrame(
-        [],
-        "sale_id string, lot_number string, entered_at timestamp, entry_id bigint, "
-        "buyer_paddle int, unit_price decimal(8,2), passed_in boolean",
-    )
-    cur = latest(batches(spark, f"{out}/current_updates", empty), ["sale_id", "lot_number"], CURRENT_COLUMNS)
+    empty = spark.createDataFrame([], _EMPTY)
+    cur = current(spark, f"{out}/current_updates", ["sale_id", "lot_number"], CURRENT_COLUMNS, empty)
     return cur.select("sale_id", "lot_number", *CURRENT_COLUMNS)
 
 

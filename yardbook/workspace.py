@@ -51,6 +51,21 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hpath))
 
 
+def list_dirs(spark: SparkSession, path: str) -> list[str]:
+    """Names of the sub-folders of ``path`` (empty if it does not exist)."""
+    if _is_local(path):
+        local = path.removeprefix("file:")
+        if not os.path.isdir(local):
+            return []
+        return sorted(d for d in os.listdir(local) if os.path.isdir(os.path.join(local, d)))
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(hpath):
+        return []
+    return sorted(st.getPath().getName() for st in fs.listStatus(hpath) if st.isDirectory())
+
+
 def is_complete(spark: SparkSession, path: str) -> bool:
     """True if a Parquet write to ``path`` committed (its ``_SUCCESS`` marker exists)."""
     return path_exists(spark, path.rstrip("/") + "/_SUCCESS")
