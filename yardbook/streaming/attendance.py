@@ -10,7 +10,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from yardbook.functions import canon, trailing_year_dates
 from yardbook.operators.parties import client_ids
-from yardbook.streaming.common import compact, current, start, use_rocksdb_state
+from yardbook.streaming.common import compact, current, dedupe_stream, start, use_rocksdb_state
 
 
 def start_attendance_stream(
@@ -29,11 +29,13 @@ def start_attendance_stream(
     use_rocksdb_state(registrations_stream.sparkSession)
     first, last = trailing_year_dates(as_of)
     window = days.where(F.col("auction_date").between(F.lit(first), F.lit(last))).select("day_id")
-    counts = (
+    regs = (
         registrations_stream.select("day_id", "paddle", canon("client_id").alias("client_id"))
         .where(F.col("client_id").isNotNull())
         .join(window, "day_id", "left_semi")
-        .dropDuplicates(["day_id", "paddle", "client_id"])
+    )
+    counts = (
+        dedupe_stream(regs, ["day_id", "paddle", "client_id"])
         .groupBy("client_id")
         .agg(F.count(F.lit(1)).alias("auctions_attended"))
     )

@@ -7,18 +7,18 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from yardbook.operators.audit import AUDIT_COLUMNS, label_requests
-from yardbook.streaming.common import use_rocksdb_state
+from yardbook.streaming.common import dedupe_stream, use_rocksdb_state
 
 
 def start_audit_stream(log_stream: DataFrame, grants: DataFrame, out: str, available_now: bool = True) -> StreamingQuery:
     """Label each new request id and write denied ones to an alerts folder too.
 
-    Request ids already seen are dropped in the state store, so a re-sent row
-    counts once; the grants are a small static table joined to every batch.
+    Rows already seen are dropped in the state store (rows sharing a request
+    id are copies), so a re-sent row counts once; the grants are a small static table joined to every batch.
     """
     use_rocksdb_state(log_stream.sparkSession)
     labelled = label_requests(
-        log_stream.select("request_id", "principal", "privilege", "object_name").dropDuplicates(["request_id"]),
+        dedupe_stream(log_stream, ["request_id", "principal", "privilege", "object_name"]),
         grants,
     ).select(*AUDIT_COLUMNS)
 

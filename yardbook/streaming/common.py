@@ -46,6 +46,24 @@ def table_stream(
     return conform(reader.parquet(path), name)
 
 
+# Spread of the first deduplication step: at most this many copies of a row reach the exact step.
+DEDUPE_SALTS = 32
+
+
+def dedupe_stream(stream: DataFrame, columns: Sequence[str], salts: int = DEDUPE_SALTS) -> DataFrame:
+    """Rows of ``stream`` with exact repeats across the whole stream counted once.
+
+    Streaming deduplication shuffles by the row itself, so every copy of a row
+    lands on one state partition.  A first step keyed by the row and its input
+    partition (modulo ``salts``) removes copies where they arrive and spreads
+    a large group of copies over many partitions; the exact step after it
+    then sees at most ``salts`` copies of any row.
+    """
+    cols = list(columns)
+    salted = stream.select(*cols).withColumn("_salt", F.spark_partition_id() % salts)
+    return salted.dropDuplicates([*cols, "_salt"]).drop("_salt").dropDuplicates(cols)
+
+
 def batch_writer(path: str) -> Callable[[DataFrame, int], None]:
     """``foreachBatch`` function writing each batch to ``<path>/batch_id=<id>``.
 

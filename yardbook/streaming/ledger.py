@@ -19,7 +19,7 @@ from yardbook.operators.ledger import ledger_from_amounts, paddle_amounts
 from yardbook.operators.lots import with_price
 from yardbook.operators.parties import client_ids, registered_paddles
 from yardbook.sources.tables import LOT_COLUMNS
-from yardbook.streaming.common import compact, current, start, use_rocksdb_state
+from yardbook.streaming.common import compact, current, dedupe_stream, start, use_rocksdb_state
 
 
 @dataclass
@@ -49,7 +49,7 @@ class LedgerPaths:
 
 
 def _priced(lots_stream: DataFrame) -> DataFrame:
-    new_lots = lots_stream.select(*LOT_COLUMNS).dropDuplicates()
+    new_lots = dedupe_stream(lots_stream, LOT_COLUMNS)
     return with_price(new_lots).where(F.col("price").isNotNull())
 
 
