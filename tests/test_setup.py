@@ -4,6 +4,8 @@ import datetime as dt
 import os
 import tempfile
 
+import pytest
+
 from pyspark.sql import functions as F
 
 from yardbook.operators.setup import create_auctions, load_presale_lots, register_clients
@@ -91,3 +93,61 @@ def test_presale_load_leaves_results_empty(spark, data_root):
     restaged = lots.withColumns({"file_name": F.col("sale_id"), "line_number": F.col("quantity")})
     again = load_presale_lots(restaged, spark.read.parquet(f"{out}/tables/auctions"), lots)
     assert again.rows.count() == 0 and staged.count() == lots.count()
+
+
+def _brute_register(staged, open_days, taken):
+    rows = {}
+    for day, _, _, cid, paddle in staged:
+        rows.setdefault((day, paddle), set()).add(cid)
+    return sorted(
+        (day, paddle, next(iter(ids)))
+        for (day, paddle), ids in rows.items()
+        if len(ids) == 1 and day in open_days and (day, paddle) not in taken
+    )
+
+
+def _brute_presale(staged, open_sales, taken):
+    versions = {}
+    for r in staged:
+        key = (r["sale_id"].strip().upper(), r["lot_number"].strip().upper())
+        versions.setdefault(key, set()).add(tuple(r[c] for c in FILE_FIELDS))
+    out = []
+    for key, v in versions.items():
+        if len(v) == 1 and key[0] in open_sales and key not in taken:
+            out.append(key)
+    return sorted(out)
+
+
+FILE_FIELDS = [
+    "lot_number", "seller_paddle", "agent_id", "auctioneer_id", "breed", "sex", "age", "quantity",
+    "avg_weight_kg", "reserve", "buyer_paddle", "unit_price", "passed_in",
+]
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_setup_jobs_match_brute_force(spark, data_root, folder):
+    from tests.oracle import duckdb_rows
+    from yardbook.plans.setup import CREATE_AUCTIONS_SQL, create_auctions as create_job
+    from yardbook.sources.tables import AuctionTables
+    from yardbook.sources.uploads import parse_lot_files, parse_registration_files
+
+    tables = os.path.join(data_root, folder)
+    db = AuctionTables(spark, tables)
+    sales = sorted(tuple(r) for r in create_job(spark, tables).drop("start_time").collect())
+    assert sales == sorted(duckdb_rows(tables, CREATE_AUCTIONS_SQL)[1])
+
+    new = create_auctions(db.auction_requests, db.auction_days)
+    open_days = {r.day_id for r in db.auction_days.collect()} | {r.day_id for r in new.days.collect()}
+    taken = {(r.day_id, r.paddle) for r in db.registrations.collect()}
+    staged = [tuple(r) for r in parse_registration_files(db.upload_lines).accepted.collect()]
+    days = db.auction_days.select("day_id").unionByName(new.days.select("day_id"))
+    got = register_clients(parse_registration_files(db.upload_lines).accepted, days, db.registrations)
+    assert sorted(tuple(r) for r in got.rows.collect()) == _brute_register(staged, open_days, taken)
+
+    open_sales = {r.sale_id.strip().upper() for r in db.auctions.collect()} | {r.sale_id for r in new.sales.collect()}
+    lot_keys = {(r.sale_id.strip().upper(), r.lot_number.strip().upper()) for r in db.lots.select("sale_id", "lot_number").collect()}
+    staged_lots = parse_lot_files(db.upload_lines, "cattle").accepted.unionByName(parse_lot_files(db.upload_lines, "sheep").accepted)
+    sale_rows = db.auctions.select("sale_id", "species", "day_id").unionByName(new.sales.select("sale_id", "species", "day_id"))
+    loaded = load_presale_lots(staged_lots, sale_rows, db.lots)
+    got_keys = sorted((r.sale_id, r.lot_number) for r in loaded.rows.collect())
+    assert got_keys == _brute_presale([r.asDict() for r in staged_lots.collect()], open_sales, lot_keys)
