@@ -5,12 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from yardbook.operators import audit as A
-from yardbook.sources.tables import AuctionTables
+from yardbook.session import open_tables
 
 
 def audit_access(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every logged request labelled allowed or denied by the grants."""
-    db = AuctionTables(spark, tables_dir)
+    db = open_tables(spark, tables_dir)
     return A.audit_access(db.access_log, db.privilege_grants)
 
 
@@ -21,7 +21,7 @@ def access_denials_by_principal(spark: SparkSession, tables_dir: str) -> DataFra
 
 def access_audit_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Requests and denials per calendar day of logging."""
-    db = AuctionTables(spark, tables_dir)
+    db = open_tables(spark, tables_dir)
     return A.audit_daily(db.access_log, db.privilege_grants)
 
 

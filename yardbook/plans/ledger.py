@@ -5,13 +5,12 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from yardbook.functions import canon
 from yardbook.operators import ledger as L
 from yardbook.operators.changes import add_default_column, add_nullable_columns, update_joined, update_from_subquery
 from yardbook.plans.sql import CLIENT_IDS, PRICED_LOTS, REGISTERED
-from yardbook.sources.tables import AuctionTables
+from yardbook.session import open_tables
 from yardbook.workspace import cut_lineage, run_dir
 
 # The moment at which attendance is counted by the published attendance jobs.
@@ -51,7 +50,7 @@ def write_attendance_column(clients: DataFrame, counts: DataFrame, path: str) ->
 
 
 def _ledger(spark: SparkSession, tables_dir: str, species, job: str) -> DataFrame:
-    db = AuctionTables(spark, tables_dir)
+    db = open_tables(spark, tables_dir)
     out = run_dir(spark, job)
     ledger = cut_lineage(L.day_ledger(db.lots, db.registrations, db.auction_clients, species), f"{out}/day_ledger")
     write_ledger_columns(db.registrations, ledger, f"{out}/registrations")
@@ -69,7 +68,7 @@ def client_day_ledger_as_written(spark: SparkSession, tables_dir: str) -> DataFr
 
 
 def _totals(spark: SparkSession, tables_dir: str, species, job: str) -> DataFrame:
-    db = AuctionTables(spark, tables_dir)
+    db = open_tables(spark, tables_dir)
     out = run_dir(spark, job)
     totals = cut_lineage(L.client_totals(db.lots, db.registrations, db.auction_clients, species), f"{out}/client_totals")
     write_total_columns(db.auction_clients, totals, f"{out}/auction_clients")
@@ -88,7 +87,7 @@ def client_lifetime_totals_as_written(spark: SparkSession, tables_dir: str) -> D
 
 def client_attendance(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Registrations per client in the year up to the check moment; written as a column."""
-    db = AuctionTables(spark, tables_dir)
+    db = open_tables(spark, tables_dir)
     out = run_dir(spark, "client_attendance")
     counts = cut_lineage(L.attendance(db.registrations, db.auction_days, db.auction_clients, AS_OF), f"{out}/attendance")
     write_attendance_column(db.auction_clients, counts, f"{out}/auction_clients")
@@ -97,13 +96,13 @@ def client_attendance(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def client_attendance_as_written(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Attendance counted by the paddle number of each client's latest registration."""
-    db = AuctionTables(spark, tables_dir)
+    db = open_tables(spark, tables_dir)
     return L.attendance_as_written(db.registrations, db.auction_days, db.auction_clients, AS_OF)
 
 
 def client_recent_registrations(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The checked client's registrations in the year up to the check moment."""
-    db = AuctionTables(spark, tables_dir)
+    db = open_tables(spark, tables_dir)
     return L.recent_registrations(db.registrations, db.auction_days, CHECKED_CLIENT, AS_OF)
 
 

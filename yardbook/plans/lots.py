@@ -9,7 +9,8 @@ from yardbook.operators import lots as O
 from yardbook.operators.changes import delete_where
 from yardbook.operators.layout import read_clustered_lots, write_clustered_lots
 from yardbook.plans.sql import PRICE, PRICED_LOTS
-from yardbook.sources.tables import LOT_COLUMNS, AuctionTables
+from yardbook.session import open_tables
+from yardbook.sources.tables import LOT_COLUMNS
 from yardbook.workspace import run_dir
 
 # Key pairs fetched by the two indexed lookups of the original checks.
@@ -24,32 +25,32 @@ DELETED_LOT = ("c1619", "889")
 
 def price_lots(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every distinct lot priced: per kg for cattle, per head for sheep."""
-    return O.price_lots(AuctionTables(spark, tables_dir).lots)
+    return O.price_lots(open_tables(spark, tables_dir).lots)
 
 
 def lot_lookup(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Lots fetched by (sale, lot number) for the two checked keys."""
-    return O.lot_lookup(AuctionTables(spark, tables_dir).lots, LOOKUP_KEYS)
+    return O.lot_lookup(open_tables(spark, tables_dir).lots, LOOKUP_KEYS)
 
 
 def sold_lots_of_sale(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Sold lots of the two checked sales with their price."""
-    return O.sold_lots_of_sale(AuctionTables(spark, tables_dir).lots, CHECKED_SALES)
+    return O.sold_lots_of_sale(open_tables(spark, tables_dir).lots, CHECKED_SALES)
 
 
 def seller_pair_count(spark: SparkSession, tables_dir: str) -> DataFrame:
     """(cattle lot, sheep lot) pairs in which either lot has the checked seller paddle."""
-    return O.seller_pair_count(AuctionTables(spark, tables_dir).lots, PAIR_SELLER)
+    return O.seller_pair_count(open_tables(spark, tables_dir).lots, PAIR_SELLER)
 
 
 def lot_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Rows and distinct lot keys per species."""
-    return O.lot_counts(AuctionTables(spark, tables_dir).lots)
+    return O.lot_counts(open_tables(spark, tables_dir).lots)
 
 
 def delete_lot(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The lots without the deleted lot, written as a new snapshot and read back."""
-    lots = AuctionTables(spark, tables_dir).lots
+    lots = open_tables(spark, tables_dir).lots
     sale, lot = DELETED_LOT
     kept = delete_where(lots, (canon("sale_id") == sale.strip().upper()) & (canon("lot_number") == lot.strip().upper()))
     path = f"{run_dir(spark, 'delete_lot')}/lots"
@@ -60,7 +61,7 @@ def delete_lot(spark: SparkSession, tables_dir: str) -> DataFrame:
 def clustered_lot_layout(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Lots rewritten split by species and range-clustered by key, read back."""
     path = f"{run_dir(spark, 'clustered_lot_layout')}/lots"
-    write_clustered_lots(AuctionTables(spark, tables_dir).lots, path)
+    write_clustered_lots(open_tables(spark, tables_dir).lots, path)
     return read_clustered_lots(spark, path)
 
 

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from yardbook.operators import ledger as L
 from yardbook.plans.sql import PRICED_LOTS, RESOLVED
-from yardbook.sources.tables import AuctionTables
+from yardbook.session import open_tables
 
 # The parties the original checks name, as text: seller paddle 40 and buyer paddle 65.
 CHECKED_SELLER = "40"
@@ -15,7 +15,7 @@ CHECKED_BUYER = "65"
 
 def _by_client(role: str, lot_type: str):
     def job(spark: SparkSession, tables_dir: str) -> DataFrame:
-        db = AuctionTables(spark, tables_dir)
+        db = open_tables(spark, tables_dir)
         return L.party_totals(db.lots, db.registrations, role, lot_type)
 
     job.__name__ = f"{role}_totals_{lot_type}"
@@ -25,7 +25,7 @@ def _by_client(role: str, lot_type: str):
 
 def _by_paddle(role: str, lot_type: str):
     def job(spark: SparkSession, tables_dir: str) -> DataFrame:
-        return L.party_totals_as_written(AuctionTables(spark, tables_dir).lots, role, lot_type)
+        return L.party_totals_as_written(open_tables(spark, tables_dir).lots, role, lot_type)
 
     job.__name__ = f"{role}_totals_{lot_type}_as_written"
     job.__doc__ = (
@@ -50,12 +50,12 @@ buyer_totals_both_as_written = _by_paddle("buyer", "both")
 
 def seller_total_one_party_as_written(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The original seller total for seller '40' and lot type both: one row."""
-    return L.one_party_total_as_written(AuctionTables(spark, tables_dir).lots, "seller", "both", CHECKED_SELLER)
+    return L.one_party_total_as_written(open_tables(spark, tables_dir).lots, "seller", "both", CHECKED_SELLER)
 
 
 def buyer_total_one_party_as_written(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The original buyer total for buyer '65' and lot type both: one row."""
-    return L.one_party_total_as_written(AuctionTables(spark, tables_dir).lots, "buyer", "both", CHECKED_BUYER)
+    return L.one_party_total_as_written(open_tables(spark, tables_dir).lots, "buyer", "both", CHECKED_BUYER)
 
 
 _SPECIES = {"cattle": "'cattle'", "sheep": "'sheep'", "both": "'cattle', 'sheep'"}

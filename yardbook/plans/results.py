@@ -8,7 +8,8 @@ from yardbook.operators import ledger as L
 from yardbook.operators.results import apply_lot_results as _apply, unknown_entries
 from yardbook.plans.ledger import write_ledger_columns, write_total_columns
 from yardbook.plans.sql import PRICE, REGISTERED
-from yardbook.sources.tables import LOT_COLUMNS, AuctionTables
+from yardbook.session import open_tables
+from yardbook.sources.tables import LOT_COLUMNS
 from yardbook.workspace import cut_lineage, run_dir
 
 
@@ -18,7 +19,7 @@ def merge_results(spark: SparkSession, tables_dir: str, out: str) -> DataFrame:
     Both writes overwrite, and the merge is deterministic, so a rerun after a
     stop writes the same snapshot.  Returns the snapshot read back.
     """
-    db = AuctionTables(spark, tables_dir)
+    db = open_tables(spark, tables_dir)
     _apply(db.lots, db.lot_results).write.mode("overwrite").parquet(f"{out}/lots")
     unknown_entries(db.lot_results, db.lots).write.mode("overwrite").parquet(f"{out}/quarantine/lot_results")
     return spark.read.parquet(f"{out}/lots").select(*LOT_COLUMNS)
@@ -33,7 +34,7 @@ def sale_day_close(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Close sale days: merge results, price the lots and refresh the day ledger and totals."""
     out = run_dir(spark, "sale_day_close")
     lots = merge_results(spark, tables_dir, out)
-    db = AuctionTables(spark, tables_dir)
+    db = open_tables(spark, tables_dir)
     ledger = cut_lineage(L.day_ledger(lots, db.registrations, db.auction_clients), f"{out}/day_ledger")
     write_ledger_columns(db.registrations, ledger, f"{out}/registrations")
     write_total_columns(db.auction_clients, L.totals_from_ledger(ledger, db.auction_clients), f"{out}/auction_clients")

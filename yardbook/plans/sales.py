@@ -6,18 +6,18 @@ from pyspark.sql import DataFrame, SparkSession
 
 from yardbook.operators import sales as O
 from yardbook.plans.sql import PRICED_LOTS
-from yardbook.sources.tables import AuctionTables
+from yardbook.session import open_tables
 
 
 def sale_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Clearance per sale: lots and head offered and sold, lots passed in, value sold."""
-    db = AuctionTables(spark, tables_dir)
+    db = open_tables(spark, tables_dir)
     return O.sale_summary(db.lots, db.auctions, db.auction_days)
 
 
 def agent_sales(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Lots and head offered and sold, and value sold, per stock agent."""
-    db = AuctionTables(spark, tables_dir)
+    db = open_tables(spark, tables_dir)
     return O.agent_sales(db.lots, db.stock_agents)
 
 

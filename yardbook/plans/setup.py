@@ -13,12 +13,11 @@ The tables folder given to a job is read, never written: appended rows go to
 
 from __future__ import annotations
 
-from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from yardbook.operators import setup as S
+from yardbook.session import open_tables
 from yardbook.sources.tables import LOT_COLUMNS, AuctionTables
 from yardbook.sources.uploads import parse_lot_files, parse_registration_files
 from yardbook.workspace import is_complete, run_dir, write_once
@@ -89,7 +88,7 @@ def _publish_all(spark: SparkSession, out: str, staged: dict[str, DataFrame]) ->
 
 def setup_days(spark: SparkSession, tables_dir: str, out: str) -> DataFrame:
     """Open requested days, load their files, publish, and summarise per new day."""
-    db = AuctionTables(spark, tables_dir)
+    db = open_tables(spark, tables_dir)
     new = _staged_auctions(db, out)
     regs, reg_rejected = _staged_registrations(db, new, out)
     lots, lot_rejected = _staged_lots(db, new, out)
@@ -107,7 +106,7 @@ def setup_auction_days(spark: SparkSession, tables_dir: str) -> DataFrame:
 def create_auctions(spark: SparkSession, tables_dir: str) -> DataFrame:
     """New sales opened from the day requests; days and sales are appended."""
     out = run_dir(spark, "create_auctions")
-    new = _staged_auctions(AuctionTables(spark, tables_dir), out)
+    new = _staged_auctions(open_tables(spark, tables_dir), out)
     _publish_all(spark, out, {"auction_days": new.days, "auctions": new.sales})
     return spark.read.parquet(f"{out}/tables/auctions").select(
         "sale_id", "species", "day_id", "auction_date", "start_time"
@@ -116,7 +115,7 @@ def create_auctions(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def parse_registration_files_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Uploaded registration files as typed staged rows (view ``staged_registrations``); bad lines quarantined."""
-    parsed = parse_registration_files(AuctionTables(spark, tables_dir).upload_lines)
+    parsed = parse_registration_files(open_tables(spark, tables_dir).upload_lines)
     out = run_dir(spark, "parse_registration_files")
     parsed.rejects.write.mode("overwrite").parquet(f"{out}/quarantine/registration_lines")
     parsed.accepted.createOrReplaceTempView("staged_registrations")
@@ -124,7 +123,7 @@ def parse_registration_files_job(spark: SparkSession, tables_dir: str) -> DataFr
 
 
 def _parse_lots_job(spark: SparkSession, tables_dir: str, species: str) -> DataFrame:
-    parsed = parse_lot_files(AuctionTables(spark, tables_dir).upload_lines, species)
+    parsed = parse_lot_files(open_tables(spark, tables_dir).upload_lines, species)
     out = run_dir(spark, f"parse_{species}_lot_files")
     parsed.rejects.write.mode("overwrite").parquet(f"{out}/quarantine/lot_lines")
     parsed.accepted.createOrReplaceTempView(f"staged_{species}_lots")
@@ -144,7 +143,7 @@ def parse_sheep_lot_files(spark: SparkSession, tables_dir: str) -> DataFrame:
 def register_clients(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Registrations appended from the uploaded client files of open days."""
     out = run_dir(spark, "register_clients")
-    db = AuctionTables(spark, tables_dir)
+    db = open_tables(spark, tables_dir)
     new = _staged_auctions(db, out)
     regs, _ = _staged_registrations(db, new, out)
     _publish_all(spark, out, {"registrations": regs})
@@ -154,7 +153,7 @@ def register_clients(spark: SparkSession, tables_dir: str) -> DataFrame:
 def load_presale_lots(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Presale lots appended from the uploaded lot files of open sales."""
     out = run_dir(spark, "load_presale_lots")
-    db = AuctionTables(spark, tables_dir)
+    db = open_tables(spark, tables_dir)
     new = _staged_auctions(db, out)
     lots, _ = _staged_lots(db, new, out)
     _publish_all(spark, out, {"lots": lots})

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from yardbook.plans.audit import AUDIT_ACCESS_SQL
 from yardbook.plans.ledger import AS_OF, CLIENT_ATTENDANCE_SQL, CLIENT_DAY_LEDGER_SQL, CLIENT_LIFETIME_TOTALS_SQL
-from yardbook.sources.tables import AuctionTables
+from yardbook.session import open_tables
 from yardbook.streaming.attendance import compact_attendance, current_attendance, start_attendance_stream
 from yardbook.streaming.audit import audited, start_audit_stream
 from yardbook.streaming.common import await_all, table_stream
@@ -30,7 +30,7 @@ from yardbook.workspace import run_dir
 
 def run_ledger_streams(spark: SparkSession, tables_dir: str, out: str) -> LedgerPaths:
     """Stream the lots into the day ledger, the client totals and the rejects."""
-    db = AuctionTables(spark, tables_dir)
+    db = open_tables(spark, tables_dir)
     paths = LedgerPaths(out)
     await_all(start_ledger_streams(table_stream(spark, tables_dir, "lots"), db.registrations, db.auction_clients, paths))
     compact_ledger(spark, paths)
@@ -39,14 +39,14 @@ def run_ledger_streams(spark: SparkSession, tables_dir: str, out: str) -> Ledger
 
 def stream_ledger(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each registration's sold and bought amounts, kept current as lots arrive."""
-    db = AuctionTables(spark, tables_dir)
+    db = open_tables(spark, tables_dir)
     paths = run_ledger_streams(spark, tables_dir, run_dir(spark, "stream_ledger"))
     return current_ledger(spark, paths, db.registrations, db.auction_clients)
 
 
 def stream_client_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each client's lifetime sold and bought totals, kept current as lots arrive."""
-    db = AuctionTables(spark, tables_dir)
+    db = open_tables(spark, tables_dir)
     paths = LedgerPaths(run_dir(spark, "stream_client_totals"))
     await_all(
         start_ledger_streams(
@@ -63,7 +63,7 @@ def stream_client_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def stream_attendance(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Yearly attendance per client, recounted as registrations arrive."""
-    db = AuctionTables(spark, tables_dir)
+    db = open_tables(spark, tables_dir)
     out = run_dir(spark, "stream_attendance")
     sink = f"{out}/attendance_updates"
     q = start_attendance_stream(table_stream(spark, tables_dir, "registrations"), db.auction_days, AS_OF, sink, f"{out}/checkpoints/attendance")
@@ -74,7 +74,7 @@ def stream_attendance(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def stream_lot_results(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Current result entry per lot, applied as entries are keyed in; lots snapshot upserted."""
-    db = AuctionTables(spark, tables_dir)
+    db = open_tables(spark, tables_dir)
     out = run_dir(spark, "stream_lot_results")
     await_all(start_results_streams(table_stream(spark, tables_dir, "lot_results"), db.lots, out))
     compact_entries(spark, out)
@@ -85,7 +85,7 @@ def stream_lot_results(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def stream_access_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Requests labelled allowed or denied as the access log streams in; denials alerted."""
-    db = AuctionTables(spark, tables_dir)
+    db = open_tables(spark, tables_dir)
     out = run_dir(spark, "stream_access_audit")
     start_audit_stream(table_stream(spark, tables_dir, "access_log"), db.privilege_grants, out).awaitTermination()
     return audited(spark, out)

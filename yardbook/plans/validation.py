@@ -6,27 +6,27 @@ from pyspark.sql import DataFrame, SparkSession
 
 from yardbook.operators import validation as V
 from yardbook.plans.sql import RESOLVED
-from yardbook.sources.tables import AuctionTables
+from yardbook.session import open_tables
 
 
 def registration_key_conflicts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Paddles given to more than one client on the same day."""
-    return V.registration_key_conflicts(AuctionTables(spark, tables_dir).registrations)
+    return V.registration_key_conflicts(open_tables(spark, tables_dir).registrations)
 
 
 def lot_key_conflicts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Lot keys held by more than one differing row."""
-    return V.lot_key_conflicts(AuctionTables(spark, tables_dir).lots)
+    return V.lot_key_conflicts(open_tables(spark, tables_dir).lots)
 
 
 def client_id_case_conflicts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Client ids stored more than once in different case or spacing."""
-    return V.client_id_case_conflicts(AuctionTables(spark, tables_dir).auction_clients)
+    return V.client_id_case_conflicts(open_tables(spark, tables_dir).auction_clients)
 
 
 def unresolved_lot_parties(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Lots whose seller or buyer paddle names no registered client on the lot's day."""
-    db = AuctionTables(spark, tables_dir)
+    db = open_tables(spark, tables_dir)
     return V.unresolved_lot_parties(db.lots, db.registrations)
 
 
