@@ -171,3 +171,19 @@ def test_unknown_lot_type(db):
     assert rows(L.one_party_total_as_written(db.lots, "seller", "goats", "1"), "total") == [(0,)]
     assert rows(L.party_totals_as_written(db.lots, "buyer", "Goats"), "paddle", "total") == [(1, 0), (2, 0), (9, 0)]
     assert rows(L.party_totals_as_written(db.lots, "buyer", " BOTH "), "paddle", "total") == [(1, None), (2, None), (9, None)]
+
+
+def test_buyer_activity_by_year(db):
+    from yardbook.operators.sales import buyer_activity_by_year
+
+    got = rows(
+        buyer_activity_by_year(db.lots, db.registrations, db.auction_days),
+        "client_id", "year", "days_attended", "lots_bought", "head_bought", "value_bought",
+    )
+    assert got == [
+        ("A", 2019, 2, 0, 0, None),
+        ("A", 2020, 1, 0, 0, None),
+        ("B", 2019, 1, 1, 1, D("100.25")),
+        ("B", 2020, 1, 1, 1, D("50.00")),
+        ("C", 2020, 2, 1, 1, D("200.25")),
+    ]

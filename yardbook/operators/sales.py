@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from yardbook.functions import canon
 from yardbook.functions.columns import MONEY
 from yardbook.operators.lots import distinct_lots, with_price
+from yardbook.operators.parties import resolved_paddles
 
 
 def _lot_measures() -> list:
@@ -61,3 +62,47 @@ def agent_sales(lots: DataFrame, agents: DataFrame) -> DataFrame:
     return _zero_counts(names.join(per_agent, "agent_id", "left")).select(
         "agent_id", "full_name", "firm", *_COUNTS, "value_sold"
     )
+
+
+def buyer_activity_by_year(lots: DataFrame, registrations: DataFrame, days: DataFrame) -> DataFrame:
+    """Per client and calendar year: days attended and lots, head and value bought.
+
+    A client-year appears when the client holds a registration on a day of
+    that year.  Purchases resolve through the lot's own day and buyer paddle
+    and are summed per (day, paddle) before they meet the registrations.
+    """
+    year_of = days.select("day_id", F.year("auction_date").alias("year"))
+    bought = (
+        with_price(distinct_lots(lots))
+        .where(F.col("price").isNotNull() & F.col("buyer_paddle").isNotNull())
+        .groupBy("day_id", F.col("buyer_paddle").alias("paddle"))
+        .agg(
+            F.count(F.lit(1)).alias("lots_bought"),
+            F.sum("quantity").alias("head_bought"),
+            F.sum("price").alias("value_bought"),
+        )
+        .join(resolved_paddles(registrations), ["day_id", "paddle"])
+        .join(year_of, "day_id")
+        .groupBy("client_id", "year")
+        .agg(
+            F.sum("lots_bought").cast("bigint").alias("lots_bought"),
+            F.sum("head_bought").cast("bigint").alias("head_bought"),
+            F.sum("value_bought").cast(MONEY).alias("value_bought"),
+        )
+    )
+    attended = (
+        registrations.select("day_id", canon("client_id").alias("client_id"))
+        .where(F.col("client_id").isNotNull())
+        .distinct()
+        .join(year_of, "day_id")
+        .groupBy("client_id", "year")
+        .agg(F.count(F.lit(1)).alias("days_attended"))
+    )
+    return attended.join(bought, ["client_id", "year"], "left").select(
+        "client_id",
+        "year",
+        "days_attended",
+        F.coalesce("lots_bought", F.lit(0)).cast("bigint").alias("lots_bought"),
+        F.coalesce("head_bought", F.lit(0)).cast("bigint").alias("head_bought"),
+        "value_bought",
+    )

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from yardbook.operators import sales as O
-from yardbook.plans.sql import PRICED_LOTS
+from yardbook.plans.sql import PRICED_LOTS, RESOLVED
 from yardbook.session import open_tables
 
 
@@ -21,6 +21,12 @@ def agent_sales(spark: SparkSession, tables_dir: str) -> DataFrame:
     return O.agent_sales(db.lots, db.stock_agents)
 
 
+def buyer_activity_by_year(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per client and year: days attended, and lots, head and value bought."""
+    db = open_tables(spark, tables_dir)
+    return O.buyer_activity_by_year(db.lots, db.registrations, db.auction_days)
+
+
 _MEASURES = """CAST(count(p.sale_id) AS BIGINT) AS lots_offered,
        CAST(count(p.price) AS BIGINT) AS lots_sold,
        CAST(count(*) FILTER (WHERE p.passed_in) AS BIGINT) AS lots_passed_in,
@@ -46,3 +52,21 @@ SELECT n.ak AS agent_id, n.full_name, n.firm,
        {_MEASURES}
 FROM names n LEFT JOIN priced p ON upper(trim(p.agent_id)) = n.ak
 GROUP BY n.ak, n.full_name, n.firm"""
+
+# Per client and year of registration: days attended and what the client bought that year.
+BUYER_ACTIVITY_BY_YEAR_SQL = f"""WITH {PRICED_LOTS},
+{RESOLVED},
+years AS (SELECT day_id, CAST(year(auction_date) AS INTEGER) AS year FROM auction_days),
+attended AS (
+  SELECT r.client_id, y.year, CAST(count(*) AS BIGINT) AS days_attended
+  FROM (SELECT DISTINCT day_id, upper(trim(client_id)) AS client_id FROM registrations WHERE client_id IS NOT NULL) r
+  JOIN years y ON y.day_id = r.day_id GROUP BY r.client_id, y.year),
+bought AS (
+  SELECT r.client_id, y.year, count(*) AS lots, sum(p.quantity) AS head, sum(p.price) AS value
+  FROM priced p JOIN resolved r ON r.day_id = p.day_id AND r.paddle = p.buyer_paddle
+  JOIN years y ON y.day_id = p.day_id
+  WHERE p.price IS NOT NULL GROUP BY r.client_id, y.year)
+SELECT a.client_id, a.year, a.days_attended,
+       CAST(coalesce(b.lots, 0) AS BIGINT) AS lots_bought, CAST(coalesce(b.head, 0) AS BIGINT) AS head_bought,
+       CAST(b.value AS DECIMAL(18,2)) AS value_bought
+FROM attended a LEFT JOIN bought b ON b.client_id = a.client_id AND b.year = a.year"""
