@@ -103,7 +103,8 @@ def test_compaction_keeps_current_values(spark, tables):
     _land(files[:2], src, "lots")
     await_all(start_ledger_streams(table_stream(spark, src, "lots", 1), regs, clients, paths, with_rejects=False))
     compact_ledger(spark, paths)
-    assert os.listdir(paths.amounts + "_compacted") == ["upto=1"]
+    top = max(int(d.split("=")[1]) for d in os.listdir(paths.amounts) if d.startswith("batch_id="))
+    assert os.listdir(paths.amounts + "_compacted") == [f"upto={top}"]
     _land(files[2:], src, "lots")
     await_all(start_ledger_streams(table_stream(spark, src, "lots", 1), regs, clients, paths, with_rejects=False))
     got = current_ledger(spark, paths, regs, clients)

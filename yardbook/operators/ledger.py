@@ -21,13 +21,12 @@ from yardbook.operators.parties import client_ids, registered_paddles, resolved_
 ROLE_PADDLE = {"seller": "seller_paddle", "buyer": "buyer_paddle"}
 
 
-def paddle_amounts(priced: DataFrame) -> DataFrame:
-    """``(day_id, paddle, sold, bought)`` summed over priced lots.
+def paddle_sides(priced: DataFrame) -> DataFrame:
+    """``(day_id, paddle, sold, bought)``: each priced lot as a seller row and a buyer row.
 
-    Each lot becomes a seller row and a buyer row (``inline``), and one
-    aggregation sums both sides; a side with no priced lot stays NULL.
+    ``inline`` expands the two sides in one pass; rows without a paddle are dropped.
     """
-    sides = priced.select(
+    return priced.select(
         "day_id",
         F.inline(
             F.array(
@@ -44,7 +43,11 @@ def paddle_amounts(priced: DataFrame) -> DataFrame:
             )
         ),
     ).where(F.col("paddle").isNotNull())
-    return sides.groupBy("day_id", "paddle").agg(
+
+
+def paddle_amounts(priced: DataFrame) -> DataFrame:
+    """``(day_id, paddle, sold, bought)`` summed over priced lots; a side with none stays NULL."""
+    return paddle_sides(priced).groupBy("day_id", "paddle").agg(
         F.sum("sold").cast(MONEY).alias("sold"), F.sum("bought").cast(MONEY).alias("bought")
     )
 

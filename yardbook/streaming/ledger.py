@@ -1,9 +1,11 @@
 """Day ledger and lifetime totals kept current as lots arrive.
 
 Lots arrive in any batches and order; exact repeats count once across the
-whole stream (deduplicated in the state store), and no lot expires, so there
-is no watermark.  Amounts are summed in the state store per (day, paddle) and
-per client; each batch writes only the keys it changed.
+whole stream, and no lot expires, so there is no watermark.  One query keeps
+the deduplication state and writes each lot row the first time it is seen to
+a Parquet file sink (exactly once, through the sink's commit log); the ledger,
+client totals and rejects queries stream that folder and keep only their
+sums.  Each batch writes only the keys it changed.
 """
 
 from __future__ import annotations
@@ -15,10 +17,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from yardbook.functions.columns import MONEY
-from yardbook.operators.ledger import ledger_from_amounts, paddle_amounts
+from yardbook.operators.ledger import ledger_from_amounts, paddle_amounts, paddle_sides
 from yardbook.operators.lots import with_price
 from yardbook.operators.parties import client_ids, registered_paddles
-from yardbook.sources.tables import LOT_COLUMNS
+from yardbook.sources.tables import LOT_COLUMNS, LOTS
 from yardbook.streaming.common import compact, current, dedupe_stream, start, use_rocksdb_state
 
 
@@ -40,6 +42,10 @@ class LedgerPaths:
     def rejects(self) -> str:
         return f"{self.root}/unresolved_lots"
 
+    @property
+    def new_lots(self) -> str:
+        return f"{self.root}/new_lots"
+
     @property
     def paddles(self) -> str:
         return f"{self.root}/registered_paddles"
@@ -48,30 +54,25 @@ class LedgerPaths:
         return f"{self.root}/checkpoints/{name}"
 
 
-def _priced(lots_stream: DataFrame) -> DataFrame:
-    new_lots = dedupe_stream(lots_stream, LOT_COLUMNS)
+def _priced(new_lots: DataFrame) -> DataFrame:
     return with_price(new_lots).where(F.col("price").isNotNull())
 
 
-def _paddle_sides(priced: DataFrame) -> DataFrame:
-    """One row per priced lot and side: ``(day_id, paddle, sold, bought)``."""
-    return priced.select(
-        "day_id",
-        F.inline(
-            F.array(
-                F.struct(
-                    F.col("seller_paddle").alias("paddle"),
-                    F.col("price").alias("sold"),
-                    F.lit(None).cast(MONEY).alias("bought"),
-                ),
-                F.struct(
-                    F.col("buyer_paddle").alias("paddle"),
-                    F.lit(None).cast(MONEY).alias("sold"),
-                    F.col("price").alias("bought"),
-                ),
-            )
-        ),
-    ).where(F.col("paddle").isNotNull())
+def start_new_lots_stream(lots_stream: DataFrame, paths: LedgerPaths, available_now: bool = True) -> StreamingQuery:
+    """Write every lot row the first time the stream sees it to ``paths.new_lots``."""
+    writer = (
+        dedupe_stream(lots_stream, LOT_COLUMNS)
+        .writeStream.format("parquet")
+        .outputMode("append")
+        .option("path", paths.new_lots)
+        .option("checkpointLocation", paths.checkpoint("new_lots"))
+    )
+    return (writer.trigger(availableNow=True) if available_now else writer).start()
+
+
+def new_lots_stream(spark: SparkSession, paths: LedgerPaths) -> DataFrame:
+    """Stream of the first-seen lot rows; reads only files the sink committed."""
+    return spark.readStream.schema(LOTS).parquet(paths.new_lots)
 
 
 def materialize_paddles(registrations: DataFrame, clients: DataFrame, paths: LedgerPaths) -> DataFrame:
@@ -90,34 +91,43 @@ def start_ledger_streams(
     with_totals: bool = True,
     with_rejects: bool = True,
 ) -> list[StreamingQuery]:
-    """Start the ledger stream, and optionally the client totals and rejects streams."""
+    """Start the first-seen lots stream, then the ledger and optionally the totals and rejects.
+
+    With ``available_now`` the first-seen stream runs to the end before the
+    others start; otherwise all run continuously side by side.
+    """
     spark = lots_stream.sparkSession
     use_rocksdb_state(spark)
     paddles = materialize_paddles(registrations, clients, paths)
+    first = start_new_lots_stream(lots_stream, paths, available_now)
+    if available_now:
+        first.awaitTermination()
+    new_lots = new_lots_stream(spark, paths)
     queries = [
-        start(paddle_amounts(_priced(lots_stream)), paths.amounts, paths.checkpoint("ledger"), available_now=available_now)
+        first,
+        start(paddle_amounts(_priced(new_lots)), paths.amounts, paths.checkpoint("ledger"), available_now=available_now),
     ]
     if with_totals:
         per_client = (
-            _paddle_sides(_priced(lots_stream))
+            paddle_sides(_priced(new_lots))
             .join(paddles, ["day_id", "paddle"])
             .groupBy("client_id")
             .agg(F.sum("sold").cast(MONEY).alias("total_sold"), F.sum("bought").cast(MONEY).alias("total_bought"))
         )
         queries.append(start(per_client, paths.totals, paths.checkpoint("totals"), available_now=available_now))
     if with_rejects:
-        queries.append(start_unresolved_stream(lots_stream, paddles, paths, available_now))
+        queries.append(start_unresolved_stream(new_lots, paddles, paths, available_now))
     return queries
 
 
 def start_unresolved_stream(
-    lots_stream: DataFrame, paddles: DataFrame, paths: LedgerPaths, available_now: bool = True
+    new_lots: DataFrame, paddles: DataFrame, paths: LedgerPaths, available_now: bool = True
 ) -> StreamingQuery:
-    """Write arriving lots whose seller or buyer paddle resolves to nobody."""
+    """Write first-seen lots whose seller or buyer paddle resolves to nobody."""
     known = paddles.select("day_id", "paddle", F.lit(True).alias("ok"))
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        lots = batch.select(*LOT_COLUMNS).distinct()
+        lots = batch.select(*LOT_COLUMNS)
         seller = known.withColumnsRenamed({"paddle": "seller_paddle", "ok": "seller_ok"})
         buyer = known.withColumnsRenamed({"paddle": "buyer_paddle", "ok": "buyer_ok"})
         flagged = lots.join(seller, ["day_id", "seller_paddle"], "left").join(buyer, ["day_id", "buyer_paddle"], "left")
@@ -126,7 +136,7 @@ def start_unresolved_stream(
         ).select(*LOT_COLUMNS)
         bad.write.mode("overwrite").parquet(f"{paths.rejects}/batch_id={batch_id}")
 
-    writer = lots_stream.writeStream.foreachBatch(write).option("checkpointLocation", paths.checkpoint("rejects"))
+    writer = new_lots.writeStream.foreachBatch(write).option("checkpointLocation", paths.checkpoint("rejects"))
     writer = writer.trigger(availableNow=True) if available_now else writer
     return writer.start()
 
