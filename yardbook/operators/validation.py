@@ -14,24 +14,29 @@ from yardbook.sources.tables import LOT_COLUMNS
 def registration_key_conflicts(registrations: DataFrame) -> DataFrame:
     """Paddles given to two or more different clients on one day.
 
-    Registrations are first reduced to distinct (key, client) pairs with a
-    row count, so only distinct ids are collected, and only for conflicting keys.
+    Registrations are reduced to distinct (key, client) pairs with a row
+    count; keys are counted first, and id lists are built only for the keys
+    in conflict.
     """
     pairs = (
         registrations.select("day_id", "paddle", canon("client_id").alias("cid"))
         .groupBy("day_id", "paddle", "cid")
         .agg(F.count(F.lit(1)).alias("n"))
     )
-    return (
-        pairs.groupBy("day_id", "paddle")
-        .agg(
-            F.count("cid").alias("ids"),
-            F.sort_array(F.collect_list("cid")).alias("client_ids"),
-            F.sum("n").cast("bigint").alias("rows"),
-        )
+    keys = ["day_id", "paddle"]
+    conflicts = (
+        pairs.groupBy(*keys)
+        .agg(F.count("cid").alias("ids"), F.sum("n").cast("bigint").alias("rows"))
         .where(F.col("ids") >= 2)
-        .select("day_id", "paddle", "client_ids", "rows")
+        .select(*keys, "rows")
+    )
+    lists = (
+        pairs.where(F.col("cid").isNotNull())
+        .join(conflicts.select(*keys), keys, "left_semi")
+        .groupBy(*keys)
+        .agg(F.sort_array(F.collect_list("cid")).alias("client_ids"))
     )
+    return conflicts.join(lists, keys).select("day_id", "paddle", "client_ids", "rows")
 
 
 def lot_key_conflicts(lots: DataFrame) -> DataFrame:
