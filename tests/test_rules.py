@@ -88,6 +88,7 @@ def test_adding_a_grant_never_denies(spark):
 
 def test_result_entries_latest_wins_and_copies_count_once(spark):
     lots = frame(spark, "lots", LOTS + [LOTS[0]] + [_lot("cattle", 2, 1, 1, 2, "999.00")])
+    # Made-up result entries: padded keys, a re-sent entry, a tie on time and an unknown sale.
     entries = spark.createDataFrame(
         [
             (1, " c2", "1 ", 5, None, True, T, "u"),

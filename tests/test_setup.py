@@ -16,6 +16,7 @@ T = dt.datetime(2021, 11, 1, 8, 0)
 
 
 def _requests(spark):
+    # Made-up day requests covering every rejection rule.
     rows = [
         (1, 10, dt.date(2021, 12, 1), "Both", T, "u"),
         (2, 11, dt.date(2021, 12, 2), " sheep", T, "u"),
@@ -46,6 +47,7 @@ def test_create_auctions_rules(spark):
 
 
 def test_register_clients_rules(spark):
+    # Made-up staged registrations: a repeat, a paddle clash, a taken paddle and an unopened day.
     staged = spark.createDataFrame(
         [
             (7, "f", 2, "A1", 1),

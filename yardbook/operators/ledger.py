@@ -68,8 +68,7 @@ def day_ledger(
 ) -> DataFrame:
     """Amount each registration sold and bought on its day.
 
-    ``species=("cattle",)`` counts cattle only, as the original insert trigger
-    did.  The sides are independent: a lot credits its seller even if its
+    ``species=("cattle",)`` counts cattle only, the as-written form.  The sides are independent: a lot credits its seller even if its
     buyer does not resolve.
     """
     return ledger_from_amounts(paddle_amounts(sold_lots(lots, list(species))), registrations, clients)
@@ -119,7 +118,7 @@ def attendance(registrations: DataFrame, days: DataFrame, clients: DataFrame, as
 def attendance_as_written(
     registrations: DataFrame, days: DataFrame, clients: DataFrame, as_of: dt.datetime
 ) -> DataFrame:
-    """The original update trigger's count: registrations in the window holding
+    """As-written attendance: registrations in the window holding
     the paddle number of the client's latest registration, whoever held it."""
     latest = (
         registrations.select("day_id", "paddle", canon("client_id").alias("client_id"))
@@ -201,11 +200,11 @@ def _known_lot_type(lot_type: str) -> bool:
 
 
 def party_totals_as_written(lots: DataFrame, role: str, lot_type: str) -> DataFrame:
-    """The original procedures' totals: by paddle number across all days.
+    """As-written party totals: by paddle number across all days.
 
     For ``both`` the cattle and sheep sums are added, which is NULL when
     either is NULL, and the result is rounded once to a whole number.  An
-    unknown lot type gives 0 for every paddle, as the procedures did.
+    unknown lot type gives 0 for every paddle.
     """
     paddle = ROLE_PADDLE[role]
     if not _known_lot_type(lot_type):
@@ -223,9 +222,9 @@ def party_totals_as_written(lots: DataFrame, role: str, lot_type: str) -> DataFr
 
 
 def one_party_total_as_written(lots: DataFrame, role: str, lot_type: str, party: str | None) -> DataFrame:
-    """The original procedure called for one party named by paddle text: one row, always.
+    """As-written total for one party named by paddle text: one row, always.
 
-    An unknown lot type gives a total of 0, as the procedure did.
+    An unknown lot type gives a total of 0.
     """
     paddle = ROLE_PADDLE[role]
     if not _known_lot_type(lot_type):

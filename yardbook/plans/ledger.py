@@ -63,7 +63,7 @@ def client_day_ledger(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def client_day_ledger_as_written(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The day ledger counting cattle lots only, as the original insert trigger did."""
+    """The as-written day ledger, which counts cattle lots only."""
     return _ledger(spark, tables_dir, CATTLE_ONLY, "client_day_ledger_as_written")
 
 
@@ -81,7 +81,7 @@ def client_lifetime_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def client_lifetime_totals_as_written(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Lifetime totals counting cattle lots only, as the original insert trigger did."""
+    """The as-written lifetime totals, which count cattle lots only."""
     return _totals(spark, tables_dir, CATTLE_ONLY, "client_lifetime_totals_as_written")
 
 

@@ -13,13 +13,13 @@ from yardbook.session import open_tables
 from yardbook.sources.tables import LOT_COLUMNS
 from yardbook.workspace import run_dir
 
-# Key pairs fetched by the two indexed lookups of the original checks.
+# Key pairs fetched by the lookup job: one cattle lot and one sheep lot.
 LOOKUP_KEYS = [("C1619", "101"), ("S1620", "260")]
-# Sales listed by the original report checks.
+# Sales whose sold lots the listing job shows.
 CHECKED_SALES = ["C1619", "S1619"]
-# Seller paddle of the original cross-table check.
+# Seller paddle counted by the pair-count job.
 PAIR_SELLER = 69
-# Lot removed by the original reset step, named as typed there.
+# Lot removed by the delete job, named in lower case as a user may type it.
 DELETED_LOT = ("c1619", "889")
 
 

@@ -8,7 +8,7 @@ from yardbook.operators import ledger as L
 from yardbook.plans.sql import PRICED_LOTS, RESOLVED
 from yardbook.session import open_tables
 
-# The parties the original checks name, as text: seller paddle 40 and buyer paddle 65.
+# Parties named as text by the one-party jobs: seller paddle 40 and buyer paddle 65.
 CHECKED_SELLER = "40"
 CHECKED_BUYER = "65"
 
@@ -29,7 +29,7 @@ def _by_paddle(role: str, lot_type: str):
 
     job.__name__ = f"{role}_totals_{lot_type}_as_written"
     job.__doc__ = (
-        f"The original {role} total for {lot_type} lots: by paddle number across all days, whole units."
+        f"As-written {role} total for {lot_type} lots: by paddle number across all days, whole units."
     )
     return job
 
@@ -49,12 +49,12 @@ buyer_totals_both_as_written = _by_paddle("buyer", "both")
 
 
 def seller_total_one_party_as_written(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The original seller total for seller '40' and lot type both: one row."""
+    """As-written seller total for seller '40' and lot type both: one row."""
     return L.one_party_total_as_written(open_tables(spark, tables_dir).lots, "seller", "both", CHECKED_SELLER)
 
 
 def buyer_total_one_party_as_written(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The original buyer total for buyer '65' and lot type both: one row."""
+    """As-written buyer total for buyer '65' and lot type both: one row."""
     return L.one_party_total_as_written(open_tables(spark, tables_dir).lots, "buyer", "both", CHECKED_BUYER)
 
 
