@@ -11,6 +11,16 @@ from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+
+def align_to(rows: DataFrame, schema: T.StructType) -> DataFrame:
+    """Rows laid out as a table with ``schema``: columns in its order, missing ones NULL.
+
+    The insert-into-named-columns form: the target's other columns get NULL.
+    """
+    empty = rows.sparkSession.createDataFrame([], schema)
+    return empty.unionByName(rows.select(*[c for c in rows.columns if c in schema.fieldNames()]), allowMissingColumns=True)
 
 
 def add_nullable_columns(df: DataFrame, columns: Mapping[str, str]) -> DataFrame:

@@ -15,7 +15,8 @@ from pyspark.sql import functions as F
 
 from yardbook.functions import LOT_TYPES, canon, sale_code, time_of_day
 from yardbook.operators.joins import broadcast_if_small
-from yardbook.sources.tables import LOT_COLUMNS
+from yardbook.operators.changes import align_to
+from yardbook.sources.tables import LOTS
 
 
 @dataclass
@@ -122,13 +123,21 @@ _FILE_FIELDS = [
     "passed_in",
 ]
 
-# Result columns a presale load leaves empty.
-_RESULT_COLUMNS = {
-    "avg_weight_kg": "decimal(6,2)",
-    "buyer_paddle": "int",
-    "unit_price": "decimal(8,2)",
-    "passed_in": "boolean",
-}
+# Columns a presale load fills; the results (weight, buyer, price, passed-in) stay empty.
+_PRESALE_COLUMNS = [
+    "sale_id",
+    "lot_number",
+    "species",
+    "day_id",
+    "seller_paddle",
+    "agent_id",
+    "auctioneer_id",
+    "breed",
+    "sex",
+    "age",
+    "quantity",
+    "reserve",
+]
 
 
 def load_presale_lots(staged: DataFrame, open_sales: DataFrame, lots: DataFrame) -> Appended:
@@ -158,10 +167,8 @@ def load_presale_lots(staged: DataFrame, open_sales: DataFrame, lots: DataFrame)
         .when(F.col("_clash"), F.lit("lot staged with differing fields"))
         .when(F.col("_taken"), F.lit("lot already loaded")),
     )
-    ok = s.where(F.col("reason").isNull()).withColumns(
-        {c: F.lit(None).cast(t) for c, t in _RESULT_COLUMNS.items()}
-    ).withColumn("species", F.col("_species"))
-    rows = ok.select(*LOT_COLUMNS).distinct()
+    ok = s.where(F.col("reason").isNull()).withColumn("species", F.col("_species"))
+    rows = align_to(ok.select(*_PRESALE_COLUMNS), LOTS).distinct()
     rejects = s.where(F.col("reason").isNotNull()).select(*staged.columns, "reason")
     return Appended(rows, rejects)
 
