@@ -50,18 +50,23 @@ def lot_key_conflicts(lots: DataFrame) -> DataFrame:
 
 
 def client_id_case_conflicts(clients: DataFrame) -> DataFrame:
-    """Client ids stored more than once in different case or spacing."""
-    return (
-        clients.where(F.col("client_id").isNotNull())
-        .groupBy(canon("client_id").alias("client_id"))
-        .agg(
-            F.count(F.lit(1)).alias("n"),
-            F.sort_array(F.collect_list("client_id")).alias("stored_ids"),
-            F.count_distinct("full_name").alias("names"),
-        )
+    """Client ids stored more than once in different case or spacing.
+
+    Rows are counted per canonical id first; stored ids are listed only for
+    the ids held by two or more rows.
+    """
+    keyed = clients.where(F.col("client_id").isNotNull()).withColumn("key", canon("client_id"))
+    counts = (
+        keyed.groupBy("key")
+        .agg(F.count(F.lit(1)).alias("n"), F.count_distinct("full_name").alias("names"))
         .where(F.col("n") >= 2)
-        .select("client_id", "stored_ids", "names")
     )
+    lists = (
+        keyed.join(counts.select("key"), "key", "left_semi")
+        .groupBy("key")
+        .agg(F.sort_array(F.collect_list("client_id")).alias("stored_ids"))
+    )
+    return counts.join(lists, "key").select(F.col("key").alias("client_id"), "stored_ids", "names")
 
 
 def unresolved_lot_parties(lots: DataFrame, registrations: DataFrame) -> DataFrame:
