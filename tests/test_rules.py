@@ -125,3 +125,18 @@ def test_validations(spark):
     )
     got = [(r.client_id, r.stored_ids, r.names) for r in client_id_case_conflicts(clients).collect()]
     assert got == [("ABC1", ["ABC1", "Abc1 ", "abc1"], 2)]
+
+
+def test_access_rule_key_join_path_agrees(spark, data_root):
+    import os
+
+    from yardbook.operators.audit import label_requests
+    from yardbook.sources.tables import read_table
+
+    for folder in ("sf0.01", "odd"):
+        tables = os.path.join(data_root, folder)
+        log = read_table(spark, tables, "access_log").select("request_id", "principal", "privilege", "object_name").distinct()
+        grants = read_table(spark, tables, "privilege_grants")
+        arrays = {r.request_id: r.allowed for r in label_requests(log, grants).collect()}
+        keys = {r.request_id: r.allowed for r in label_requests(log, grants, max_grants=1).collect()}
+        assert arrays == keys

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from yardbook.operators.joins import broadcast_if_small
+from yardbook.operators.joins import BROADCAST_MAX_ROWS
 
 AUDIT_COLUMNS = ["request_id", "principal", "privilege", "object_name", "allowed"]
 
@@ -17,16 +17,10 @@ def grants_by_principal(grants: DataFrame) -> DataFrame:
     )
 
 
-def label_requests(requests: DataFrame, grants: DataFrame) -> DataFrame:
-    """Add ``allowed`` to each request row.
-
-    A request is allowed if a grant of its exact principal has privilege ALL
-    or the request's privilege (trimmed, upper case) on object ``*`` or the
-    request's object (trimmed, lower case).  A NULL object or a principal
-    without grants is denied.  The grants, one small row per principal, are
-    broadcast after a size check; the request side is never shuffled here.
-    """
-    per_principal = broadcast_if_small(grants_by_principal(grants))
+def _label_with_arrays(requests: DataFrame, grants: DataFrame, broadcast: bool) -> DataFrame:
+    per_principal = grants_by_principal(grants)
+    if broadcast:
+        per_principal = F.broadcast(per_principal)
     priv = F.upper(F.trim(F.col("privilege")))
     obj = F.lower(F.trim(F.col("object_name")))
     match = F.exists(
@@ -37,6 +31,54 @@ def label_requests(requests: DataFrame, grants: DataFrame) -> DataFrame:
     return requests.join(per_principal, "principal", "left").withColumn("allowed", allowed).drop("grants")
 
 
+def _label_with_keys(requests: DataFrame, grants: DataFrame) -> DataFrame:
+    """Each request's four candidate grant keys, semi-joined to the grants; nothing is collected."""
+    priv = F.upper(F.trim(F.col("privilege")))
+    obj = F.lower(F.trim(F.col("object_name")))
+    candidates = requests.select(
+        "request_id",
+        "principal",
+        F.inline(
+            F.array(
+                *[
+                    F.struct(p.alias("p"), o.alias("o"))
+                    for p in (priv, F.lit("ALL"))
+                    for o in (obj, F.lit("*"))
+                ]
+            )
+        ),
+    )
+    keys = grants.select("principal", F.col("privilege").alias("p"), F.col("object_name").alias("o")).distinct()
+    hits = (
+        candidates.join(keys, ["principal", "p", "o"], "left_semi")
+        .select("request_id")
+        .distinct()
+        .withColumn("_hit", F.lit(True))
+    )
+    allowed = F.col("object_name").isNotNull() & F.coalesce(F.col("_hit"), F.lit(False))
+    return requests.join(hits, "request_id", "left").withColumn("allowed", allowed).drop("_hit")
+
+
+def label_requests(requests: DataFrame, grants: DataFrame, max_grants: int = BROADCAST_MAX_ROWS) -> DataFrame:
+    """Add ``allowed`` to each request row.
+
+    A request is allowed if a grant of its exact principal has privilege ALL
+    or the request's privilege (trimmed, upper case) on object ``*`` or the
+    request's object (trimmed, lower case).  A NULL object or a principal
+    without grants is denied.
+
+    When a bounded count proves the grants small, each principal's grants
+    become one broadcast array and the request side is never shuffled.
+    Beyond ``max_grants`` rows (batch only) each request's four candidate
+    keys are semi-joined to the grants instead, so no principal's grants are
+    collected into one row; a stream keeps the arrays but joins them by shuffle.
+    """
+    small = grants.limit(max_grants + 1).count() <= max_grants
+    if small or requests.isStreaming:
+        return _label_with_arrays(requests, grants, broadcast=small)
+    return _label_with_keys(requests, grants)
+
+
 def audit_access(log: DataFrame, grants: DataFrame) -> DataFrame:
     """One labelled row per distinct request id (rows sharing an id are copies)."""
     requests = log.select("request_id", "principal", "privilege", "object_name").dropDuplicates(["request_id"])
