@@ -187,3 +187,9 @@ def test_buyer_activity_by_year(db):
         ("B", 2020, 1, 1, 1, D("50.00")),
         ("C", 2020, 2, 1, 1, D("200.25")),
     ]
+
+
+def test_attendance_defaults_to_now(db):
+    # Every fixture day is more than a year before today, so nobody attended in the last year.
+    got = rows(L.attendance(db.registrations, db.auction_days, db.auction_clients), "client_id", "auctions_attended")
+    assert got == [("A", 0), ("B", 0), ("C", 0), ("D", 0)]

@@ -105,6 +105,14 @@ def year_bounds(year: int) -> tuple[dt.date, dt.date]:
     return dt.date(year, 1, 1), dt.date(year + 1, 1, 1)
 
 
+def now_in_session(spark) -> dt.datetime:
+    """The current wall-clock moment in the session's time zone, without zone."""
+    from zoneinfo import ZoneInfo
+
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    return dt.datetime.now(ZoneInfo(zone)).replace(tzinfo=None)
+
+
 def minus_one_year(ts: dt.datetime) -> dt.datetime:
     """One calendar year earlier; 29 February becomes 28 February."""
     try:

@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from yardbook.functions import canon, lot_type_species, paddle_from_text, round_whole, trailing_year_dates
+from yardbook.functions.columns import now_in_session
 from yardbook.functions.columns import MONEY
 from yardbook.operators.lots import distinct_lots, sold_lots, with_price
 from yardbook.operators.parties import client_ids, registered_paddles, resolved_paddles
@@ -92,13 +93,15 @@ def client_totals(
     return totals_from_ledger(day_ledger(lots, registrations, clients, species), clients)
 
 
-def _window_days(days: DataFrame, as_of: dt.datetime) -> DataFrame:
-    first, last = trailing_year_dates(as_of)
+def _window_days(days: DataFrame, as_of: dt.datetime | None) -> DataFrame:
+    first, last = trailing_year_dates(as_of or now_in_session(days.sparkSession))
     return days.where(F.col("auction_date").between(F.lit(first), F.lit(last))).select("day_id")
 
 
-def attendance(registrations: DataFrame, days: DataFrame, clients: DataFrame, as_of: dt.datetime) -> DataFrame:
-    """Registrations per client on days in the year up to ``as_of``; 0 if none.
+def attendance(
+    registrations: DataFrame, days: DataFrame, clients: DataFrame, as_of: dt.datetime | None = None
+) -> DataFrame:
+    """Registrations per client on days in the year up to ``as_of`` (default: now); 0 if none.
 
     Counts distinct (day, paddle) registrations, not days, and a paddle given
     to two clients counts for each of them.
@@ -116,7 +119,7 @@ def attendance(registrations: DataFrame, days: DataFrame, clients: DataFrame, as
 
 
 def attendance_as_written(
-    registrations: DataFrame, days: DataFrame, clients: DataFrame, as_of: dt.datetime
+    registrations: DataFrame, days: DataFrame, clients: DataFrame, as_of: dt.datetime | None = None
 ) -> DataFrame:
     """As-written attendance: registrations in the window holding
     the paddle number of the client's latest registration, whoever held it."""
@@ -143,10 +146,10 @@ def attendance_as_written(
 
 
 def recent_registrations(
-    registrations: DataFrame, days: DataFrame, client_id: str, as_of: dt.datetime
+    registrations: DataFrame, days: DataFrame, client_id: str, as_of: dt.datetime | None = None
 ) -> DataFrame:
-    """One client's registrations on days in the year up to ``as_of``, with dates."""
-    first, last = trailing_year_dates(as_of)
+    """One client's registrations on days in the year up to ``as_of`` (default: now), with dates."""
+    first, last = trailing_year_dates(as_of or now_in_session(days.sparkSession))
     in_window = days.where(F.col("auction_date").between(F.lit(first), F.lit(last))).select(
         "day_id", "auction_date"
     )
