@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import os
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from yardbook.sources.tables import SCHEMAS, conform, table_path
-from yardbook.workspace import is_complete, list_dirs, path_exists, write_once
+from yardbook.workspace import is_complete, is_file, list_dirs, path_exists, write_once
 
 STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
 IN_MEMORY_STORE = "org.apache.spark.sql.execution.streaming.state.HDFSBackedStateStoreProvider"
@@ -40,9 +39,10 @@ def table_stream(
     reader = spark.readStream.schema(SCHEMAS[name])
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    if os.path.isfile(path.removeprefix("file:")):
-        reader = reader.option("pathGlobFilter", os.path.basename(path))
-        path = os.path.dirname(path)
+    if is_file(spark, path):
+        parent, _, name = path.rstrip("/").rpartition("/")
+        reader = reader.option("pathGlobFilter", name)
+        path = parent
     return conform(reader.parquet(path), name)
 
 
