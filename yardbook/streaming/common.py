@@ -40,8 +40,8 @@ def table_stream(
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     if is_file(spark, path):
-        parent, _, name = path.rstrip("/").rpartition("/")
-        reader = reader.option("pathGlobFilter", name)
+        parent, _, file_name = path.rstrip("/").rpartition("/")
+        reader = reader.option("pathGlobFilter", file_name)
         path = parent
     return conform(reader.parquet(path), name)
 
