@@ -113,3 +113,11 @@ def test_compaction_keeps_current_values(spark, tables):
     compact_ledger(spark, paths)
     _same(current_ledger(spark, paths, regs, clients), day_ledger(lots, regs, clients))
     _same(current_client_totals(spark, paths, clients), client_totals(lots, regs, clients))
+
+
+def test_single_file_table_streams(spark, tables):
+    out = tempfile.mkdtemp(prefix="single-")
+    stream = table_stream(spark, tables, "registrations")
+    q = stream.writeStream.format("parquet").option("path", f"{out}/rows").option("checkpointLocation", f"{out}/c")
+    q.trigger(availableNow=True).start().awaitTermination()
+    assert spark.read.parquet(f"{out}/rows").count() == read_table(spark, tables, "registrations").count()
