@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame, SparkSession
 
 from yardbook.functions import canon
@@ -9,8 +11,8 @@ from yardbook.operators import lots as O
 from yardbook.operators.changes import delete_where
 from yardbook.operators.layout import read_clustered_lots, write_clustered_lots
 from yardbook.plans.sql import PRICE, PRICED_LOTS
-from yardbook.session import open_tables
-from yardbook.sources.tables import LOT_COLUMNS
+from yardbook.session import open_tables, table_bytes
+from yardbook.sources.tables import LOT_COLUMNS, table_path
 from yardbook.workspace import run_dir
 
 # Key pairs fetched by the lookup job: one cattle lot and one sheep lot.
@@ -58,10 +60,20 @@ def delete_lot(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spark.read.parquet(path).select(*LOT_COLUMNS)
 
 
+# Bytes on disk each file of the clustered copy should hold.
+CLUSTERED_FILE_BYTES = 256 * 1024 * 1024
+
+
 def clustered_lot_layout(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Lots rewritten split by species and range-clustered by key, read back."""
+    """Lots rewritten split by species and range-clustered by key, read back.
+
+    The number of key ranges (files) follows the size of the lots table, so
+    each file holds about ``CLUSTERED_FILE_BYTES`` and a key lookup reads one.
+    """
     path = f"{run_dir(spark, 'clustered_lot_layout')}/lots"
-    write_clustered_lots(open_tables(spark, tables_dir).lots, path)
+    lots_bytes = table_bytes(spark, table_path(tables_dir, "lots"))
+    files = max(spark.sparkContext.defaultParallelism, math.ceil(lots_bytes / CLUSTERED_FILE_BYTES))
+    write_clustered_lots(open_tables(spark, tables_dir).lots, path, files=files)
     return read_clustered_lots(spark, path)
 
 
