@@ -1,8 +1,8 @@
 """Setting up auction days from requests and uploaded files.
 
-A set-up run first stages everything it will append (new days and sales,
-registrations, presale lots, quarantined requests and lines) under its run
-folder, each staged table written once; only then does it publish, appending
+A set-up run first stages everything it will append (parsed upload rows, new
+days and sales, registrations, presale lots, quarantined requests and lines)
+under its run folder, each staged table written once; only then does it publish, appending
 staged rows whose keys the target tables do not hold yet.  A run stopped at
 any point and started again with the same run id reuses what was staged and
 appends nothing twice.
@@ -58,8 +58,9 @@ def _open_sales(db: AuctionTables, new: S.NewAuctions) -> DataFrame:
 
 def _staged_registrations(db: AuctionTables, new: S.NewAuctions, out: str) -> tuple[DataFrame, DataFrame]:
     parsed = parse_registration_files(db.upload_lines)
+    accepted = write_once(parsed.accepted, f"{out}/stage/parsed_registrations")
     parse_rejects = write_once(parsed.rejects, f"{out}/quarantine/registration_lines")
-    loaded = S.register_clients(parsed.accepted, _open_days(db, new), db.registrations)
+    loaded = S.register_clients(accepted, _open_days(db, new), db.registrations)
     rows = write_once(loaded.rows, f"{out}/stage/registrations")
     load_rejects = write_once(loaded.rejects, f"{out}/quarantine/registrations")
     rejected = parse_rejects.select("day_id", "file_name", "line_number").unionByName(
@@ -71,8 +72,9 @@ def _staged_registrations(db: AuctionTables, new: S.NewAuctions, out: str) -> tu
 def _staged_lots(db: AuctionTables, new: S.NewAuctions, out: str) -> tuple[DataFrame, DataFrame]:
     cattle = parse_lot_files(db.upload_lines, "cattle")
     sheep = parse_lot_files(db.upload_lines, "sheep")
+    accepted = write_once(cattle.accepted.unionByName(sheep.accepted), f"{out}/stage/parsed_lots")
     parse_rejects = write_once(cattle.rejects.unionByName(sheep.rejects), f"{out}/quarantine/lot_lines")
-    loaded = S.load_presale_lots(cattle.accepted.unionByName(sheep.accepted), _open_sales(db, new), db.lots)
+    loaded = S.load_presale_lots(accepted, _open_sales(db, new), db.lots)
     rows = write_once(loaded.rows, f"{out}/stage/lots")
     load_rejects = write_once(loaded.rejects, f"{out}/quarantine/lots")
     rejected = parse_rejects.select("day_id", "file_name", "line_number").unionByName(
