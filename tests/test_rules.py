@@ -2,6 +2,8 @@
 
 import datetime as dt
 
+import pytest
+
 from pyspark.sql import functions as F
 
 from yardbook.operators.audit import audit_access, denials_by_principal
@@ -140,3 +142,17 @@ def test_access_rule_key_join_path_agrees(spark, data_root):
         arrays = {r.request_id: r.allowed for r in label_requests(log, grants).collect()}
         keys = {r.request_id: r.allowed for r in label_requests(log, grants, max_grants=1).collect()}
         assert arrays == keys
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_unknown_entries_match_sql(spark, data_root, folder):
+    import os
+
+    from tests.oracle import duckdb_rows
+    from yardbook.plans.results import UNKNOWN_ENTRIES_SQL
+    from yardbook.sources.tables import AuctionTables
+
+    tables = os.path.join(data_root, folder)
+    db = AuctionTables(spark, tables)
+    got = sorted(r.entry_id for r in unknown_entries(db.lot_results, db.lots).collect())
+    assert got == sorted(r[0] for r in duckdb_rows(tables, UNKNOWN_ENTRIES_SQL)[1])

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from yardbook.functions import canon
+from yardbook.operators.joins import broadcast_if_small
 from yardbook.sources.tables import LOT_COLUMNS
 
 RESULT_COLUMNS = ["buyer_paddle", "unit_price", "passed_in"]
@@ -30,12 +31,22 @@ def lot_keys(lots: DataFrame) -> DataFrame:
 
 
 def unknown_entries(entries: DataFrame, lots: DataFrame) -> DataFrame:
-    """Entries whose lot key names no lot, re-sent copies once, with a reason."""
+    """Entries whose lot key names no lot, re-sent copies once, with a reason.
+
+    Only the lots of the sales the entries name are read for the check: their
+    keys are narrowed by a broadcast semi join before they are deduplicated.
+    """
     keyed = entries.dropDuplicates(["entry_id"]).withColumns(
         {"sale_key": canon("sale_id"), "lot_key": canon("lot_number")}
     )
+    sales = broadcast_if_small(keyed.select("sale_key").distinct())
+    known = (
+        lots.select(canon("sale_id").alias("sale_key"), canon("lot_number").alias("lot_key"))
+        .join(sales, "sale_key", "left_semi")
+        .distinct()
+    )
     return (
-        keyed.join(lot_keys(lots), ["sale_key", "lot_key"], "left_anti")
+        keyed.join(known, ["sale_key", "lot_key"], "left_anti")
         .drop("sale_key", "lot_key")
         .withColumn("reason", F.lit("unknown lot"))
     )
