@@ -149,10 +149,10 @@ def test_unknown_entries_match_sql(spark, data_root, folder):
     import os
 
     from tests.oracle import duckdb_rows
-    from yardbook.plans.results import UNKNOWN_ENTRIES_SQL
+    from yardbook.plans.results import QUARANTINED_ENTRIES_SQL
     from yardbook.sources.tables import AuctionTables
 
     tables = os.path.join(data_root, folder)
     db = AuctionTables(spark, tables)
     got = sorted(r.entry_id for r in unknown_entries(db.lot_results, db.lots).collect())
-    assert got == sorted(r[0] for r in duckdb_rows(tables, UNKNOWN_ENTRIES_SQL)[1])
+    assert got == sorted(r[0] for r in duckdb_rows(tables, QUARANTINED_ENTRIES_SQL)[1])

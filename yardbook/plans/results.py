@@ -69,6 +69,6 @@ LEFT JOIN sold s ON s.day_id = r.day_id AND s.paddle = r.paddle
 LEFT JOIN bought b ON b.day_id = r.day_id AND b.paddle = r.paddle"""
 
 # Result entries (distinct ids) whose canonical lot key names no lot: the quarantined entries.
-UNKNOWN_ENTRIES_SQL = """SELECT DISTINCT e.entry_id FROM lot_results e WHERE NOT EXISTS (
+QUARANTINED_ENTRIES_SQL = """SELECT DISTINCT e.entry_id FROM lot_results e WHERE NOT EXISTS (
   SELECT 1 FROM lots l WHERE upper(trim(l.sale_id)) = upper(trim(e.sale_id))
                          AND upper(trim(l.lot_number)) = upper(trim(e.lot_number)))"""
