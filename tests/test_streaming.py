@@ -121,3 +121,27 @@ def test_single_file_table_streams(spark, tables):
     q = stream.writeStream.format("parquet").option("path", f"{out}/rows").option("checkpointLocation", f"{out}/c")
     q.trigger(availableNow=True).start().awaitTermination()
     assert spark.read.parquet(f"{out}/rows").count() == read_table(spark, tables, "registrations").count()
+
+
+def test_dedupe_stream_counts_a_hot_group_once(spark):
+    from yardbook.streaming.common import dedupe_stream
+
+    # Made-up rows: one row copied 3,000 times across files, plus 200 distinct rows.
+    hot = spark.range(3000).selectExpr("1 AS k", "'hot' AS v")
+    rest = spark.range(200).selectExpr("CAST(id + 2 AS INT) AS k", "'x' AS v")
+    src = tempfile.mkdtemp(prefix="landing-")
+    hot.unionByName(rest).repartition(6).write.mode("overwrite").parquet(f"{src}/rows")
+    out = tempfile.mkdtemp(prefix="dedupe-")
+    stream = spark.readStream.schema("k INT, v STRING").option("maxFilesPerTrigger", 2).parquet(f"{src}/rows")
+    q = (
+        dedupe_stream(stream, ["k", "v"])
+        .writeStream.format("parquet")
+        .option("path", f"{out}/rows")
+        .option("checkpointLocation", f"{out}/c")
+        .trigger(availableNow=True)
+        .start()
+    )
+    q.awaitTermination()
+    rows = spark.read.parquet(f"{out}/rows")
+    assert rows.count() == 201
+    assert rows.where("k = 1").count() == 1
