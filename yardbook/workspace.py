@@ -7,7 +7,6 @@ Only a local session without that setting gets a private temporary folder.
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
@@ -27,7 +26,7 @@ def shared_dir(spark: SparkSession) -> str:
         return d.rstrip("/")
     if not sc.master.startswith("local"):
         raise RuntimeError("set spark.checkpoint.dir to a folder shared by the cluster")
-    d = tempfile.mkdtemp(prefix="yardbook-")
+    d = "file://" + tempfile.mkdtemp(prefix="yardbook-")
     sc.setCheckpointDir(d)
     return d
 
@@ -37,40 +36,31 @@ def run_dir(spark: SparkSession, job: str, run_id: str | None = None) -> str:
     return f"{shared_dir(spark)}/yardbook/{job}/{run_id or uuid.uuid4().hex}"
 
 
-def _is_local(path: str) -> bool:
-    return path.startswith("/") or path.startswith("file:")
+def _located(spark: SparkSession, path: str):
+    """The path and its file system, as Spark's own readers and writers resolve them.
+
+    A path without a scheme belongs to the cluster's default file system, which
+    need not be the driver's disk.
+    """
+    hpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return hpath, hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:
-    """True if ``path`` exists, on the local disk or any Hadoop file system."""
-    if _is_local(path):
-        return os.path.exists(path.removeprefix("file:"))
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    """True if ``path`` exists."""
+    hpath, fs = _located(spark, path)
     return bool(fs.exists(hpath))
 
 
 def is_file(spark: SparkSession, path: str) -> bool:
-    """True if ``path`` is a single file (not a folder), on any Hadoop file system."""
-    if _is_local(path):
-        return os.path.isfile(path.removeprefix("file:"))
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    """True if ``path`` is a single file (not a folder)."""
+    hpath, fs = _located(spark, path)
     return bool(fs.exists(hpath) and fs.getFileStatus(hpath).isFile())
 
 
 def list_dirs(spark: SparkSession, path: str) -> list[str]:
     """Names of the sub-folders of ``path`` (empty if it does not exist)."""
-    if _is_local(path):
-        local = path.removeprefix("file:")
-        if not os.path.isdir(local):
-            return []
-        return sorted(d for d in os.listdir(local) if os.path.isdir(os.path.join(local, d)))
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    hpath, fs = _located(spark, path)
     if not fs.exists(hpath):
         return []
     return sorted(st.getPath().getName() for st in fs.listStatus(hpath) if st.isDirectory())
