@@ -7,7 +7,8 @@ from collections import defaultdict
 import numpy as np
 import pytest
 
-from yardbook.llm.exact_dedup import exact_duplicates, golomb_decode, golomb_encode
+from yardbook.llm.exact_dedup import exact_duplicates
+from yardbook.llm.fingerprints import golomb_decode, golomb_encode
 
 COLUMNS = "doc_id long, text string, text_sha256 string, row int"
 

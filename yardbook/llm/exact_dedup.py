@@ -8,99 +8,27 @@ Only the texts of documents marked that way are shuffled, to compare their bytes
 
 from __future__ import annotations
 
-import math
-
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from yardbook.llm.fingerprints import SENT, mark_shared, owner_bits, send, shared_with_others
 from yardbook.llm.tables import read_corpus
 from yardbook.workspace import cut_lineage, run_dir
 
 WHITE_SPACE = " \t\n\x0b\f\r"
-# Fingerprints that one owner compares.
-OWNER_FINGERPRINTS = 4_000_000
-
-
-def golomb_encode(values: np.ndarray) -> bytes:
-    """Code sorted distinct 64-bit numbers: their gaps as a unary quotient and a fixed-width remainder."""
-    if not len(values):
-        return b""
-    gaps = np.diff(values, prepend=np.uint64(0))
-    width = max(0, int(values[-1]) // len(values)).bit_length()
-    width = max(1, width - 1)
-    quotients = (gaps >> np.uint64(width)).astype(np.int64)
-    unary = np.zeros(int(quotients.sum()) + len(values), np.uint8)
-    unary[np.cumsum(quotients + 1) - 1] = 1
-    shifts = np.arange(width, dtype=np.uint64)
-    rests = ((gaps[:, None] >> shifts) & np.uint64(1)).astype(np.uint8)
-    head = np.array([len(values), width, len(unary)], np.uint64).tobytes()
-    return head + np.packbits(unary).tobytes() + np.packbits(rests).tobytes()
-
-
-def golomb_decode(data: bytes) -> np.ndarray:
-    """The numbers that ``golomb_encode`` coded."""
-    if not data:
-        return np.zeros(0, np.uint64)
-    count, width, length = (int(x) for x in np.frombuffer(data, np.uint64, 3))
-    body = np.frombuffer(data, np.uint8, offset=24)
-    split = (length + 7) // 8
-    ends = np.flatnonzero(np.unpackbits(body[:split], count=length))
-    quotients = (np.diff(ends, prepend=-1) - 1).astype(np.uint64)
-    rests = np.unpackbits(body[split:], count=count * width).reshape(count, width)
-    gaps = quotients << np.uint64(width)
-    for bit in range(width):
-        gaps |= rests[:, bit].astype(np.uint64) << np.uint64(bit)
-    return np.cumsum(gaps, dtype=np.uint64)
 
 
 def _fingerprints(table: pa.Table) -> np.ndarray:
     return table.column("fingerprint").to_numpy().astype(np.int64).view(np.uint64)
 
 
-def _sender(owner_bits: int):
-    """Send the distinct fingerprints of one partition to their owners."""
-
-    def send(table: pa.Table) -> pa.Table:
-        prints = np.unique(_fingerprints(table))
-        owners = (prints >> np.uint64(64 - owner_bits)) if owner_bits else np.zeros(len(prints), np.uint64)
-        ids, starts = np.unique(owners, return_index=True)
-        low = np.uint64((1 << (64 - owner_bits)) - 1)
-        parts = np.split(prints & low, starts[1:])
-        sender = table.column("sender")[0].as_py()
-        return pa.table(
-            {
-                "owner": pa.array(ids.astype(np.int64)),
-                "sender": pa.array([sender] * len(ids), pa.int64()),
-                "coded": pa.array([golomb_encode(p) for p in parts], pa.binary()),
-            }
-        )
-
-    return send
-
-
-def _mark(table: pa.Table) -> pa.Table:
-    """For each sender, a bitmap of its fingerprints that some other sender sent too."""
-    sent = [golomb_decode(x) for x in table.column("coded").to_pylist()]
-    prints, counts = np.unique(np.concatenate(sent), return_counts=True)
-    shared = prints[counts > 1]
-    marks = [np.packbits(np.isin(x, shared, assume_unique=True)).tobytes() for x in sent]
-    return pa.table(
-        {"sender": table.column("sender"), "owner": table.column("owner"), "bitmap": pa.array(marks, pa.binary())}
-    )
-
-
-def _suspects(rows: pa.Table, bitmaps: pa.Table) -> pa.Table:
+def _suspects(rows: pa.Table, marked: pa.Table) -> pa.Table:
     """The digests of one partition whose fingerprint occurs more than once, here or elsewhere."""
-    prints, where, counts = np.unique(_fingerprints(rows), return_inverse=True, return_counts=True)
-    order = np.argsort(bitmaps.column("owner").to_numpy())
-    coded = bitmaps.column("bitmap").take(pa.array(order)).to_pylist()
-    sizes = bitmaps.column("size").take(pa.array(order)).to_pylist()
-    bits = [np.unpackbits(np.frombuffer(b, np.uint8), count=n) for b, n in zip(coded, sizes, strict=True)]
-    twice = (counts > 1) | np.concatenate(bits).astype(bool)
-    digests = rows.column("text_sha256").filter(pa.array(twice[where.reshape(-1)]))
-    return pa.table({"text_sha256": digests.unique()})
+    _, where, counts = np.unique(_fingerprints(rows), return_inverse=True, return_counts=True)
+    twice = (counts > 1) | shared_with_others(marked)
+    return pa.table({"text_sha256": rows.column("text_sha256").filter(pa.array(twice[where.reshape(-1)])).unique()})
 
 
 def suspect_digests(digests: DataFrame, rows: int) -> DataFrame:
@@ -110,17 +38,14 @@ def suspect_digests(digests: DataFrame, rows: int) -> DataFrame:
     long) and ``text_sha256``; ``rows`` is its row count.  Other rows that happen to
     share a fingerprint may be among the result.
     """
-    owner_bits = max(0, math.ceil(math.log2(max(1, rows / OWNER_FINGERPRINTS))))
-    keys = digests.select("sender", "fingerprint")
-    sent = keys.groupBy("sender").applyInArrow(_sender(owner_bits), "owner long, sender long, coded binary")
+    bits = owner_bits(rows)
 
-    def mark(table: pa.Table) -> pa.Table:
-        sizes = [int(np.frombuffer(x, np.uint64, 1)[0]) for x in table.column("coded").to_pylist()]
-        return _mark(table).append_column("size", pa.array(sizes, pa.int64()))
+    def sender(table: pa.Table) -> pa.Table:
+        return send(table.column("sender")[0].as_py(), np.unique(_fingerprints(table)), bits)
 
-    bitmaps = sent.groupBy("owner").applyInArrow(mark, "sender long, owner long, bitmap binary, size long")
-    marked = digests.select("sender", "fingerprint", "text_sha256").groupBy("sender").cogroup(bitmaps.groupBy("sender"))
-    return marked.applyInArrow(_suspects, "text_sha256 string").distinct()
+    held = digests.groupBy("sender")
+    marked = mark_shared(held.applyInArrow(sender, SENT))
+    return held.cogroup(marked.groupBy("sender")).applyInArrow(_suspects, "text_sha256 string").distinct()
 
 
 def exact_duplicates(docs: DataFrame, work_dir: str) -> DataFrame:
@@ -130,8 +55,9 @@ def exact_duplicates(docs: DataFrame, work_dir: str) -> DataFrame:
     as empty, and all empty texts are one group.  Of each group the row with the longest
     original text (in code points) stays, then the smallest ``doc_id`` (null last), then
     one of the rows that repeat it.  Returns a row per input row: ``doc_id``, ``keep_id``,
-    ``group_size``, ``kept``, ``text_sha256``.  ``work_dir`` is a folder that all
-    executors share; digests are written there once.
+    ``group_size``, ``kept``, ``text_sha256`` (of the text without white space) and
+    ``text_hash`` (of the text as given, see ``kept_documents``).  ``work_dir`` is a folder
+    that all executors share; digests are written there once.
     """
     text = F.coalesce(F.col("text"), F.lit(""))
     packed = F.translate(text, WHITE_SPACE, "")
@@ -141,6 +67,7 @@ def exact_duplicates(docs: DataFrame, work_dir: str) -> DataFrame:
             F.col("doc_id").cast("long").alias("doc_id"),
             F.char_length(text).alias("points"),
             F.sha2(packed.cast("binary"), 256).alias("text_sha256"),
+            F.xxhash64("text").alias("text_hash"),
         ),
         f"{work_dir}/digests",
     )
@@ -176,6 +103,7 @@ def exact_duplicates(docs: DataFrame, work_dir: str) -> DataFrame:
         F.coalesce("group_size", F.lit(1).cast("long")).alias("group_size"),
         (alone | (F.col("row") == F.col("keep_row"))).alias("kept"),
         "text_sha256",
+        "text_hash",
     )
 
 
