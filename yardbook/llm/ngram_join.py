@@ -77,12 +77,13 @@ def _signer(n: int, bands: int, rows: int):
                         table.column("row").slice(at, len(run)),
                         table.column("doc_id").slice(at, len(run)),
                         table.column("text").slice(at, len(run)),
+                        table.column("text_hash").slice(at, len(run)),
                         pa.array([len(t) for t in run], pa.int64()),
                         pa.array(sizes.astype(np.int64)),
                         pa.array(whole.view(np.int64)),
                         pa.ListArray.from_arrays(pa.array(offsets), pa.array(keys.reshape(-1).view(np.int64))),
                     ],
-                    ["row", "doc_id", "text", "bytes", "grams", "set_hash", "bands"],
+                    ["row", "doc_id", "text", "text_hash", "bytes", "grams", "set_hash", "bands"],
                 )
 
     return sign
@@ -133,13 +134,16 @@ def similar_documents(
     below it is linked.  A text of fewer than n words counts as one n-gram; null, empty
     and white-space texts link with nothing.  Returns a row per input row: ``doc_id``,
     ``class_id`` (smallest ``doc_id`` reachable by links, itself included), ``n_links``
-    (other documents linked directly, copies included) and ``kept``, true for one document
-    of each class.  Rows that repeat a ``doc_id`` count as documents of their own.
+    (other documents linked directly, copies included), ``kept``, true for one document of
+    each class, and ``text_hash`` (see ``kept_documents``).  Rows that repeat a ``doc_id`` count as documents of their own.
     ``work_dir`` is a folder that all executors share.
     """
     bands = band_count(threshold, recall, ROWS_PER_BAND)
     rows = docs.select(F.monotonically_increasing_id().alias("row"), F.col("doc_id").cast("long").alias("doc_id"), "text")
-    schema = "row long, doc_id long, text string, bytes long, grams long, set_hash long, bands array<long>"
+    rows = rows.withColumn("text_hash", F.xxhash64("text"))
+    schema = (
+        "row long, doc_id long, text string, text_hash long, bytes long, grams long, set_hash long, bands array<long>"
+    )
     signed = cut_lineage(rows.mapInArrow(_signer(n, bands, ROWS_PER_BAND), schema), f"{work_dir}/signatures")
 
     same_set = ["set_hash", "grams"]
@@ -167,7 +171,7 @@ def similar_documents(
     labels = classes.join(links, "node", "left").join(groups, "node", "left")
     linked, root = F.coalesce("links", F.lit(0)).alias("links"), F.coalesce("root", "node").alias("root")
     labels = labels.select(*same_set, "copies", linked, root)
-    placed = signed.select("row", "doc_id", *same_set).join(labels, same_set, "left")
+    placed = signed.select("row", "doc_id", "text_hash", *same_set).join(labels, same_set, "left")
     placed = placed.withColumn("root", F.coalesce("root", "row"))
     firsts = placed.groupBy("root").agg(F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "row")).alias("first"))
     return placed.join(firsts, "root").select(
@@ -175,6 +179,7 @@ def similar_documents(
         F.col("first.doc_id").alias("class_id"),
         F.coalesce(F.col("links") + F.col("copies") - 1, F.lit(0)).alias("n_links"),
         (F.col("row") == F.col("first.row")).alias("kept"),
+        "text_hash",
     )
 
 

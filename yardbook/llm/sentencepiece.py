@@ -16,6 +16,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, IntegerType
 
 from yardbook.llm.tables import read_corpus
 from yardbook.llm.words import batches
@@ -154,7 +155,7 @@ def encode_documents(docs: DataFrame, model: bytes) -> DataFrame:
                 kept = [table.column(name).slice(at, len(run)) for name in names]
                 yield pa.RecordBatch.from_arrays([*kept, ids], [*names, "ids"])
 
-    return docs.select(*names).mapInArrow(encode, docs.select(*names).schema.add("ids", "array<int>"))
+    return docs.select(*names).mapInArrow(encode, docs.select(*names).schema.add("ids", ArrayType(IntegerType())))
 
 
 def decode_documents(docs: DataFrame, model: bytes) -> DataFrame:

@@ -1,10 +1,8 @@
-"""The corpus tables of a folder and the sizes that jobs derive partition counts from."""
+"""The corpus tables of a folder, and what several jobs do with their rows."""
 
 from __future__ import annotations
 
-import math
-
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 # Text bytes that one group of documents handled together in a Python task may hold.
@@ -16,12 +14,20 @@ def read_corpus(spark: SparkSession, root: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{root.rstrip('/')}/{name}.parquet")
 
 
-def block_count(df: DataFrame, text: str, block_bytes: int = BLOCK_BYTES) -> int:
-    """How many blocks of about ``block_bytes`` the column ``text`` fills, at least 1."""
-    size = df.agg(F.sum(F.octet_length(text))).first()[0] or 0
-    return max(1, math.ceil(size / block_bytes))
-
-
 def held_apart(doc_id: Column | str, folds: int, fold: int) -> Column:
     """True for the ids whose CRC-32, taken over the id as text, falls in ``fold``; null ids never do."""
     return F.coalesce(F.crc32(F.col(doc_id).cast("string").cast("binary")) % folds == fold, F.lit(False))
+
+
+def kept_documents(docs: DataFrame, decided: DataFrame) -> DataFrame:
+    """The rows of ``docs`` that ``decided`` keeps, with all their columns.
+
+    ``decided`` has ``doc_id``, ``text_hash`` (xxHash64 of the text) and ``kept`` for every
+    row.  Of rows that repeat both an id and its text, as many stay as were kept.
+    """
+    number = F.coalesce(F.col("doc_id").cast("long"), F.lit(-(2**63)))
+    kept = decided.where("kept").groupBy(number.alias("number"), F.col("text_hash").alias("hash"))
+    rows = docs.select(number.alias("number"), F.xxhash64("text").alias("hash"), F.struct(*docs.columns).alias("row"))
+    joined = rows.join(kept.agg(F.count("*").alias("times")), ["number", "hash"])
+    place = F.row_number().over(Window.partitionBy("number", "hash").orderBy("number", "hash"))
+    return joined.withColumn("place", place).where("place <= times").select("row.*")
