@@ -8,6 +8,9 @@ Only the texts of documents marked that way are shuffled, to compare their bytes
 
 from __future__ import annotations
 
+import hashlib
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -18,6 +21,9 @@ from yardbook.llm.tables import read_corpus
 from yardbook.workspace import cut_lineage, run_dir
 
 WHITE_SPACE = " \t\n\x0b\f\r"
+# Size of the table that tells tasks which texts may have copies.  It is the same for any number
+# of texts; the more are set, the more texts are compared in vain.
+FILTER_BITS = 1 << 27
 
 
 def _fingerprints(table: pa.Table) -> np.ndarray:
@@ -48,6 +54,37 @@ def suspect_digests(digests: DataFrame, rows: int) -> DataFrame:
     return held.cogroup(marked.groupBy("sender")).applyInArrow(_suspects, "text_sha256 string").distinct()
 
 
+def digest_bits(digests: DataFrame) -> np.ndarray:
+    """A table of ``FILTER_BITS`` bits in which the place of each digest is set, whatever their number."""
+    # Bitmap functions number places from 1.
+    place = F.pmod(F.conv(F.substring("text_sha256", 1, 15), 16, 10).cast("long"), F.lit(FILTER_BITS)) + 1
+    parts = digests.select(place.alias("place")).groupBy(F.bitmap_bucket_number("place").alias("part"))
+    table = np.zeros(FILTER_BITS // 8, np.uint8)
+    for row in parts.agg(F.bitmap_construct_agg(F.bitmap_bit_position("place")).alias("bits")).toLocalIterator():
+        start = (row.part - 1) * len(row.bits)
+        table[start : start + len(row.bits)] = np.frombuffer(row.bits, np.uint8)
+    return table
+
+
+def _likely(table: np.ndarray):
+    """Pass on only the texts whose digest's place is set, without white space and with their digest."""
+
+    def likely(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            digests, texts = [], []
+            for text in batch.column("text"):
+                packed = (text.as_py() or "").encode().translate(None, WHITE_SPACE.encode())
+                digest = hashlib.sha256(packed).hexdigest()
+                place = int(digest[:15], 16) % FILTER_BITS
+                if table[place >> 3] >> (place & 7) & 1:
+                    digests.append(digest)
+                    texts.append(packed)
+            columns = [pa.array(digests, pa.string()), pa.array(texts, pa.binary())]
+            yield pa.RecordBatch.from_arrays(columns, ["text_sha256", "packed"])
+
+    return likely
+
+
 def exact_duplicates(docs: DataFrame, work_dir: str) -> DataFrame:
     """Group the documents whose texts are equal but for white space.
 
@@ -77,7 +114,7 @@ def exact_duplicates(docs: DataFrame, work_dir: str) -> DataFrame:
         F.conv(F.substring("text_sha256", 1, 16), 16, -10).cast("long").alias("fingerprint"),
     )
     suspects = cut_lineage(suspect_digests(keyed, digests.count()), f"{work_dir}/suspects")
-    texts = docs.select(packed.alias("packed")).withColumn("text_sha256", F.sha2(F.col("packed").cast("binary"), 256))
+    texts = docs.select("text").mapInArrow(_likely(digest_bits(suspects)), "text_sha256 string, packed binary")
     same_bytes = (
         texts.join(suspects, "text_sha256", "left_semi")
         .groupBy("text_sha256")
