@@ -160,7 +160,7 @@ def similar_documents(
     chosen = chosen.withColumn("bytes", F.greatest("bytes", F.lit(LEAST_BYTES)))
     dealt = in_block_pairs(chosen.withColumnRenamed("root", "candidate"), "candidate", "node", "bytes", BLOCK_BYTES)
     texts = signed.select(F.col("row").alias("node"), "text")
-    blocks = dealt.select("candidate", "low", "high", "node", "part", "copies").join(texts, "node")
+    blocks = dealt.select("candidate", "low", "high", "node", "part", "copies").join(texts.hint("merge"), "node")
     compared = blocks.groupBy("candidate", "low", "high").applyInArrow(
         _comparer(n, threshold), "node long, root long, links long"
     )

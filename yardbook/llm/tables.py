@@ -28,6 +28,6 @@ def kept_documents(docs: DataFrame, decided: DataFrame) -> DataFrame:
     number = F.coalesce(F.col("doc_id").cast("long"), F.lit(-(2**63)))
     kept = decided.where("kept").groupBy(number.alias("number"), F.col("text_hash").alias("hash"))
     rows = docs.select(number.alias("number"), F.xxhash64("text").alias("hash"), F.struct(*docs.columns).alias("row"))
-    joined = rows.join(kept.agg(F.count("*").alias("times")), ["number", "hash"])
+    joined = rows.join(kept.agg(F.count("*").alias("times")).hint("merge"), ["number", "hash"])
     place = F.row_number().over(Window.partitionBy("number", "hash").orderBy("number", "hash"))
     return joined.withColumn("place", place).where("place <= times").select("row.*")
