@@ -177,3 +177,16 @@ def test_twelve_field_sheep_layout(spark):
     rows = parsed.accepted.collect()
     assert [(r.lot_number, r.reserve, r.avg_weight_kg, r.buyer_paddle) for r in rows] == [("1", Decimal("3.50"), None, None)]
     assert [r.line_number for r in parsed.rejects.collect()] == [3]
+
+
+def test_unclosed_quotes_are_quarantined(spark):
+    # Made-up lines with one stray quote in the first, a middle and the last field.
+    fields = ["12", "5", "A_One", "B_Two", "Angus", "b", "3", "10", "450.5", "3.10", "7", "3.20", "0"]
+    lines = [("C9.csv", 1, "header")]
+    for at in (0, 4, 12):
+        stray = list(fields)
+        stray[at] = '"' + stray[at]
+        lines.append(("C9.csv", at + 2, ",".join(stray)))
+    parsed = parse_lot_files(_frame(spark, lines), "cattle")
+    assert parsed.accepted.count() == 0
+    assert [r.reason for r in parsed.rejects.collect()] == ["unclosed quote"] * 3

@@ -143,8 +143,8 @@ def parse_lot_files(lines: DataFrame, species: str, layout: list[tuple[str, str,
 
     ``layout`` is the files' field list, by default the 13 fields of
     ``LOT_FIELDS`` (``SHEEP_FIELDS_12`` reads sheep files without a weight
-    column; missing columns come out NULL).  A line is accepted with exactly
-    that many fields, a lot number, and every non-null numeric field parsing
+    column; missing columns come out NULL).  A line is accepted with closed quotes,
+    exactly that many fields, a lot number, and every non-null numeric field parsing
     (whole numbers; decimals that fit their column; passed-in 0 or 1).  Text
     is trimmed; the lot number and ids are upper-cased.
     """
@@ -153,7 +153,11 @@ def parse_lot_files(lines: DataFrame, species: str, layout: list[tuple[str, str,
     rows = data_lines(lines, pattern).withColumn(
         "f", F.transform(F.split("text", UNQUOTED_COMMA, -1), _unquote)
     )
-    values, reasons = [], [F.when(F.size("f") != len(layout), F.lit(f"expected {len(layout)} fields"))]
+    quotes = F.length("text") - F.length(F.replace(F.col("text"), F.lit('"'), F.lit("")))
+    values, reasons = [], [
+        F.when(quotes % 2 == 1, F.lit("unclosed quote")),
+        F.when(F.size("f") != len(layout), F.lit(f"expected {len(layout)} fields")),
+    ]
     for i, (header, column, kind) in enumerate(layout):
         value, bad = _field_value(F.get(F.col("f"), i), kind)
         if column in LOT_ID_FIELDS:
