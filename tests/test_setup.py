@@ -3,14 +3,17 @@
 import datetime as dt
 import os
 import tempfile
+import uuid
 
 import pytest
 
 from pyspark.sql import functions as F
 
 from yardbook.operators.setup import create_auctions, load_presale_lots, register_clients
-from yardbook.plans.setup import setup_days
-from yardbook.sources.tables import SCHEMAS
+from yardbook.plans.setup import publish, setup_days
+from yardbook.plans.setup import register_clients as register_clients_job
+from yardbook.workspace import run_dir
+from yardbook.sources.tables import SCHEMAS, AuctionTables
 
 T = dt.datetime(2021, 11, 1, 8, 0)
 
@@ -76,11 +79,11 @@ def test_setup_restart_appends_nothing_twice(spark, data_root):
     tables = os.path.join(data_root, "sf0.01")
     out = tempfile.mkdtemp(prefix="setup-")
     first = sorted(tuple(r) for r in setup_days(spark, tables, out).collect())
-    counts = {t: spark.read.parquet(f"{out}/tables/{t}").count() for t in ("auction_days", "auctions", "registrations", "lots")}
+    counts = {t: spark.read.parquet(f"{out}/tables/{t}.parquet").count() for t in ("auction_days", "auctions", "registrations", "lots")}
     again = sorted(tuple(r) for r in setup_days(spark, tables, out).collect())
     assert first == again
-    assert counts == {t: spark.read.parquet(f"{out}/tables/{t}").count() for t in counts}
-    keys = spark.read.parquet(f"{out}/tables/lots").groupBy("sale_id", "lot_number").count()
+    assert counts == {t: spark.read.parquet(f"{out}/tables/{t}.parquet").count() for t in counts}
+    keys = spark.read.parquet(f"{out}/tables/lots.parquet").groupBy("sale_id", "lot_number").count()
     assert keys.where("count > 1").count() == 0
     assert all(r[1] in (1, 2) for r in first)
 
@@ -89,11 +92,11 @@ def test_presale_load_leaves_results_empty(spark, data_root):
     tables = os.path.join(data_root, "sf0.01")
     out = tempfile.mkdtemp(prefix="setup-")
     setup_days(spark, tables, out)
-    lots = spark.read.parquet(f"{out}/tables/lots")
+    lots = spark.read.parquet(f"{out}/tables/lots.parquet")
     assert lots.where("avg_weight_kg IS NOT NULL OR buyer_paddle IS NOT NULL OR unit_price IS NOT NULL OR passed_in IS NOT NULL").count() == 0
     staged = lots.select("sale_id", "lot_number").distinct()
     restaged = lots.withColumns({"file_name": F.col("sale_id"), "line_number": F.col("quantity")})
-    again = load_presale_lots(restaged, spark.read.parquet(f"{out}/tables/auctions"), lots)
+    again = load_presale_lots(restaged, spark.read.parquet(f"{out}/tables/auctions.parquet"), lots)
     assert again.rows.count() == 0 and staged.count() == lots.count()
 
 
@@ -153,3 +156,32 @@ def test_setup_jobs_match_brute_force(spark, data_root, folder):
     loaded = load_presale_lots(staged_lots, sale_rows, db.lots)
     got_keys = sorted((r.sale_id, r.lot_number) for r in loaded.rows.collect())
     assert got_keys == _brute_presale([r.asDict() for r in staged_lots.collect()], open_sales, lot_keys)
+
+
+def test_append_completes_a_half_committed_target(spark, data_root):
+    out = tempfile.mkdtemp(prefix="setup-")
+    name, target = f"{out}/run", f"{out}/run/tables/lots.parquet"
+    setup_days(spark, os.path.join(data_root, "sf0.001"), name)
+    whole = spark.read.parquet(target)
+    expected = whole.count()
+    # A stop while the first append commits leaves some files and no marker.
+    staged = spark.read.parquet(f"{name}/stage/lots")
+    half = f"{out}/half.parquet"
+    staged.limit(expected // 2).write.parquet(half)
+    os.remove(f"{half}/_SUCCESS")
+    publish(spark, staged, half, ["sale_id", "lot_number"])
+    publish(spark, staged, half, ["sale_id", "lot_number"])
+    assert spark.read.parquet(half).count() == staged.count() == expected
+
+
+def test_named_run_resumes_and_its_tables_are_readable(spark, data_root):
+    tables = os.path.join(data_root, "sf0.001")
+    spark.conf.set("spark.yardbook.run.id", uuid.uuid4().hex)
+    try:
+        first = register_clients_job(spark, tables).count()
+        assert register_clients_job(spark, tables).count() == first > 0
+        root = f"{run_dir(spark, 'register_clients')}/tables"
+    finally:
+        spark.conf.unset("spark.yardbook.run.id")
+    appended = AuctionTables(spark, root).registrations
+    assert appended.count() == first and appended.where("registered_at IS NULL").count() == 0

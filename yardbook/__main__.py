@@ -1,6 +1,6 @@
 """Run one yardbook job from the command line.
 
-    python -m yardbook <job> <tables_dir> [--out PATH] [--show N]
+    python -m yardbook <job> <tables_dir> [--out PATH] [--show N] [--run-id NAME]
 
 Writes the job's result as Parquet to ``--out`` (replacing it), or prints the
 first ``--show`` rows.  ``python -m yardbook --list`` lists the jobs.  Run it
@@ -40,6 +40,7 @@ def main(argv: list[str] | None = None) -> int:
     parser.add_argument("tables_dir", nargs="?")
     parser.add_argument("--out", help="write the result as Parquet here")
     parser.add_argument("--show", type=int, default=20, help="rows to print when --out is not given")
+    parser.add_argument("--run-id", help="resume the run of this name, or start it")
     parser.add_argument("--list", action="store_true", help="list the jobs")
     args = parser.parse_args(argv)
     available = jobs()
@@ -49,6 +50,8 @@ def main(argv: list[str] | None = None) -> int:
     if args.job not in available or not args.tables_dir:
         parser.error(f"give a job from --list and a tables folder (unknown job {args.job!r})")
     spark = SparkSession.builder.appName(f"yardbook-{args.job}").getOrCreate()
+    if args.run_id:
+        spark.conf.set("spark.yardbook.run.id", args.run_id)
     df = available[args.job](spark, args.tables_dir)
     if args.out:
         df.write.mode("overwrite").parquet(args.out)

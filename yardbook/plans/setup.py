@@ -8,19 +8,19 @@ any point and started again with the same run id reuses what was staged and
 appends nothing twice.
 
 The tables folder given to a job is read, never written: appended rows go to
-``<run>/tables/<name>``, which together with the given folder is the new state.
+``<run>/tables/<name>.parquet``, which together with the given folder is the new state.
 """
 
 from __future__ import annotations
 
-
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from yardbook.operators import setup as S
 from yardbook.session import open_tables
-from yardbook.sources.tables import LOT_COLUMNS, AuctionTables
+from yardbook.sources.tables import LOT_COLUMNS, AuctionTables, table_path
 from yardbook.sources.uploads import parse_lot_files, parse_registration_files
-from yardbook.workspace import is_complete, run_dir, write_once
+from yardbook.workspace import path_exists, run_dir, write_once
 
 TABLE_KEYS = {
     "auction_days": ["day_id"],
@@ -31,10 +31,14 @@ TABLE_KEYS = {
 
 
 def publish(spark: SparkSession, staged: DataFrame, target: str, keys: list[str]) -> None:
-    """Append the staged rows whose keys ``target`` does not hold yet."""
+    """Append the staged rows whose keys ``target`` does not hold yet.
+
+    Files of an append that was stopped before it committed count as held too.
+    """
     rows = staged
-    if is_complete(spark, target):
-        rows = staged.join(spark.read.parquet(target).select(*keys).distinct(), keys, "left_anti")
+    if path_exists(spark, target):
+        held = spark.read.schema(staged.schema).parquet(target)
+        rows = staged.join(held.select(*keys).distinct(), keys, "left_anti")
     rows.write.mode("append").parquet(target)
 
 
@@ -61,7 +65,8 @@ def _staged_registrations(db: AuctionTables, new: S.NewAuctions, out: str) -> tu
     accepted = write_once(parsed.accepted, f"{out}/stage/parsed_registrations")
     parse_rejects = write_once(parsed.rejects, f"{out}/quarantine/registration_lines")
     loaded = S.register_clients(accepted, _open_days(db, new), db.registrations)
-    rows = write_once(loaded.rows, f"{out}/stage/registrations")
+    timed = loaded.rows.withColumn("registered_at", F.current_timestamp())
+    rows = write_once(timed, f"{out}/stage/registrations")
     load_rejects = write_once(loaded.rejects, f"{out}/quarantine/registrations")
     rejected = parse_rejects.select("day_id", "file_name", "line_number").unionByName(
         load_rejects.select("day_id", "file_name", "line_number")
@@ -85,7 +90,7 @@ def _staged_lots(db: AuctionTables, new: S.NewAuctions, out: str) -> tuple[DataF
 
 def _publish_all(spark: SparkSession, out: str, staged: dict[str, DataFrame]) -> None:
     for name, df in staged.items():
-        publish(spark, df, f"{out}/tables/{name}", TABLE_KEYS[name])
+        publish(spark, df, table_path(f"{out}/tables", name), TABLE_KEYS[name])
 
 
 def setup_days(spark: SparkSession, tables_dir: str, out: str) -> DataFrame:
@@ -110,7 +115,7 @@ def create_auctions(spark: SparkSession, tables_dir: str) -> DataFrame:
     out = run_dir(spark, "create_auctions")
     new = _staged_auctions(open_tables(spark, tables_dir), out)
     _publish_all(spark, out, {"auction_days": new.days, "auctions": new.sales})
-    return spark.read.parquet(f"{out}/tables/auctions").select(
+    return spark.read.parquet(table_path(f"{out}/tables", "auctions")).select(
         "sale_id", "species", "day_id", "auction_date", "start_time"
     )
 
@@ -149,7 +154,7 @@ def register_clients(spark: SparkSession, tables_dir: str) -> DataFrame:
     new = _staged_auctions(db, out)
     regs, _ = _staged_registrations(db, new, out)
     _publish_all(spark, out, {"registrations": regs})
-    return spark.read.parquet(f"{out}/tables/registrations").select("day_id", "paddle", "client_id")
+    return spark.read.parquet(table_path(f"{out}/tables", "registrations")).select("day_id", "paddle", "client_id")
 
 
 def load_presale_lots(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -159,7 +164,7 @@ def load_presale_lots(spark: SparkSession, tables_dir: str) -> DataFrame:
     new = _staged_auctions(db, out)
     lots, _ = _staged_lots(db, new, out)
     _publish_all(spark, out, {"lots": lots})
-    return spark.read.parquet(f"{out}/tables/lots").select(*LOT_COLUMNS)
+    return spark.read.parquet(table_path(f"{out}/tables", "lots")).select(*LOT_COLUMNS)
 
 
 # Sales opened from valid requests (start_time is the moment of opening).

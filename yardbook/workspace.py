@@ -32,8 +32,14 @@ def shared_dir(spark: SparkSession) -> str:
 
 
 def run_dir(spark: SparkSession, job: str, run_id: str | None = None) -> str:
-    """Folder of one run of a job; a new run id unless one is given to resume."""
-    return f"{shared_dir(spark)}/yardbook/{job}/{run_id or uuid.uuid4().hex}"
+    """Folder of one run of a job.
+
+    The run is named by ``run_id`` or the session's ``spark.yardbook.run.id``; a job
+    started again under the same name resumes: streams read only new files and set-up jobs
+    append nothing twice.  Without a name, every run starts anew.
+    """
+    run_id = run_id or spark.conf.get("spark.yardbook.run.id", None) or uuid.uuid4().hex
+    return f"{shared_dir(spark)}/yardbook/{job}/{run_id}"
 
 
 def _located(spark: SparkSession, path: str):
