@@ -14,7 +14,8 @@ from yardbook.plans.ledger import AS_OF
 from yardbook.sources.tables import read_table
 from yardbook.streaming.attendance import current_attendance, start_attendance_stream
 from yardbook.streaming.audit import audited, start_audit_stream
-from yardbook.streaming.common import await_all, table_stream
+from yardbook.operators.validation import unresolved_lot_parties
+from yardbook.streaming.common import compact, current, await_all, table_stream
 from yardbook.streaming.ledger import LedgerPaths, current_client_totals, current_ledger, start_ledger_streams
 
 
@@ -145,3 +146,30 @@ def test_dedupe_stream_counts_a_hot_group_once(spark):
     rows = spark.read.parquet(f"{out}/rows")
     assert rows.count() == 201
     assert rows.where("k = 1").count() == 1
+
+
+def test_compaction_leaves_a_batch_that_is_being_written(spark):
+    root = tempfile.mkdtemp(prefix="batches-") + "/values"
+    schema = "k string, v int"
+    for batch, rows in enumerate([[("a", 1)], [("b", 2)], [("a", 3)]]):
+        spark.createDataFrame(rows, schema).write.parquet(f"{root}/batch_id={batch}")
+    os.rename(f"{root}/batch_id=1/_SUCCESS", f"{root}-marker")
+    empty = spark.createDataFrame([], schema)
+    assert compact(spark, root, ["k"], ["v"], empty) == 0
+    os.rename(f"{root}-marker", f"{root}/batch_id=1/_SUCCESS")
+    assert sorted(tuple(r) for r in current(spark, root, ["k"], ["v"], empty).collect()) == [("a", 3), ("b", 2)]
+    assert compact(spark, root, ["k"], ["v"], empty) == 2
+    assert sorted(tuple(r) for r in current(spark, root, ["k"], ["v"], empty).collect()) == [("a", 3), ("b", 2)]
+
+
+def test_rejected_lots_are_those_with_unresolved_parties(spark, data_root):
+    db = os.path.join(data_root, "sf0.001")
+    lots, regs, clients = (read_table(spark, db, t) for t in ("lots", "registrations", "auction_clients"))
+    # A paddle held by a client missing from the client table resolves, so it rejects nothing.
+    clients = clients.where("client_id < 'N'")
+    paths = LedgerPaths(tempfile.mkdtemp(prefix="ledger-"))
+    await_all(start_ledger_streams(table_stream(spark, db, "lots"), regs, clients, paths))
+    rejected = spark.read.parquet(paths.rejects).select("sale_id", "lot_number").distinct()
+    expected = unresolved_lot_parties(lots, regs).select("sale_id", "lot_number").distinct()
+    _same(rejected, expected)
+    _same(current_client_totals(spark, paths, clients), client_totals(lots, regs, clients))

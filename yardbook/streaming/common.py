@@ -144,17 +144,20 @@ def current(
 def compact(
     spark: SparkSession, path: str, keys: Sequence[str], values: Sequence[str], schema_of: DataFrame
 ) -> int | None:
-    """Fold every committed batch folder of ``path`` into ``<path>_compacted/upto=<id>``.
+    """Fold the committed batch folders of ``path`` into ``<path>_compacted/upto=<id>``.
+
+    A batch that is still being written, and all after it, are left for the next time.
 
     The snapshot holds one row per key; readers use it with the later batch
     folders (see :func:`current`).  Nothing is deleted, and a snapshot that was
     already written is reused.  Returns the highest batch id folded in.
     """
-    ids = [int(d.split("=", 1)[1]) for d in list_dirs(spark, path) if d.startswith("batch_id=")]
-    if not ids:
+    written, upto = set(list_dirs(spark, path)), _compacted_upto(spark, path)
+    top = -1 if upto is None else upto
+    while f"batch_id={top + 1}" in written and is_complete(spark, f"{path}/batch_id={top + 1}"):
+        top += 1
+    if top < 0:
         return None
-    top = max(ids)
-    upto = _compacted_upto(spark, path)
     if upto is None or upto < top:
         recent = batches(spark, path, schema_of).where(F.col("batch_id") <= top)
         if upto is not None:

@@ -19,7 +19,7 @@ from pyspark.sql.streaming import StreamingQuery
 from yardbook.functions.columns import MONEY
 from yardbook.operators.ledger import ledger_from_amounts, paddle_amounts, paddle_sides
 from yardbook.operators.lots import with_price
-from yardbook.operators.parties import client_ids, registered_paddles
+from yardbook.operators.parties import client_ids, resolved_paddles
 from yardbook.sources.tables import LOT_COLUMNS, LOTS
 from yardbook.streaming.common import compact, current, dedupe_stream, start, use_rocksdb_state
 
@@ -76,9 +76,14 @@ def new_lots_stream(spark: SparkSession, paths: LedgerPaths) -> DataFrame:
 
 
 def materialize_paddles(registrations: DataFrame, clients: DataFrame, paths: LedgerPaths) -> DataFrame:
-    """Write the registered paddles once, so micro-batches join a small stored table."""
+    """Write the resolved paddles once, so micro-batches join a small stored table.
+
+    ``known`` tells whether the paddle's client is in the client table.
+    """
     spark = registrations.sparkSession
-    registered_paddles(registrations, clients).write.mode("overwrite").parquet(paths.paddles)
+    known = client_ids(clients).withColumn("known", F.lit(True))
+    resolved = resolved_paddles(registrations).join(known, "client_id", "left")
+    resolved.withColumn("known", F.coalesce("known", F.lit(False))).write.mode("overwrite").parquet(paths.paddles)
     return spark.read.parquet(paths.paddles)
 
 
@@ -110,7 +115,7 @@ def start_ledger_streams(
     if with_totals:
         per_client = (
             paddle_sides(_priced(new_lots))
-            .join(paddles, ["day_id", "paddle"])
+            .join(paddles.where("known"), ["day_id", "paddle"])
             .groupBy("client_id")
             .agg(F.sum("sold").cast(MONEY).alias("total_sold"), F.sum("bought").cast(MONEY).alias("total_bought"))
         )
