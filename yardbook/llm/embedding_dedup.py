@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from yardbook.llm.linking import connected_components, in_block_pairs
-from yardbook.llm.tables import read_corpus
+from yardbook.llm.tables import hashed_sample, read_corpus
 from yardbook.workspace import cut_lineage, run_dir
 
 THRESHOLD = 0.9
@@ -206,7 +206,7 @@ def similar_vectors(
     count = distinct.count()
     trees = tree_count(threshold, recall, count)
     depth = max(0, math.ceil(math.log2(max(1, count) / TASK_VECTORS)))
-    sample = distinct.orderBy(F.xxhash64("node")).limit(SAMPLE).select("embedding").toArrow()
+    sample = hashed_sample(distinct, "node", SAMPLE).select("embedding").toArrow()
     known = min(depth, int(math.log2(SAMPLE / 64)))
     cuts = learn_cuts(_unit(_matrix(sample.column(0))), trees, known) if known else {}
     leaves = distinct.select("node", "embedding").mapInArrow(_dealer(cuts, trees, depth), "leaf long, node long")

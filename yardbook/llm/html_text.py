@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from yardbook.llm.tables import read_corpus
+from yardbook.llm.tables import hashed_sample, read_corpus
 
 # Pages that the potentials are learned from, at most, besides the ones below.
 SAMPLE = 500
@@ -271,7 +271,7 @@ def fit(pages: list[str]) -> TreeModel:
 
 def learn_layout(pages: DataFrame, sample: int = SAMPLE) -> TreeModel:
     """``fit`` on up to ``sample`` pages, those with the smallest hashes of their markup."""
-    chosen = pages.where("html is not null").select("html").orderBy(F.xxhash64("html"), "html").limit(sample)
+    chosen = hashed_sample(pages.where("html is not null").select("html"), "html", sample)
     return fit([row.html for row in chosen.collect()])
 
 

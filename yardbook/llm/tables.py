@@ -14,6 +14,17 @@ def read_corpus(spark: SparkSession, root: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{root.rstrip('/')}/{name}.parquet")
 
 
+def hashed_sample(rows: DataFrame, key: str, size: int) -> DataFrame:
+    """At most ``size`` rows, those with the smallest hashes of ``key``; all if there are fewer.
+
+    Rows are sifted by their hash before they are sorted, so that tasks together return
+    little more than ``size`` rows, however many tasks there are.
+    """
+    place = F.pmod(F.xxhash64(key), F.lit(1 << 30))
+    share = min(1.0, (1.2 * size + 100) / max(1, rows.count()))
+    return rows.where(place <= int(share * (1 << 30))).orderBy(place, key).limit(size)
+
+
 def held_apart(doc_id: Column | str, folds: int, fold: int) -> Column:
     """True for the ids whose CRC-32, taken over the id as text, falls in ``fold``; null ids never do."""
     return F.coalesce(F.crc32(F.col(doc_id).cast("string").cast("binary")) % folds == fold, F.lit(False))
