@@ -1,23 +1,29 @@
 """Table changes, the access rule and validations on small made-up rows."""
 
 import datetime as dt
+import os
+import tempfile
+from decimal import Decimal
 
 import pytest
 
 from pyspark.sql import functions as F
 
-from yardbook.operators.audit import audit_access, denials_by_principal
+from yardbook.operators.audit import audit_access, denials_by_principal, grant_review, label_requests
 from yardbook.operators.changes import (
     add_default_column,
+    add_joined,
     add_nullable_columns,
     delete_where,
     update_from_subquery,
     update_joined,
     update_where,
 )
-from yardbook.operators.results import apply_lot_results, current_results, unknown_entries
+from yardbook.operators.results import apply_lot_results, current_results, passed_in_reserve_gap, unknown_entries
+from yardbook.operators.layout import write_clustered_lots
+from yardbook.operators.sales import market_report
 from yardbook.operators.validation import client_id_case_conflicts, lot_key_conflicts, registration_key_conflicts
-from yardbook.sources.tables import SCHEMAS
+from yardbook.sources.tables import SCHEMAS, read_table
 from tests.fixtures import LOTS, _lot, frame
 
 T = dt.datetime(2021, 1, 1, 10, 0)
@@ -129,19 +135,19 @@ def test_validations(spark):
     assert got == [("ABC1", ["ABC1", "Abc1 ", "abc1"], 2)]
 
 
-def test_access_rule_key_join_path_agrees(spark, data_root):
-    import os
-
-    from yardbook.operators.audit import label_requests
-    from yardbook.sources.tables import read_table
-
+def test_access_rule_agrees_with_a_plain_search_of_the_grants(spark, data_root):
     for folder in ("sf0.01", "odd"):
         tables = os.path.join(data_root, folder)
         log = read_table(spark, tables, "access_log").select("request_id", "principal", "privilege", "object_name").distinct()
         grants = read_table(spark, tables, "privilege_grants")
-        arrays = {r.request_id: r.allowed for r in label_requests(log, grants).collect()}
-        keys = {r.request_id: r.allowed for r in label_requests(log, grants, max_grants=1).collect()}
-        assert arrays == keys
+        held = {(g.principal, g.privilege, g.object_name) for g in grants.collect()}
+        rows = label_requests(log, grants).collect()
+        assert len(rows) == log.count()
+        for r in rows:
+            privileges = {"ALL", (r.privilege or "").strip(" ").upper()}
+            objects = {"*", (r.object_name or "").strip(" ").lower()}
+            allowed = any((r.principal, p, o) in held for p in privileges for o in objects)
+            assert r.allowed == (r.object_name is not None and allowed)
 
 
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
@@ -156,3 +162,78 @@ def test_unknown_entries_match_sql(spark, data_root, folder):
     db = AuctionTables(spark, tables)
     got = sorted(r.entry_id for r in unknown_entries(db.lot_results, db.lots).collect())
     assert got == sorted(r[0] for r in duckdb_rows(tables, QUARANTINED_ENTRIES_SQL)[1])
+
+
+def test_grant_review_counts_what_depends_on_a_grant_alone(spark):
+    # Made-up principals and requests for the test.
+    grants = spark.createDataFrame(
+        [("clerk", "SELECT", "*", False, False), ("clerk", "ALL", "lots", False, False), ("idle", "ALL", "*", False, False)],
+        SCHEMAS["privilege_grants"],
+    )
+    later = T + dt.timedelta(hours=1)
+    log = spark.createDataFrame(
+        [
+            (1, T, "clerk", "h", "select", "Lots "),
+            (2, later, "clerk", "h", "SELECT", "days"),
+            (2, later, "clerk", "h", "SELECT", "days"),
+            (3, T, "clerk", "h", "UPDATE", "lots"),
+            (4, T, "clerk", "h", "SELECT", None),
+        ],
+        SCHEMAS["access_log"],
+    )
+    got = {(r.principal, r.privilege): (r.requests, r.sole_requests, r.last_used) for r in grant_review(log, grants).collect()}
+    assert got == {("clerk", "SELECT"): (2, 1, later), ("clerk", "ALL"): (2, 1, T), ("idle", "ALL"): (0, 0, None)}
+
+
+def test_passed_in_reserve_gap_uses_the_last_priced_entry(spark):
+    lots = frame(
+        spark,
+        "lots",
+        [
+            _lot("sheep", 1, 1, 1, None, None, reserve=Decimal("90.00")),
+            _lot("sheep", 1, 2, 1, None, "70.00", reserve=Decimal("80.00"), passed_in=True),
+            _lot("sheep", 1, 3, 1, None, "60.00", passed_in=True),
+        ],
+    )
+    entry = {"sale_id": "s1", "entered_by": "made up"}
+    entries = frame(
+        spark,
+        "lot_results",
+        [
+            entry | {"entry_id": 1, "lot_number": " 1", "unit_price": Decimal("75.50"), "passed_in": False, "entered_at": T},
+            entry | {"entry_id": 2, "lot_number": "1", "passed_in": True, "entered_at": T},
+            entry | {"entry_id": 3, "lot_number": "3", "passed_in": None, "entered_at": T},
+        ],
+    )
+    got = {r.lot_number: (r.last_price, r.gap) for r in passed_in_reserve_gap(lots, entries).collect()}
+    assert got == {"1": (Decimal("75.50"), Decimal("14.50")), "2": (Decimal("70.00"), Decimal("10.00"))}
+
+
+def test_copies_of_one_lot_spread_over_files(spark):
+    path = os.path.join(tempfile.mkdtemp(prefix="layout-"), "lots")
+    lots = frame(spark, "lots", [_lot("sheep", 1, 1, 1, None, None)] * 400)
+    write_clustered_lots(lots, path, files=4)
+    sizes = [r["count"] for r in spark.read.parquet(path).groupBy(F.input_file_name()).count().collect()]
+    assert sum(sizes) == 400 and len(sizes) > 1
+
+
+def test_market_report_compares_neighbouring_months(spark):
+    days = [{"day_id": d, "auction_date": dt.date(2020, m, 5)} for d, m in ((1, 1), (2, 2), (3, 4))]
+    sales = [{"sale_id": f"S{d}", "species": "sheep", "day_id": d} for d in (1, 2, 3)]
+    lots = [
+        _lot("sheep", 1, 1, 1, 2, "50.00"),
+        _lot("sheep", 1, 2, 1, 2, "80.00", quantity=2, breed=" merino"),
+        _lot("sheep", 2, 1, 1, 2, "60.00"),
+        _lot("sheep", 3, 1, 1, 2, "10.00"),
+        _lot("sheep", 3, 2, 1, None, None),
+    ]
+    report = market_report(frame(spark, "lots", lots), frame(spark, "auctions", sales), frame(spark, "auction_days", days))
+    got = {r.month.month: (r.lots, r.head, r.avg_price, r.price_change) for r in report.collect()}
+    assert got == {1: (2, 3, 70.0, None), 2: (1, 1, 60.0, -10.0), 4: (1, 1, 10.0, None)}
+
+
+def test_amounts_are_added_to_stored_ones(spark):
+    stored = spark.createDataFrame([(1, 5, None), (2, None, 7), (3, 1, 1)], "k int, sold int, bought int")
+    amounts = spark.createDataFrame([(1, 10, 3), (2, 4, None)], "k int, s int, b int")
+    out = add_joined(stored, amounts, ["k"], {"sold": "s", "bought": "b"})
+    assert sorted(map(tuple, out.collect())) == [(1, 15, 3), (2, 4, 7), (3, 1, 1)]

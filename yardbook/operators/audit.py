@@ -5,61 +5,20 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from yardbook.operators.joins import BROADCAST_MAX_ROWS
-
 AUDIT_COLUMNS = ["request_id", "principal", "privilege", "object_name", "allowed"]
 
 
-def grants_by_principal(grants: DataFrame) -> DataFrame:
-    """``(principal, grants)``: each principal's grants as an array of (privilege, object)."""
-    return grants.groupBy("principal").agg(
-        F.collect_set(F.struct(F.col("privilege").alias("p"), F.col("object_name").alias("o"))).alias("grants")
-    )
-
-
-def _label_with_arrays(requests: DataFrame, grants: DataFrame, broadcast: bool) -> DataFrame:
-    per_principal = grants_by_principal(grants)
-    if broadcast:
-        per_principal = F.broadcast(per_principal)
-    priv = F.upper(F.trim(F.col("privilege")))
-    obj = F.lower(F.trim(F.col("object_name")))
-    match = F.exists(
-        F.col("grants"),
-        lambda g: ((g["p"] == F.lit("ALL")) | (g["p"] == priv)) & ((g["o"] == F.lit("*")) | (g["o"] == obj)),
-    )
-    allowed = F.coalesce(F.col("object_name").isNotNull() & match, F.lit(False))
-    return requests.join(per_principal, "principal", "left").withColumn("allowed", allowed).drop("grants")
-
-
-def _label_with_keys(requests: DataFrame, grants: DataFrame) -> DataFrame:
-    """Each request's four candidate grant keys, semi-joined to the grants; nothing is collected."""
-    priv = F.upper(F.trim(F.col("privilege")))
-    obj = F.lower(F.trim(F.col("object_name")))
-    candidates = requests.select(
-        "request_id",
-        "principal",
-        F.inline(
-            F.array(
-                *[
-                    F.struct(p.alias("p"), o.alias("o"))
-                    for p in (priv, F.lit("ALL"))
-                    for o in (obj, F.lit("*"))
-                ]
-            )
-        ),
-    )
-    keys = grants.select("principal", F.col("privilege").alias("p"), F.col("object_name").alias("o")).distinct()
-    hits = (
-        candidates.join(keys, ["principal", "p", "o"], "left_semi")
-        .select("request_id")
-        .distinct()
-        .withColumn("_hit", F.lit(True))
+def _asked(requests: DataFrame) -> DataFrame:
+    """Requests with ``asked_privilege`` and ``asked_object`` in the form that grants are stored in."""
+    return requests.withColumns(
+        {
+            "asked_privilege": F.upper(F.trim("privilege")),
+            "asked_object": F.lower(F.trim("object_name")),
+        }
     )
-    allowed = F.col("object_name").isNotNull() & F.coalesce(F.col("_hit"), F.lit(False))
-    return requests.join(hits, "request_id", "left").withColumn("allowed", allowed).drop("_hit")
 
 
-def label_requests(requests: DataFrame, grants: DataFrame, max_grants: int = BROADCAST_MAX_ROWS) -> DataFrame:
+def label_requests(requests: DataFrame, grants: DataFrame) -> DataFrame:
     """Add ``allowed`` to each request row.
 
     A request is allowed if a grant of its exact principal has privilege ALL
@@ -67,16 +26,63 @@ def label_requests(requests: DataFrame, grants: DataFrame, max_grants: int = BRO
     request's object (trimmed, lower case).  A NULL object or a principal
     without grants is denied.
 
-    When a bounded count proves the grants small, each principal's grants
-    become one broadcast array and the request side is never shuffled.
-    Beyond ``max_grants`` rows (batch only) each request's four candidate
-    keys are semi-joined to the grants instead, so no principal's grants are
-    collected into one row; a stream keeps the arrays but joins them by shuffle.
+    Four grant keys can allow a request; each is looked up by a left join to the
+    distinct grants, so a request stays one row, in a batch and in a stream.
     """
-    small = grants.limit(max_grants + 1).count() <= max_grants
-    if small or requests.isStreaming:
-        return _label_with_arrays(requests, grants, broadcast=small)
-    return _label_with_keys(requests, grants)
+    labelled, hits = _asked(requests), []
+    for privilege in ("ALL", None):
+        for obj in ("*", None):
+            held = grants.where(F.lit(True) if privilege is None else F.col("privilege") == privilege)
+            held = held.where(F.lit(True) if obj is None else F.col("object_name") == obj)
+            keys = {"principal": "principal"}
+            keys |= {} if privilege else {"asked_privilege": "privilege"}
+            keys |= {} if obj else {"asked_object": "object_name"}
+            hits.append(f"_hit{len(hits)}")
+            found = held.select(*[F.col(c).alias(k) for k, c in keys.items()]).distinct().withColumn(hits[-1], F.lit(True))
+            labelled = labelled.join(found, list(keys), "left")
+    allowed = F.col("object_name").isNotNull() & F.coalesce(*hits, F.lit(False))
+    return labelled.withColumn("allowed", allowed).select(*requests.columns, "allowed")
+
+
+def grant_review(log: DataFrame, grants: DataFrame) -> DataFrame:
+    """Per grant: the requests it covers, those that no other grant covers, and its last use.
+
+    Requests count once per id.  They are summed per principal, privilege and object
+    before they meet the grants, so a busy principal is a few rows by then.
+    """
+    asked = ["principal", "asked_privilege", "asked_object"]
+    usage = (
+        _asked(log.where(F.col("object_name").isNotNull()).dropDuplicates(["request_id"]))
+        .groupBy(*asked)
+        .agg(F.count(F.lit(1)).alias("n"), F.max("logged_at").alias("last"))
+    )
+    covering = F.array_distinct(
+        F.array(
+            *[
+                F.struct(p.alias("privilege"), o.alias("object_name"))
+                for p in (F.col("asked_privilege"), F.lit("ALL"))
+                for o in (F.col("asked_object"), F.lit("*"))
+            ]
+        )
+    )
+    key = ["principal", "privilege", "object_name"]
+    used = usage.select(*asked, "n", "last", F.inline(covering)).join(grants.select(*key).distinct(), key)
+    alone = used.groupBy(*asked).agg(F.count(F.lit(1)).alias("grants"))
+    per_grant = (
+        used.join(alone, asked)
+        .groupBy(*key)
+        .agg(
+            F.sum("n").alias("requests"),
+            F.sum(F.when(F.col("grants") == 1, F.col("n"))).alias("sole_requests"),
+            F.max("last").alias("last_used"),
+        )
+    )
+    return grants.select(*key).join(per_grant, key, "left").select(
+        *key,
+        F.coalesce("requests", F.lit(0)).cast("bigint").alias("requests"),
+        F.coalesce("sole_requests", F.lit(0)).cast("bigint").alias("sole_requests"),
+        "last_used",
+    )
 
 
 def audit_access(log: DataFrame, grants: DataFrame) -> DataFrame:

@@ -71,6 +71,22 @@ def update_joined(
     ).select(*target.columns)
 
 
+def add_joined(target: DataFrame, amounts: DataFrame, keys: Sequence[str], columns: Mapping[str, str]) -> DataFrame:
+    """Add an amount to columns of the target rows with the same keys; NULL counts as 0 when adding.
+
+    ``columns`` maps each target column to that of ``amounts``, which holds at most one row
+    per key.  Where the amount is NULL the column keeps its value.
+    """
+    named = amounts.select(*keys, *[F.col(a).alias(f"_add_{c}") for c, a in columns.items()])
+    added = {
+        c: F.when(F.col(f"_add_{c}").isNull(), F.col(c))
+        .otherwise(F.coalesce(F.col(c), F.lit(0)) + F.col(f"_add_{c}"))
+        .cast(target.schema[c].dataType)
+        for c in columns
+    }
+    return target.join(named, list(keys), "left").withColumns(added).select(*target.columns)
+
+
 def update_from_subquery(
     target: DataFrame,
     aggregate: DataFrame,

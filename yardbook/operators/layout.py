@@ -23,15 +23,17 @@ def write_clustered_lots(lots: DataFrame, path: str, files: int | None = None) -
     """Write ``lots`` under ``path`` split by species, ordered by canonical keys within files.
 
     The canonical keys are stored as two extra columns so that lookups compare
-    bare columns, which Parquet filter pushdown needs.
+    bare columns, which Parquet filter pushdown needs.  A row's place in the input is
+    the last range key, so that many copies of one lot spread over several files.
     """
     n = files or int(lots.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     keyed = lots.select(*LOT_COLUMNS).withColumns(
-        {"sale_key": canon("sale_id"), "lot_key": canon("lot_number")}
+        {"sale_key": canon("sale_id"), "lot_key": canon("lot_number"), "_place": F.monotonically_increasing_id()}
     )
     (
-        keyed.repartitionByRange(n, "species", *KEY_COLUMNS)
+        keyed.repartitionByRange(n, "species", *KEY_COLUMNS, "_place")
         .sortWithinPartitions("species", *KEY_COLUMNS)
+        .drop("_place")
         .write.mode("overwrite")
         .partitionBy("species")
         .parquet(path)

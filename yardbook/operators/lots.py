@@ -81,8 +81,8 @@ def lot_counts(lots: DataFrame) -> DataFrame:
 def seller_pair_count(lots: DataFrame, paddle: int) -> DataFrame:
     """Number of (cattle lot, sheep lot) pairs where either lot has the seller paddle.
 
-    Counted in closed form, ``nc*ns - (nc-mc)*(ns-ms)``, from four counts over
-    the distinct lots: one aggregation instead of a cross join.
+    Counted in closed form, ``mc*ns + (nc-mc)*ms``, from four counts over the
+    distinct lots: one aggregation instead of a cross join.
     """
     d = distinct_lots(lots.where(F.col("species").isin("cattle", "sheep")))
     hit = F.coalesce(F.col("seller_paddle") == F.lit(paddle), F.lit(False))
@@ -96,7 +96,6 @@ def seller_pair_count(lots: DataFrame, paddle: int) -> DataFrame:
     )
     return c.select(
         (
-            F.col("nc") * F.col("ns")
-            - (F.col("nc") - F.col("mc")) * (F.col("ns") - F.col("ms"))
+            F.col("mc") * F.col("ns") + (F.col("nc") - F.col("mc")) * F.col("ms")
         ).cast("bigint").alias("pairs")
     )

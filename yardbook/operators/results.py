@@ -69,3 +69,36 @@ def apply_lot_results(lots: DataFrame, entries: DataFrame) -> DataFrame:
         {c: F.when(hit, F.col(f"_new_{c}")).otherwise(F.col(c)) for c in RESULT_COLUMNS}
     )
     return merged.select(*LOT_COLUMNS).distinct()
+
+
+def last_entered_key(entries: DataFrame) -> list[tuple[str, str]]:
+    """The (sale, lot) of the entry made last, or nothing if it names no lot."""
+    last = entries.orderBy(F.desc("entered_at"), F.desc("entry_id")).select("sale_id", "lot_number").first()
+    return [tuple(last)] if last and None not in last else []
+
+
+def passed_in_reserve_gap(lots: DataFrame, entries: DataFrame) -> DataFrame:
+    """Passed-in lots with their reserve, the last price entered and the gap between them.
+
+    The latest entry of a lot decides whether it is passed in; its latest entry with a
+    price gives the price.  A lot without such an entry keeps what the lots table stores.
+    """
+    order = ["entered_at", "entry_id"]
+    last = entries.groupBy(canon("sale_id").alias("sale_key"), canon("lot_number").alias("lot_key")).agg(
+        F.max(F.struct(*order, "passed_in")).alias("latest"),
+        F.max(F.when(F.col("unit_price").isNotNull(), F.struct(*order, "unit_price"))).alias("priced"),
+    )
+    keyed = lots.select(*LOT_COLUMNS).withColumns({"sale_key": canon("sale_id"), "lot_key": canon("lot_number")})
+    merged = keyed.distinct().join(last, ["sale_key", "lot_key"], "left")
+    passed = F.when(F.col("latest").isNotNull(), F.col("latest.passed_in")).otherwise(F.col("passed_in"))
+    price = F.coalesce("priced.unit_price", "unit_price")
+    return merged.where(passed).select(
+        "sale_id",
+        "lot_number",
+        "species",
+        "breed",
+        "quantity",
+        "reserve",
+        price.alias("last_price"),
+        (F.col("reserve") - price).cast("decimal(9,2)").alias("gap"),
+    )

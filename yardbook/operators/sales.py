@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from yardbook.functions import canon
@@ -47,21 +47,74 @@ def sale_summary(lots: DataFrame, sales: DataFrame, days: DataFrame) -> DataFram
     )
 
 
-def agent_sales(lots: DataFrame, agents: DataFrame) -> DataFrame:
-    """Per stock agent: lots and head offered and sold, lots passed in, value sold.
+def sale_dates(sales: DataFrame, days: DataFrame) -> DataFrame:
+    """``(sale_key, auction_date)`` of the sales whose day is known."""
+    return sales.join(days, "day_id").select(canon("sale_id").alias("sale_key"), "auction_date").distinct()
 
-    One row per canonical agent id of the agents table.  The partial
-    aggregation per agent runs before the shuffle, so an agent holding a large
-    share of all lots sends one row per task, not its lots.
+
+def agent_sales(lots: DataFrame, agents: DataFrame, sales: DataFrame, days: DataFrame) -> DataFrame:
+    """Per stock agent and year: lots and head offered and sold, lots passed in, value sold.
+
+    One row per canonical agent id of the agents table and year in which the agent
+    offered lots.  Lots are summed per agent and sale before they meet the sales' dates,
+    so an agent holding a large share of all lots is one row per sale by then.
     """
-    per_agent = with_price(distinct_lots(lots)).groupBy(canon("agent_id").alias("agent_id")).agg(*_lot_measures())
+    per_sale = (
+        with_price(distinct_lots(lots))
+        .groupBy(canon("agent_id").alias("agent_id"), canon("sale_id").alias("sale_key"))
+        .agg(*_lot_measures())
+    )
     names = agents.where(F.col("agent_id").isNotNull()).groupBy(canon("agent_id").alias("agent_id")).agg(
         F.min_by("full_name", "agent_id").alias("full_name"),
         F.min_by("firm", "agent_id").alias("firm"),
     )
-    return _zero_counts(names.join(per_agent, "agent_id", "left")).select(
-        "agent_id", "full_name", "firm", *_COUNTS, "value_sold"
+    per_year = (
+        per_sale.join(sale_dates(sales, days), "sale_key")
+        .groupBy("agent_id", F.year("auction_date").alias("year"))
+        .agg(*[F.sum(c).alias(c) for c in _COUNTS], F.sum("value_sold").cast(MONEY).alias("value_sold"))
+    )
+    return _zero_counts(names.join(per_year, "agent_id")).select(
+        "agent_id", "full_name", "firm", "year", *_COUNTS, "value_sold"
+    )
+
+
+def market_report(lots: DataFrame, sales: DataFrame, days: DataFrame) -> DataFrame:
+    """Per month, species and breed: lots and head sold, price range, and average price with its monthly change.
+
+    The average is per kg for cattle and per head for sheep.  The change is NULL unless
+    the breed sold in the calendar month before too.
+    """
+    units = F.col("quantity") * F.when(F.col("species") == "cattle", F.col("avg_weight_kg")).otherwise(F.lit(1))
+    group = ["species", "breed"]
+    per_sale = (
+        with_price(distinct_lots(lots))
+        .where(F.col("price").isNotNull())
+        .withColumns({"breed": F.lower(F.trim("breed")), "sale_key": canon("sale_id"), "units": units})
+        .groupBy("sale_key", *group)
+        .agg(
+            F.count(F.lit(1)).alias("lots"),
+            F.sum("quantity").alias("head"),
+            F.sum("price").alias("value"),
+            F.sum("units").alias("units"),
+            F.min("unit_price").alias("low_price"),
+            F.max("unit_price").alias("high_price"),
+        )
+    )
+    monthly = (
+        per_sale.join(sale_dates(sales, days), "sale_key")
+        .groupBy(F.trunc("auction_date", "month").alias("month"), *group)
+        .agg(
+            F.sum("lots").alias("lots"),
+            F.sum("head").alias("head"),
+            F.try_divide(F.sum("value").cast("double"), F.sum("units").cast("double")).alias("avg_price"),
+            F.min("low_price").alias("low_price"),
+            F.max("high_price").alias("high_price"),
+        )
     )
+    before = Window.partitionBy(*group).orderBy("month")
+    follows = F.lag("month").over(before) == F.add_months("month", -1)
+    change = F.when(follows, F.col("avg_price") - F.lag("avg_price").over(before))
+    return monthly.withColumn("price_change", change)
 
 
 def buyer_activity_by_year(lots: DataFrame, registrations: DataFrame, days: DataFrame) -> DataFrame:

@@ -3,14 +3,27 @@
 from __future__ import annotations
 
 import datetime as dt
+from decimal import Decimal
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from yardbook.functions import canon
 from yardbook.operators import ledger as L
-from yardbook.operators.changes import add_default_column, add_nullable_columns, update_joined, update_from_subquery
+from yardbook.operators.changes import (
+    add_default_column,
+    add_joined,
+    add_nullable_columns,
+    align_to,
+    delete_where,
+    update_from_subquery,
+    update_joined,
+    update_where,
+)
+from yardbook.operators.lots import key_match, with_price
 from yardbook.plans.sql import CLIENT_IDS, PRICED_LOTS, REGISTERED
 from yardbook.session import open_tables
+from yardbook.sources.tables import SCHEMAS
 from yardbook.workspace import cut_lineage, run_dir
 
 # The moment at which attendance is counted by the published attendance jobs.
@@ -18,6 +31,20 @@ AS_OF = dt.datetime(2020, 9, 27, 12, 0, 0)
 # The client whose recent registrations the attendance check lists.
 CHECKED_CLIENT = "kir77"
 
+# The lot that is booked again, and the clients whose totals are reset for it.
+REBOOKED_LOT = {
+    "sale_id": "C1619",
+    "lot_number": "889",
+    "species": "cattle",
+    "day_id": 1619,
+    "seller_paddle": 57,
+    "quantity": 14,
+    "avg_weight_kg": Decimal("1023.00"),
+    "buyer_paddle": 56,
+    "unit_price": Decimal("3.17"),
+}
+RESET_CLIENTS = ["MAR64", "GAN56"]
+
 CATTLE_ONLY = ("cattle",)
 BOTH = ("cattle", "sheep")
 
@@ -106,6 +133,40 @@ def client_recent_registrations(spark: SparkSession, tables_dir: str) -> DataFra
     return L.recent_registrations(db.registrations, db.auction_days, CHECKED_CLIENT, AS_OF)
 
 
+def rebook_lot(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Reset the stored amounts of a lot's parties, enter the lot again and credit its price.
+
+    Writes new snapshots of the day ledger, the lifetime totals and the lots; returns the
+    ledger.  Removing the old lot changes no stored amount.
+    """
+    db = open_tables(spark, tables_dir)
+    out = run_dir(spark, "rebook_lot")
+    stored = cut_lineage(L.day_ledger(db.lots, db.registrations, db.auction_clients), f"{out}/stored_ledger")
+    totals = L.totals_from_ledger(stored, db.auction_clients)
+
+    new = spark.createDataFrame([tuple(REBOOKED_LOT.get(f.name) for f in SCHEMAS["lots"])], SCHEMAS["lots"])
+    credits = L.paddle_amounts(with_price(new))
+    parties = [REBOOKED_LOT["seller_paddle"], REBOOKED_LOT["buyer_paddle"]]
+    theirs = (F.col("day_id") == REBOOKED_LOT["day_id"]) & F.col("paddle").isin(parties)
+    nothing = F.lit(None).cast("decimal(18,2)")
+
+    ledger = update_where(stored, theirs, {"sold": nothing, "bought": nothing})
+    ledger = add_joined(ledger, credits, ["day_id", "paddle"], {"sold": "sold", "bought": "bought"})
+    totals = update_where(totals, F.col("client_id").isin(RESET_CLIENTS), {"total_sold": nothing, "total_bought": nothing})
+    per_client = (
+        stored.select("day_id", "paddle", "client_id")
+        .join(credits, ["day_id", "paddle"])
+        .groupBy("client_id")
+        .agg(F.sum("sold").alias("sold"), F.sum("bought").alias("bought"))
+    )
+    totals = add_joined(totals, per_client, ["client_id"], {"total_sold": "sold", "total_bought": "bought"})
+    others = delete_where(db.lots, key_match([(REBOOKED_LOT["sale_id"], REBOOKED_LOT["lot_number"])]))
+
+    cut_lineage(totals, f"{out}/client_totals")
+    cut_lineage(others.unionByName(align_to(new, others.schema)), f"{out}/lots.parquet")
+    return cut_lineage(ledger, f"{out}/day_ledger")
+
+
 def _ledger_sql(species: str) -> str:
     return f"""WITH {PRICED_LOTS},
 {REGISTERED},
@@ -161,3 +222,11 @@ LEFT JOIN regs r ON r.paddle = l.paddle GROUP BY c.client_id"""
 CLIENT_RECENT_REGISTRATIONS_SQL = f"""SELECT DISTINCT r.day_id, r.paddle, d.auction_date
 FROM registrations r JOIN auction_days d ON d.day_id = r.day_id
 WHERE upper(trim(r.client_id)) = 'KIR77' AND {_WINDOW}"""
+
+# The day ledger with the two parties' amounts replaced by the price of the lot booked again.
+REBOOK_LOT_SQL = f"""SELECT day_id, paddle, client_id,
+       CASE WHEN day_id = 1619 AND paddle = 57 THEN 45400.74
+            WHEN day_id = 1619 AND paddle = 56 THEN NULL ELSE sold END AS sold,
+       CASE WHEN day_id = 1619 AND paddle = 56 THEN 45400.74
+            WHEN day_id = 1619 AND paddle = 57 THEN NULL ELSE bought END AS bought
+FROM ({CLIENT_DAY_LEDGER_SQL})"""

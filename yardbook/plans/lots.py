@@ -9,11 +9,12 @@ from pyspark.sql import DataFrame, SparkSession
 from yardbook.functions import canon
 from yardbook.operators import lots as O
 from yardbook.operators.changes import delete_where
-from yardbook.operators.layout import read_clustered_lots, write_clustered_lots
+from yardbook.operators.layout import lookup_clustered, read_clustered_lots, write_clustered_lots
+from yardbook.operators.results import last_entered_key
 from yardbook.plans.sql import PRICE, PRICED_LOTS
 from yardbook.session import open_tables, table_bytes
 from yardbook.sources.tables import LOT_COLUMNS, table_path
-from yardbook.workspace import run_dir
+from yardbook.workspace import is_complete, run_dir
 
 # Key pairs fetched by the lookup job: one cattle lot and one sheep lot.
 LOOKUP_KEYS = [("C1619", "101"), ("S1620", "260")]
@@ -64,19 +65,35 @@ def delete_lot(spark: SparkSession, tables_dir: str) -> DataFrame:
 CLUSTERED_FILE_BYTES = 256 * 1024 * 1024
 
 
+def _write_layout(spark: SparkSession, tables_dir: str, path: str) -> None:
+    """Write the clustered copy, with as many key ranges (files) as the size of the lots table asks for."""
+    lots_bytes = table_bytes(spark, table_path(tables_dir, "lots"))
+    files = max(spark.sparkContext.defaultParallelism, math.ceil(lots_bytes / CLUSTERED_FILE_BYTES))
+    write_clustered_lots(open_tables(spark, tables_dir).lots, path, files=files)
+
+
 def clustered_lot_layout(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Lots rewritten split by species and range-clustered by key, read back.
 
-    The number of key ranges (files) follows the size of the lots table, so
-    each file holds about ``CLUSTERED_FILE_BYTES`` and a key lookup reads one.
+    Each file holds about ``CLUSTERED_FILE_BYTES``, and a key lookup reads one.
     """
     path = f"{run_dir(spark, 'clustered_lot_layout')}/lots"
-    lots_bytes = table_bytes(spark, table_path(tables_dir, "lots"))
-    files = max(spark.sparkContext.defaultParallelism, math.ceil(lots_bytes / CLUSTERED_FILE_BYTES))
-    write_clustered_lots(open_tables(spark, tables_dir).lots, path, files=files)
+    _write_layout(spark, tables_dir, path)
     return read_clustered_lots(spark, path)
 
 
+def indexed_lot_lookup(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The two checked lots and the lot last keyed in, fetched from the clustered copy.
+
+    A named run writes the copy once; later lookups under that name only read it.
+    """
+    path = f"{run_dir(spark, 'indexed_lot_lookup')}/lots"
+    if not is_complete(spark, path):
+        _write_layout(spark, tables_dir, path)
+    keys = LOOKUP_KEYS + last_entered_key(open_tables(spark, tables_dir).lot_results)
+    return lookup_clustered(spark, path, keys).distinct()
+
+
 # Every distinct lot with its price.
 PRICE_LOTS_SQL = f"""SELECT sale_id, lot_number, species, quantity, avg_weight_kg, unit_price, passed_in, {PRICE} AS price
 FROM (SELECT DISTINCT * FROM lots)"""
@@ -86,6 +103,13 @@ LOT_LOOKUP_SQL = """SELECT DISTINCT * FROM lots
 WHERE (upper(trim(sale_id)) = 'C1619' AND upper(trim(lot_number)) = '101')
    OR (upper(trim(sale_id)) = 'S1620' AND upper(trim(lot_number)) = '260')"""
 
+# Distinct lots rows of the two checked keys and of the lot last keyed in.
+INDEXED_LOT_LOOKUP_SQL = """WITH k AS (
+  SELECT 'C1619' AS s, '101' AS l UNION SELECT 'S1620', '260' UNION
+  (SELECT upper(trim(sale_id)), upper(trim(lot_number)) FROM lot_results
+   ORDER BY entered_at DESC NULLS LAST, entry_id DESC NULLS LAST LIMIT 1))
+SELECT DISTINCT lots.* FROM lots JOIN k ON upper(trim(sale_id)) = k.s AND upper(trim(lot_number)) = k.l"""
+
 # Sold lots of sales C1619 and S1619.
 SOLD_LOTS_OF_SALE_SQL = f"""WITH {PRICED_LOTS}
 SELECT sale_id, lot_number, species, quantity, seller_paddle, buyer_paddle, price FROM priced

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from yardbook.operators import ledger as L
+from yardbook.operators import results as R
 from yardbook.operators.results import apply_lot_results as _apply, unknown_entries
 from yardbook.plans.ledger import write_ledger_columns, write_total_columns
 from yardbook.plans.sql import PRICE, REGISTERED
@@ -41,6 +42,12 @@ def sale_day_close(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ledger
 
 
+def passed_in_reserve_gap(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Passed-in lots with their reserve and the last price entered, to review reserves."""
+    db = open_tables(spark, tables_dir)
+    return R.passed_in_reserve_gap(db.lots, db.lot_results)
+
+
 # Lots with the current entry of each canonical key applied, distinct rows.
 MERGED_LOTS_SQL = """WITH e AS (SELECT DISTINCT * FROM lot_results),
 cur AS (SELECT * FROM (
@@ -72,3 +79,19 @@ LEFT JOIN bought b ON b.day_id = r.day_id AND b.paddle = r.paddle"""
 QUARANTINED_ENTRIES_SQL = """SELECT DISTINCT e.entry_id FROM lot_results e WHERE NOT EXISTS (
   SELECT 1 FROM lots l WHERE upper(trim(l.sale_id)) = upper(trim(e.sale_id))
                          AND upper(trim(l.lot_number)) = upper(trim(e.lot_number)))"""
+
+# Passed-in lots with the price of their latest priced entry, or else the stored one.
+PASSED_IN_RESERVE_GAP_SQL = """WITH e AS (
+  SELECT upper(trim(sale_id)) AS sk, upper(trim(lot_number)) AS lk, passed_in, unit_price, entered_at, entry_id
+  FROM lot_results),
+latest AS (SELECT sk, lk, passed_in FROM e
+           QUALIFY row_number() OVER (PARTITION BY sk, lk ORDER BY entered_at DESC, entry_id DESC) = 1),
+priced AS (SELECT sk, lk, unit_price FROM e WHERE unit_price IS NOT NULL
+           QUALIFY row_number() OVER (PARTITION BY sk, lk ORDER BY entered_at DESC, entry_id DESC) = 1)
+SELECT l.sale_id, l.lot_number, l.species, l.breed, l.quantity, l.reserve,
+       coalesce(p.unit_price, l.unit_price) AS last_price,
+       CAST(l.reserve - coalesce(p.unit_price, l.unit_price) AS DECIMAL(9,2)) AS gap
+FROM (SELECT DISTINCT * FROM lots) l
+LEFT JOIN latest c ON c.sk = upper(trim(l.sale_id)) AND c.lk = upper(trim(l.lot_number))
+LEFT JOIN priced p ON p.sk = upper(trim(l.sale_id)) AND p.lk = upper(trim(l.lot_number))
+WHERE CASE WHEN c.sk IS NULL THEN l.passed_in ELSE c.passed_in END"""

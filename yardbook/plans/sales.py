@@ -16,9 +16,15 @@ def sale_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def agent_sales(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Lots and head offered and sold, and value sold, per stock agent."""
+    """Lots and head offered and sold, and value sold, per stock agent and year."""
     db = open_tables(spark, tables_dir)
-    return O.agent_sales(db.lots, db.stock_agents)
+    return O.agent_sales(db.lots, db.stock_agents, db.auctions, db.auction_days)
+
+
+def market_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Monthly lots, head and prices per species and breed, with the change on the month before."""
+    db = open_tables(spark, tables_dir)
+    return O.market_report(db.lots, db.auctions, db.auction_days)
 
 
 def buyer_activity_by_year(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -42,16 +48,36 @@ FROM auctions a LEFT JOIN auction_days d ON d.day_id = a.day_id
 LEFT JOIN priced p ON upper(trim(p.sale_id)) = upper(trim(a.sale_id))
 GROUP BY a.sale_id, a.species, a.day_id, d.auction_date, d.saleyard"""
 
-# Per canonical agent id: offered, sold and passed-in lots, head, and value sold.
+# The date of each known sale.
+_SALE_DATES = """dates AS (SELECT DISTINCT upper(trim(a.sale_id)) AS sk, d.auction_date
+  FROM auctions a JOIN auction_days d ON d.day_id = a.day_id)"""
+
+# Per canonical agent id and year: offered, sold and passed-in lots, head, and value sold.
 AGENT_SALES_SQL = f"""WITH {PRICED_LOTS},
+{_SALE_DATES},
 names AS (SELECT ak, full_name, firm FROM (
     SELECT upper(trim(agent_id)) AS ak, full_name, firm,
            row_number() OVER (PARTITION BY upper(trim(agent_id)) ORDER BY agent_id) AS rn
     FROM stock_agents WHERE agent_id IS NOT NULL) WHERE rn = 1)
-SELECT n.ak AS agent_id, n.full_name, n.firm,
+SELECT n.ak AS agent_id, n.full_name, n.firm, CAST(year(d.auction_date) AS INTEGER) AS year,
        {_MEASURES}
-FROM names n LEFT JOIN priced p ON upper(trim(p.agent_id)) = n.ak
-GROUP BY n.ak, n.full_name, n.firm"""
+FROM names n JOIN priced p ON upper(trim(p.agent_id)) = n.ak
+JOIN dates d ON d.sk = upper(trim(p.sale_id))
+GROUP BY n.ak, n.full_name, n.firm, year(d.auction_date)"""
+
+# Per month, species and breed: what sold, at which prices, and the change of the average price.
+MARKET_REPORT_SQL = f"""WITH {PRICED_LOTS},
+{_SALE_DATES},
+m AS (
+  SELECT CAST(date_trunc('month', d.auction_date) AS DATE) AS month, p.species, lower(trim(p.breed)) AS breed,
+         CAST(count(*) AS BIGINT) AS lots, CAST(sum(p.quantity) AS BIGINT) AS head,
+         CAST(sum(p.price) AS DOUBLE) / nullif(CAST(sum(CASE WHEN p.species = 'cattle'
+           THEN p.quantity * p.avg_weight_kg ELSE p.quantity END) AS DOUBLE), 0) AS avg_price,
+         min(p.unit_price) AS low_price, max(p.unit_price) AS high_price
+  FROM priced p JOIN dates d ON d.sk = upper(trim(p.sale_id)) WHERE p.price IS NOT NULL GROUP BY ALL)
+SELECT m.*, m.avg_price - b.avg_price AS price_change
+FROM m LEFT JOIN m b ON b.species = m.species AND b.breed IS NOT DISTINCT FROM m.breed
+  AND b.month = m.month - INTERVAL 1 MONTH"""
 
 # Per client and year of registration: days attended and what the client bought that year.
 BUYER_ACTIVITY_BY_YEAR_SQL = f"""WITH {PRICED_LOTS},
