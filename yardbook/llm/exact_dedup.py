@@ -115,10 +115,11 @@ def exact_duplicates(docs: DataFrame, work_dir: str) -> DataFrame:
     )
     suspects = cut_lineage(suspect_digests(keyed, digests.count()), f"{work_dir}/suspects")
     texts = docs.select("text").mapInArrow(_likely(digest_bits(suspects)), "text_sha256 string, packed binary")
+    # Copies are brought together before the joins, so that a large group is one row per task by then.
     same_bytes = (
-        texts.join(suspects, "text_sha256", "left_semi")
-        .groupBy("text_sha256")
+        texts.groupBy("text_sha256")
         .agg(F.min("packed").alias("low"), F.max("packed").alias("high"))
+        .join(suspects, "text_sha256")
         .select("text_sha256", F.assert_true(F.col("low") == F.col("high"), "unequal texts share a digest").alias("ok"))
         .where(F.col("ok").isNull())
         .select("text_sha256")
@@ -126,8 +127,7 @@ def exact_duplicates(docs: DataFrame, work_dir: str) -> DataFrame:
     first = F.coalesce(-F.col("doc_id"), F.lit(-(2**63)))
     best = F.max(F.struct("points", first.alias("first"), (-F.col("row")).alias("earliest")))
     groups = (
-        digests.join(suspects, "text_sha256", "left_semi")
-        .groupBy("text_sha256")
+        digests.groupBy("text_sha256")
         .agg(F.count("*").alias("group_size"), best.alias("best"))
         .join(same_bytes, "text_sha256")
         .select("text_sha256", "group_size", (-F.col("best.earliest")).alias("keep_row"), F.col("best.first").alias("first"))
