@@ -37,7 +37,8 @@ def _chains(messages: DataFrame, work_dir: str) -> DataFrame:
     """Split trees where they branch: each ``node`` gets the first node of its chain and its place there.
 
     Pointers to an earlier node of the chain double their reach each round, so a long
-    conversation takes as many rounds as its length has binary digits.
+    conversation takes as many rounds as its length has binary digits.  Nodes that have
+    found the first one of their chain take no part in later rounds.
     """
     answers = messages.where("parent is not null").groupBy("parent").agg(F.count("*").alias("answers"))
     inner = messages.join(answers, "parent", "left")
@@ -46,17 +47,24 @@ def _chains(messages: DataFrame, work_dir: str) -> DataFrame:
         "node",
         F.when(F.col("inner"), F.col("parent")).otherwise(F.col("node")).alias("head"),
         F.col("inner").cast("long").alias("place"),
+        (~F.col("inner")).alias("found"),
     )
     step = 0
     jumps = cut_lineage(jumps, f"{work_dir}/jumps-0")
     while True:
-        ahead = jumps.select(F.col("node").alias("head"), F.col("head").alias("next"), F.col("place").alias("more"))
-        if jumps.join(ahead.where("more > 0"), "head", "left_semi").where("place > 0").isEmpty():
-            return jumps
+        searching = jumps.where("not found")
+        if searching.isEmpty():
+            return jumps.drop("found")
+        ahead = jumps.select(
+            F.col("node").alias("head"),
+            F.col("head").alias("next"),
+            F.col("place").alias("more"),
+            F.col("found").alias("ends"),
+        )
         step += 1
         place = (F.col("place") + F.col("more")).alias("place")
-        further = jumps.join(ahead, "head").select("node", F.col("next").alias("head"), place)
-        jumps = cut_lineage(further, f"{work_dir}/jumps-{step}")
+        further = searching.join(ahead, "head").select("node", F.col("next").alias("head"), place, F.col("ends").alias("found"))
+        jumps = cut_lineage(jumps.where("found").unionAll(further), f"{work_dir}/jumps-{step}")
 
 
 def _branches(messages: DataFrame, chains: DataFrame, work_dir: str) -> DataFrame:
