@@ -10,7 +10,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from yardbook.operators.setup import create_auctions, load_presale_lots, register_clients
-from yardbook.plans.setup import publish, setup_days
+from yardbook.plans.setup import create_auctions as create_auctions_job
+from yardbook.plans.setup import publish, setup_auction_days, setup_days
 from yardbook.plans.setup import register_clients as register_clients_job
 from yardbook.workspace import run_dir
 from yardbook.sources.tables import SCHEMAS, AuctionTables
@@ -49,6 +50,24 @@ def test_create_auctions_rules(spark):
     assert all(len(r.start_time) == 8 for r in new.sales.collect())
 
 
+def test_new_days_have_their_saleyard(spark, data_root):
+    days = spark.createDataFrame([], SCHEMAS["auction_days"])
+    yards = spark.createDataFrame([(10, "North"), (12, "South"), (99, "West")], SCHEMAS["requested_saleyards"])
+    new = create_auctions(_requests(spark), days, saleyards=yards).days.collect()
+    assert {r.day_id: r.saleyard for r in new} == {10: "North", 11: "unknown", 12: "South", 1: "unknown"}
+
+    tables = os.path.join(data_root, "sf0.001")
+    booked = {r.day_id: r.saleyard for r in AuctionTables(spark, tables).requested_saleyards.collect()}
+    spark.conf.set("spark.yardbook.run.id", uuid.uuid4().hex)
+    try:
+        for name, job in (("create_auctions", create_auctions_job), ("setup_auction_days", setup_auction_days)):
+            job(spark, tables).collect()
+            added = AuctionTables(spark, f"{run_dir(spark, name)}/tables").auction_days.collect()
+            assert added and all(r.saleyard == booked[r.day_id] for r in added)
+    finally:
+        spark.conf.unset("spark.yardbook.run.id")
+
+
 def test_register_clients_rules(spark):
     # Made-up staged registrations: a repeat, a paddle clash, a taken paddle and an unopened day.
     staged = spark.createDataFrame(

@@ -40,13 +40,16 @@ def _flag(df: DataFrame, keys: DataFrame, on: list[str], name: str) -> DataFrame
     return df.join(marked, on, "left").withColumn(name, F.coalesce(F.col(name), F.lit(False)))
 
 
-def create_auctions(requests: DataFrame, days: DataFrame, opened_at: Column | None = None) -> NewAuctions:
+def create_auctions(
+    requests: DataFrame, days: DataFrame, opened_at: Column | None = None, saleyards: DataFrame | None = None
+) -> NewAuctions:
     """Turn requests into one new day and one or two new sales per valid request.
 
     The lot type is trimmed and lower-cased.  Unknown or missing lot types,
     missing dates and day ids that already exist are rejected; equal requests
     count once, and a day with differing valid requests is rejected whole.
-    ``start_time`` is the time of day the sales are opened.
+    ``start_time`` is the time of day the sales are opened.  A new day is held at
+    the yard that ``saleyards`` (``day_id``, ``saleyard``) has for it, else 'unknown'.
     """
     lt = F.lower(F.trim("lot_type"))
     req = _flag(requests.withColumn("lot_kind", lt), days, ["day_id"], "_exists")
@@ -76,7 +79,12 @@ def create_auctions(requests: DataFrame, days: DataFrame, opened_at: Column | No
         "auction_date",
         time_of_day(opened_at).alias("start_time"),
     )
-    new_days = ok.select("day_id", "auction_date", F.lit(None).cast("string").alias("saleyard"))
+    yard = F.lit("unknown")
+    new_days = ok
+    if saleyards is not None:
+        new_days = ok.join(saleyards.select("day_id", "saleyard"), "day_id", "left")
+        yard = F.coalesce("saleyard", yard)
+    new_days = new_days.select("day_id", "auction_date", yard.alias("saleyard"))
     rejects = req.where(F.col("reason").isNotNull()).select(*requests.columns, "reason")
     return NewAuctions(new_days, sales, rejects)
 

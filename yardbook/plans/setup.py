@@ -42,8 +42,9 @@ def publish(spark: SparkSession, staged: DataFrame, target: str, keys: list[str]
     rows.write.mode("append").parquet(target)
 
 
-def _staged_auctions(db: AuctionTables, out: str) -> S.NewAuctions:
-    new = S.create_auctions(db.auction_requests, db.auction_days)
+def _staged_auctions(db: AuctionTables, out: str, saleyards: DataFrame | None = None) -> S.NewAuctions:
+    """New days and sales; jobs that append the days give the ``saleyards`` booked for them."""
+    new = S.create_auctions(db.auction_requests, db.auction_days, saleyards=saleyards)
     return S.NewAuctions(
         write_once(new.days, f"{out}/stage/auction_days"),
         write_once(new.sales, f"{out}/stage/auctions"),
@@ -96,7 +97,7 @@ def _publish_all(spark: SparkSession, out: str, staged: dict[str, DataFrame]) ->
 def setup_days(spark: SparkSession, tables_dir: str, out: str) -> DataFrame:
     """Open requested days, load their files, publish, and summarise per new day."""
     db = open_tables(spark, tables_dir)
-    new = _staged_auctions(db, out)
+    new = _staged_auctions(db, out, db.requested_saleyards)
     regs, reg_rejected = _staged_registrations(db, new, out)
     lots, lot_rejected = _staged_lots(db, new, out)
     _publish_all(
@@ -113,7 +114,8 @@ def setup_auction_days(spark: SparkSession, tables_dir: str) -> DataFrame:
 def create_auctions(spark: SparkSession, tables_dir: str) -> DataFrame:
     """New sales opened from the day requests; days and sales are appended."""
     out = run_dir(spark, "create_auctions")
-    new = _staged_auctions(open_tables(spark, tables_dir), out)
+    db = open_tables(spark, tables_dir)
+    new = _staged_auctions(db, out, db.requested_saleyards)
     _publish_all(spark, out, {"auction_days": new.days, "auctions": new.sales})
     return spark.read.parquet(table_path(f"{out}/tables", "auctions")).select(
         "sale_id", "species", "day_id", "auction_date", "start_time"

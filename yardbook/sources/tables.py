@@ -64,6 +64,7 @@ SCHEMAS: dict[str, T.StructType] = {
         ("requested_at", TS),
         ("requested_by", S),
     ),
+    "requested_saleyards": _schema(("day_id", L), ("saleyard", S)),
     "upload_lines": _schema(("file_name", S), ("line_number", I), ("line", S)),
     "access_log": _schema(
         ("request_id", L),
