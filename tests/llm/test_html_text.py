@@ -34,6 +34,15 @@ def test_layouts_without_telling_tags():
     assert not any(word in " ".join(texts) for word in ("Related", "liked", "Copyright", "agree", "Buy", "Imprint"))
 
 
+def test_text_after_icons_and_custom_elements():
+    model = fit([])
+    names = "script style noscript template textarea title iframe svg select".split()
+    icons = ["<svg/>", '<svg class="icon" />', "<SVG aria-label='a > b'/>", "<svg><path d='M0 0'/></svg>"]
+    for tag in [*icons, *(f"<{name}-box></{name}-box>" for name in names), *(f"<{name} id=x>no</{name}>" for name in names)]:
+        page = f"<article><p>Words before.</p>{tag}<p>Words after, at the end.</p></article>"
+        assert model.extract(page) == "Words before.\nWords after, at the end.", tag
+
+
 def test_odd_pages(spark):
     # Made-up broken markup; none of it may fail or take long.
     odd = [None, "", "  ", "no tags", "<", "<p", "<!-- open", "<script>x", "</p></div>", "<a href='" * 20000, "<div>" * 3000 + "x", "&#0; &bad; &am"]
