@@ -40,5 +40,26 @@ def test_matches_all_cosines(spark, tmp_path, monkeypatch):
     assert sorted(r.component_id for r in got if r.kept) == sorted({r.component_id for r in got if r.component_id is not None})
 
 
+def test_vectors_of_every_length_link(spark, tmp_path, monkeypatch):
+    # Made-up vectors of three lengths: pairs of neighbours, and a copy of each first vector.
+    rnd = np.random.default_rng(1)
+    rows = []
+    for width, pairs in ((16, 60), (24, 40), (3, 1)):
+        centres = rnd.standard_normal((pairs, width))
+        near = centres + rnd.standard_normal((pairs, width)) * 0.01
+        rows += [(v.tolist(), width) for v in [*centres, *near, centres[0]]]
+    monkeypatch.setattr(embedding_dedup, "TASK_VECTORS", 60)
+    monkeypatch.setattr(embedding_dedup, "LEAF_VECTORS", 20)
+    df = spark.createDataFrame([(i, v, w, "") for i, (v, w) in enumerate(rows)], COLUMNS).repartition(3)
+    got = {r.vec_id: r for r in similar_vectors(df, str(tmp_path)).collect()}
+    first = 0
+    for pairs in (60, 40, 1):
+        members = [[first + i, first + pairs + i] for i in range(pairs)]
+        members[0].append(first + 2 * pairs)
+        for group in members:
+            assert [(got[i].n_links, got[i].component_id) for i in group] == [(len(group) - 1, group[0])] * len(group)
+        first += 2 * pairs + 1
+
+
 def test_empty_table(spark, tmp_path):
     assert similar_vectors(spark.createDataFrame([], COLUMNS), str(tmp_path)).collect() == []

@@ -14,6 +14,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -62,7 +63,7 @@ def _halves(
     return cut, np.flatnonzero(along <= cut + margin), np.flatnonzero(along >= cut - margin)
 
 
-def learn_cuts(sample: np.ndarray, trees: int, depth: int) -> dict[tuple[int, int], float]:
+def learn_cuts(sample: np.ndarray, trees: range, depth: int) -> dict[tuple[int, int], float]:
     """The first ``depth`` levels of cuts of each tree, keyed by tree and path from the root (1)."""
     cuts: dict[tuple[int, int], float] = {}
 
@@ -74,7 +75,7 @@ def learn_cuts(sample: np.ndarray, trees: int, depth: int) -> dict[tuple[int, in
         grow(tree, 2 * path, rows[left])
         grow(tree, 2 * path + 1, rows[right])
 
-    for tree in range(trees):
+    for tree in trees:
         grow(tree, 1, np.arange(len(sample)))
     return cuts
 
@@ -90,28 +91,32 @@ def _unit(vectors: np.ndarray) -> np.ndarray:
     return scaled / np.linalg.norm(scaled, axis=1, keepdims=True)
 
 
-def _dealer(cuts: dict[tuple[int, int], float], trees: int, depth: int):
-    """Send each vector down the first cuts of every tree; nodes that no sample reached are cut at 0."""
+def _dealer(cuts: dict[tuple[int, int], float], forests: dict[int, tuple[range, int]]):
+    """Send each vector down the first cuts of every tree for its length; nodes that no sample reached are cut at 0.
+
+    ``forests`` has the trees for each length of vectors and the depth of their first cuts.
+    """
 
     def deal(tables: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for table in tables:
-            if not len(table):
-                continue
-            vectors = _unit(_matrix(table.column("embedding")))
-            rows, leaves = [], []
-            for tree in range(trees):
-                waiting = [(1, np.arange(len(vectors)))]
-                while waiting:
-                    path, held = waiting.pop()
-                    if path < 1 << depth and len(held):
-                        direction = _direction(tree, path, vectors.shape[1])
-                        _, left, right = _halves(vectors[held], direction, cuts.get((tree, path), 0.0))
-                        waiting += [(2 * path, held[left]), (2 * path + 1, held[right])]
-                    else:
-                        rows.append(held)
-                        leaves.append(np.full(len(held), (tree << 40) + path, np.int64))
-            node = table.column("node").to_numpy()[np.concatenate(rows)]
-            yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(leaves)), pa.array(node)], ["leaf", "node"])
+            widths = pc.list_value_length(table.column("embedding")).to_numpy()
+            for width in np.unique(widths):
+                part = table.filter(pa.array(widths == width))
+                vectors, (trees, depth) = _unit(_matrix(part.column("embedding"))), forests[int(width)]
+                rows, leaves = [], []
+                for tree in trees:
+                    waiting = [(1, np.arange(len(vectors)))]
+                    while waiting:
+                        path, held = waiting.pop()
+                        if path < 1 << depth and len(held):
+                            direction = _direction(tree, path, vectors.shape[1])
+                            _, left, right = _halves(vectors[held], direction, cuts.get((tree, path), 0.0))
+                            waiting += [(2 * path, held[left]), (2 * path + 1, held[right])]
+                        else:
+                            rows.append(held)
+                            leaves.append(np.full(len(held), (tree << 40) + path, np.int64))
+                node = part.column("node").to_numpy()[np.concatenate(rows)]
+                yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(leaves)), pa.array(node)], ["leaf", "node"])
 
     return deal
 
@@ -180,9 +185,9 @@ def similar_vectors(
 
     ``vectors`` needs ``vec_id`` and ``embedding`` (an array of numbers); other columns are
     ignored.  A pair at the threshold meets in a leaf with probability ``recall``, closer
-    pairs more surely; within the groups found, all links are counted.  Vectors that are
-    null, empty, all zero, hold null or non-finite numbers, or differ in length from most
-    link with nothing.  Returns a row per input row: ``vec_id``, ``n_links`` (other vectors
+    pairs more surely; within the groups found, all links are counted.  Vectors link with
+    others of their length only, and those that are null, empty, all zero or hold null or
+    non-finite numbers with nothing.  Returns a row per input row: ``vec_id``, ``n_links`` (other vectors
     linked directly), ``component_id`` (smallest ``vec_id`` reachable by links, itself
     included) and ``kept``, true for one row of each component.  ``work_dir`` is a folder
     that all executors share.
@@ -197,19 +202,19 @@ def similar_vectors(
         ),
         f"{work_dir}/vectors",
     )
-    sizes = rows.where("embedding is not null").groupBy(F.size("embedding").alias("width")).count()
-    width = sizes.orderBy(F.desc("count"), "width").first()
-    usable = rows.where(F.size("embedding") == (width.width if width else 0))
-    distinct = usable.groupBy("embedding").agg(F.min("row").alias("node"), F.count("*").alias("copies"))
+    distinct = rows.where("embedding is not null").groupBy("embedding").agg(F.min("row").alias("node"), F.count("*").alias("copies"))
     distinct = cut_lineage(distinct, f"{work_dir}/distinct")
 
-    count = distinct.count()
-    trees = tree_count(threshold, recall, count)
-    depth = max(0, math.ceil(math.log2(max(1, count) / TASK_VECTORS)))
-    sample = hashed_sample(distinct, "node", SAMPLE).select("embedding").toArrow()
-    known = min(depth, int(math.log2(SAMPLE / 64)))
-    cuts = learn_cuts(_unit(_matrix(sample.column(0))), trees, known) if known else {}
-    leaves = distinct.select("node", "embedding").mapInArrow(_dealer(cuts, trees, depth), "leaf long, node long")
+    forests, cuts, planted = {}, {}, 0
+    for width, count in distinct.groupBy(F.size("embedding")).count().collect():
+        trees = range(planted, planted + tree_count(threshold, recall, count))
+        depth = max(0, math.ceil(math.log2(count / TASK_VECTORS)))
+        if known := min(depth, int(math.log2(SAMPLE / 64))):
+            alike = distinct.where(F.size("embedding") == width)
+            sample = hashed_sample(alike, "node", SAMPLE).select("embedding").toArrow()
+            cuts |= learn_cuts(_unit(_matrix(sample.column(0))), trees, known)
+        forests[width], planted = (trees, depth), trees.stop
+    leaves = distinct.select("node", "embedding").mapInArrow(_dealer(cuts, forests), "leaf long, node long")
     dealt = in_block_pairs(leaves.withColumn("size", F.lit(1)), "leaf", "node", "size", TASK_VECTORS)
     held = dealt.select("leaf", "low", "high", "node").join(distinct.select("node", "embedding"), "node")
     edges = held.groupBy("leaf", "low", "high").applyInArrow(_linker(threshold), "a long, b long")
