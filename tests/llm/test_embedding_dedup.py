@@ -1,6 +1,7 @@
 """Similar vectors against all cosines, on made-up rows."""
 
 import numpy as np
+import pyarrow as pa
 
 from yardbook.llm import embedding_dedup
 from yardbook.llm.embedding_dedup import similar_vectors
@@ -61,5 +62,21 @@ def test_vectors_of_every_length_link(spark, tmp_path, monkeypatch):
         first += 2 * pairs + 1
 
 
+def test_lone_pairs_among_vectors_that_share_a_direction(spark, tmp_path, monkeypatch):
+    # Made-up pairs at a cosine of 0.905; vectors of different pairs have one of about 0.8.
+    rnd = np.random.default_rng(2)
+    one, other = rnd.standard_normal((2, 3000, 192))
+    one[:, 0] = other[:, 0] = 0
+    one /= np.linalg.norm(one, axis=1, keepdims=True)
+    other -= (one * other).sum(axis=1, keepdims=True) * one
+    other /= np.linalg.norm(other, axis=1, keepdims=True)
+    vectors = np.concatenate([one, 0.525 * one + np.sqrt(1 - 0.525**2) * other]) * np.sqrt(0.2)
+    vectors[:, 0] = np.sqrt(0.8)
+    monkeypatch.setattr(embedding_dedup, "LEAF_VECTORS", 64)
+    df = spark.createDataFrame(pa.table({"vec_id": np.arange(6000), "embedding": vectors.tolist()}))
+    got = {r.vec_id: r.component_id for r in similar_vectors(df, str(tmp_path)).collect()}
+    assert sum(got[i] != got[i + 3000] for i in range(3000)) <= 3
+
+
 def test_empty_table(spark, tmp_path):
     assert similar_vectors(spark.createDataFrame([], COLUMNS), str(tmp_path)).collect() == []

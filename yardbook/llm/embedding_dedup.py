@@ -26,6 +26,8 @@ THRESHOLD = 0.9
 RECALL = 0.999
 # Vectors that the first cuts are learned from, at most; the cuts then apply to all vectors.
 SAMPLE = 20_000
+# Vectors of the sample that the number of trees is measured on, at most.
+PROBES = 500
 # Vectors that one task splits and compares; vectors that a leaf compares with each other.
 TASK_VECTORS = 16_384
 LEAF_VECTORS = 256
@@ -34,7 +36,7 @@ OVERLAP = 0.2
 
 
 def tree_count(threshold: float, recall: float, vectors: int) -> int:
-    """Trees needed to bring a pair at the threshold into one leaf with probability ``recall``.
+    """Trees needed to bring a pair at the threshold into one leaf, if vectors spread evenly in all directions.
 
     A cut parts such a pair when its projections, whose difference has a spread of
     ``sqrt(2 - 2 * threshold)`` times that of the vectors, fall beyond the overlap on both sides.
@@ -63,6 +65,57 @@ def _halves(
     return cut, np.flatnonzero(along <= cut + margin), np.flatnonzero(along >= cut - margin)
 
 
+def _together(sample: np.ndarray, probes: np.ndarray, count: int, threshold: float, tree: int) -> np.ndarray:
+    """For each probe, a row of the sample, the chance that a tree keeps it with a partner at the threshold.
+
+    The tree is grown on the sample as it would be on all ``count`` vectors.  Half the
+    difference of a pair may point anywhere; a cut parts the pair if that half reaches beyond
+    the overlap from the pair's middle.  Where the sample runs out, the levels that are left
+    are taken to be like the last one.
+    """
+    chance, scale = np.ones(len(probes)), count / len(sample)
+    waiting = [(1, np.arange(len(sample)), np.arange(len(probes)), 0.5, 1.0)]
+    while waiting:
+        path, held, own, share, kept = waiting.pop()
+        size = len(held) * scale
+        if not len(own) or size <= LEAF_VECTORS:
+            continue
+        if scale > 1 and len(held) < 64:
+            chance[own] *= kept ** (math.log(size / LEAF_VECTORS) / -math.log(share))
+            continue
+        direction = _direction(tree, path, sample.shape[1])
+        cut, left, right = _halves(sample[held], direction)
+        share = max(len(left), len(right)) / len(held)
+        if share >= 0.9 and (size <= TASK_VECTORS or share == 1):
+            continue
+        unit = np.linalg.norm(direction) / math.sqrt(len(direction))
+        half = unit * math.sqrt((1 - threshold) / 2)
+        # The middles of pairs spread less than the vectors do.
+        narrower = math.sqrt(max(0.0, 1 - half**2 / np.var(sample[held[:1000]] @ direction)))
+        off = sample[probes[own]] @ direction - cut
+        reach = (OVERLAP * unit + np.abs(off) * narrower) / half
+        stays = np.array([1 - math.erfc(x / math.sqrt(2)) for x in reach])
+        chance[own] *= stays
+        waiting.append((2 * path, held[left], own[off <= 0], share, stays.mean()))
+        waiting.append((2 * path + 1, held[right], own[off > 0], share, stays.mean()))
+    return chance
+
+
+def trees_needed(sample: np.ndarray, count: int, threshold: float, recall: float, first: int = 0) -> int:
+    """Trees, numbered from ``first``, that bring a pair at the threshold into one leaf with probability ``recall``.
+
+    Measured on vectors of the sample with one similar vector at most: those with more are
+    found through any of them.
+    """
+    few = sample[:PROBES]
+    lone = np.flatnonzero((few @ sample.T >= threshold).sum(axis=1) <= 2)
+    trees, missed = 0, np.ones(len(lone))
+    while len(lone) and missed.mean() > 1 - recall:
+        missed *= 1 - _together(sample, lone, count, threshold, first + trees)
+        trees += 1
+    return max(trees, tree_count(threshold, recall, count))
+
+
 def learn_cuts(sample: np.ndarray, trees: range, depth: int) -> dict[tuple[int, int], float]:
     """The first ``depth`` levels of cuts of each tree, keyed by tree and path from the root (1)."""
     cuts: dict[tuple[int, int], float] = {}
@@ -207,12 +260,13 @@ def similar_vectors(
 
     forests, cuts, planted = {}, {}, 0
     for width, count in distinct.groupBy(F.size("embedding")).count().collect():
-        trees = range(planted, planted + tree_count(threshold, recall, count))
-        depth = max(0, math.ceil(math.log2(count / TASK_VECTORS)))
-        if known := min(depth, int(math.log2(SAMPLE / 64))):
+        trees, depth = range(planted, planted + 1), max(0, math.ceil(math.log2(count / TASK_VECTORS)))
+        if count > LEAF_VECTORS:
             alike = distinct.where(F.size("embedding") == width)
-            sample = hashed_sample(alike, "node", SAMPLE).select("embedding").toArrow()
-            cuts |= learn_cuts(_unit(_matrix(sample.column(0))), trees, known)
+            sample = _unit(_matrix(hashed_sample(alike, "node", SAMPLE).select("embedding").toArrow().column(0)))
+            trees = range(planted, planted + trees_needed(sample, count, threshold, recall, planted))
+            if known := min(depth, int(math.log2(SAMPLE / 64))):
+                cuts |= learn_cuts(sample, trees, known)
         forests[width], planted = (trees, depth), trees.stop
     leaves = distinct.select("node", "embedding").mapInArrow(_dealer(cuts, forests), "leaf long, node long")
     dealt = in_block_pairs(leaves.withColumn("size", F.lit(1)), "leaf", "node", "size", TASK_VECTORS)
