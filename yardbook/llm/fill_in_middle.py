@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from yardbook.llm.tables import read_corpus
+from yardbook.llm.words import slices
 
 PREFIX, SUFFIX, MIDDLE = "<P>", "<S>", "<M>"
 # Of 100 texts, how many are rearranged, and of 100 rearranged ones, how many start with the suffix.
@@ -36,17 +37,6 @@ def draws(doc_id: Column | str, seed: int = 1) -> list[Column]:
     return [F.conv(F.substring(digest, 8 * i + 1, 8), 16, 10).cast("long") for i in range(4)]
 
 
-def _slices(texts: pa.Array) -> Iterator[slice]:
-    """Cut a column of texts into runs of about ``SLICE_BYTES``."""
-    ends = np.cumsum(pc.binary_length(texts).to_numpy(zero_copy_only=False), dtype=np.int64)
-    start = 0
-    while start < len(texts):
-        limit = (ends[start - 1] if start else 0) + SLICE_BYTES
-        stop = max(start + 1, int(np.searchsorted(ends, limit, "right")))
-        yield slice(start, stop)
-        start = stop
-
-
 def _joined(units: pa.Array, owners: np.ndarray, chosen: np.ndarray, texts: int) -> pa.Array:
     """The chosen units of each text, joined."""
     offsets = np.concatenate([[0], np.cumsum(np.bincount(owners[chosen], minlength=texts))])
@@ -102,7 +92,7 @@ def fill_in_middle(
     def apply(tables: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for table in tables:
             numbers = [table.column(f"draw{i}").to_numpy() for i in range(4)]
-            for part in _slices(texts := table.column("text")):
+            for part in slices(texts := table.column("text"), SLICE_BYTES):
                 made = rearrange(texts[part], [x[part] for x in numbers], rearranged, suffix_first)
                 yield pa.RecordBatch.from_arrays([table.column("doc_id")[part], *made], columns)
 

@@ -9,6 +9,8 @@ from collections.abc import Iterator
 from functools import lru_cache
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 
 # UTF-8 bytes of text hashed in one go; a longer text is one batch of its own.
 BATCH_BYTES = 1 << 20
@@ -54,6 +56,17 @@ def batches(texts: list[str | None]) -> Iterator[tuple[int, list[bytes]]]:
         yield start, run
 
 
+def slices(texts: pa.Array, size: int) -> Iterator[slice]:
+    """Cut a column of texts (no nulls) into runs of about ``size`` UTF-8 bytes; a longer text is a run of its own."""
+    ends = np.cumsum(pc.binary_length(texts).to_numpy(zero_copy_only=False), dtype=np.int64)
+    start = 0
+    while start < len(texts):
+        limit = (ends[start - 1] if start else 0) + size
+        stop = max(start + 1, int(np.searchsorted(ends, limit, "right")))
+        yield slice(start, stop)
+        start = stop
+
+
 def word_hashes(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
     """Hash every word of a batch; text ``i`` has the hashes from ``bounds[i]`` to ``bounds[i + 1]``."""
     data = np.frombuffer(b"\n".join(texts) + b"\n", np.uint8)
