@@ -1,8 +1,10 @@
 """The command-line runner finds every job and writes a result."""
 
 import os
+import pkgutil
 import tempfile
 
+from yardbook import plans
 from yardbook.__main__ import jobs, main
 
 
@@ -10,7 +12,8 @@ def test_jobs_are_discovered():
     found = jobs()
     for name in ("cattle_sold_report", "parse_registration_files", "seller_totals_both", "stream_ledger", "sale_summary"):
         assert name in found
-    assert len(found) == 57
+    modules = {job.__module__.removeprefix("yardbook.plans.") for job in found.values()}
+    assert modules == {m.name for m in pkgutil.iter_modules(plans.__path__)} - {"sql"}
 
 
 def test_runs_a_job(spark, data_root):

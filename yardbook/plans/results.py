@@ -4,14 +4,14 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from yardbook.operators import ledger as L
+from yardbook.operators import ledger as L, posting
 from yardbook.operators import results as R
 from yardbook.operators.results import apply_lot_results as _apply, unknown_entries
 from yardbook.plans.ledger import write_ledger_columns, write_total_columns
 from yardbook.plans.sql import PRICE, REGISTERED
-from yardbook.session import open_tables
-from yardbook.sources.tables import LOT_COLUMNS
-from yardbook.workspace import cut_lineage, run_dir
+from yardbook.session import open_tables, table_bytes
+from yardbook.sources.tables import LOT_COLUMNS, table_path
+from yardbook.workspace import cut_lineage, run_dir, state_of
 
 
 def merge_results(spark: SparkSession, tables_dir: str, out: str) -> DataFrame:
@@ -48,6 +48,18 @@ def passed_in_reserve_gap(spark: SparkSession, tables_dir: str) -> DataFrame:
     return R.passed_in_reserve_gap(db.lots, db.lot_results)
 
 
+def post_results_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Result entries posted onto stored lots, and how each day's entries changed the value sold.
+
+    A named run keeps the posted lots and what each day changed; started again, it posts only
+    entries that have come in since.  If the lots table itself has changed, all is posted anew.
+    """
+    db, path = open_tables(spark, tables_dir), table_path(tables_dir, "lots")
+    store = f"{run_dir(spark, 'post_results_daily')}/{state_of(spark, [path])}"
+    posting.post_entries(db.lots, db.lot_results, store, table_bytes(spark, path))
+    return posting.posted_days(spark, store)
+
+
 # Lots with the current entry of each canonical key applied, distinct rows.
 MERGED_LOTS_SQL = """WITH e AS (SELECT DISTINCT * FROM lot_results),
 cur AS (SELECT * FROM (
@@ -95,3 +107,26 @@ FROM (SELECT DISTINCT * FROM lots) l
 LEFT JOIN latest c ON c.sk = upper(trim(l.sale_id)) AND c.lk = upper(trim(l.lot_number))
 LEFT JOIN priced p ON p.sk = upper(trim(l.sale_id)) AND p.lk = upper(trim(l.lot_number))
 WHERE CASE WHEN c.sk IS NULL THEN l.passed_in ELSE c.passed_in END"""
+
+# The last entry of a lot on a day decides its price until a later day has one.
+POST_RESULTS_DAILY_SQL = f"""WITH l AS (SELECT DISTINCT * FROM lots),
+e AS (SELECT DISTINCT entry_id, upper(trim(sale_id)) AS sk, upper(trim(lot_number)) AS lk,
+             unit_price, passed_in, entered_at, CAST(entered_at AS DATE) AS entry_date FROM lot_results),
+known AS (SELECT DISTINCT upper(trim(sale_id)) AS sk, upper(trim(lot_number)) AS lk FROM l),
+last AS (SELECT * FROM e QUALIFY row_number() OVER (PARTITION BY sk, lk, entry_date ORDER BY entered_at DESC, entry_id DESC) = 1),
+steps AS (
+  SELECT upper(trim(l.sale_id)) AS sk, upper(trim(l.lot_number)) AS lk, last.entry_date,
+         l.* EXCLUDE (unit_price, passed_in), last.unit_price, last.passed_in
+  FROM last JOIN l ON last.sk = upper(trim(l.sale_id)) AND last.lk = upper(trim(l.lot_number))),
+key_values AS (SELECT sk, lk, entry_date, sum(coalesce({PRICE}, 0)) AS v FROM steps GROUP BY ALL),
+stored AS (SELECT upper(trim(sale_id)) AS sk, upper(trim(lot_number)) AS lk, sum(coalesce({PRICE}, 0)) AS v FROM l GROUP BY ALL),
+changes AS (
+  SELECT k.entry_date, k.v - coalesce(lag(k.v) OVER (PARTITION BY k.sk, k.lk ORDER BY k.entry_date), s.v) AS c
+  FROM key_values k JOIN stored s USING (sk, lk)),
+days AS (SELECT entry_date, count(*) AS entries,
+                count(*) FILTER (WHERE (sk, lk) NOT IN (SELECT (sk, lk) FROM known)) AS unknown_entries FROM e GROUP BY 1),
+sums AS (SELECT entry_date, sum(c) AS c FROM changes GROUP BY 1)
+SELECT d.entry_date, d.entries, d.unknown_entries,
+       CAST((SELECT sum(v) FROM stored) + sum(coalesce(s.c, 0)) OVER (ORDER BY d.entry_date) AS DECIMAL(18,2)) AS value_sold,
+       CAST(coalesce(s.c, 0) AS DECIMAL(18,2)) AS value_change
+FROM days d LEFT JOIN sums s USING (entry_date)"""

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from yardbook.operators import sales as O
+from yardbook.operators import guides, sales as O
 from yardbook.plans.sql import PRICED_LOTS, RESOLVED
 from yardbook.session import open_tables
 
@@ -27,6 +27,12 @@ def market_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     return O.market_report(db.lots, db.auctions, db.auction_days)
 
 
+def reserve_guide(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """A suggested reserve for every lot awaiting sale: the median price of comparable lots in the year before."""
+    db = open_tables(spark, tables_dir)
+    return guides.reserve_guide(db.lots, db.auctions, db.auction_days)
+
+
 def buyer_activity_by_year(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per client and year: days attended, and lots, head and value bought."""
     db = open_tables(spark, tables_dir)
@@ -96,3 +102,20 @@ SELECT a.client_id, a.year, a.days_attended,
        CAST(coalesce(b.lots, 0) AS BIGINT) AS lots_bought, CAST(coalesce(b.head, 0) AS BIGINT) AS head_bought,
        CAST(b.value AS DECIMAL(18,2)) AS value_bought
 FROM attended a LEFT JOIN bought b ON b.client_id = a.client_id AND b.year = a.year"""
+
+# The median is taken over the comparable lots themselves.
+RESERVE_GUIDE_SQL = """WITH dated AS (
+  SELECT l.*, upper(trim(l.breed)) AS bk, upper(trim(l.sex)) AS xk, d.auction_date
+  FROM (SELECT DISTINCT * FROM lots) l
+  JOIN auctions a ON upper(trim(a.sale_id)) = upper(trim(l.sale_id))
+  JOIN auction_days d ON d.day_id = a.day_id),
+waiting AS (SELECT *, row_number() OVER () AS n FROM dated
+            WHERE buyer_paddle IS NULL AND unit_price IS NULL AND passed_in IS NULL),
+found AS (SELECT w.n, count(*) AS lots, median(CAST(s.unit_price * 100 AS BIGINT)) AS cents
+          FROM waiting w JOIN dated s
+            ON s.species = w.species AND s.bk = w.bk AND s.xk = w.xk
+           AND s.auction_date < w.auction_date AND s.auction_date >= w.auction_date - INTERVAL 1 YEAR
+          WHERE s.unit_price IS NOT NULL AND s.passed_in IS NOT TRUE GROUP BY w.n)
+SELECT w.sale_id, w.lot_number, w.species, w.breed, w.sex, w.reserve, coalesce(f.lots, 0) AS comparable_lots,
+       CAST(CAST(floor(f.cents + 0.5) AS BIGINT) * 0.01 AS DECIMAL(8,2)) AS guide_price
+FROM waiting w LEFT JOIN found f ON f.n = w.n"""

@@ -7,6 +7,7 @@ Only a local session without that setting gets a private temporary folder.
 
 from __future__ import annotations
 
+import hashlib
 import tempfile
 import uuid
 
@@ -52,6 +53,17 @@ def _located(spark: SparkSession, path: str):
     return hpath, hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
 
 
+def state_of(spark: SparkSession, paths: list[str]) -> str:
+    """A name for what the files or folders at ``paths`` hold now; it changes when one of them does."""
+    found = []
+    for path in paths:
+        hpath, fs = _located(spark, path)
+        if fs.exists(hpath):
+            held, status = fs.getContentSummary(hpath), fs.getFileStatus(hpath)
+            found.append((path.rstrip("/"), held.getLength(), held.getFileCount(), status.getModificationTime()))
+    return hashlib.sha256(repr(found).encode()).hexdigest()[:16]
+
+
 def path_exists(spark: SparkSession, path: str) -> bool:
     """True if ``path`` exists."""
     hpath, fs = _located(spark, path)
