@@ -31,9 +31,8 @@ def test_ids_are_the_tokenizers(spark, tmp_path):
     from tokenizers import Tokenizer
 
     tokenizer = Tokenizer.from_file(default_tokenizer())
-    tokenizer.encode_special_tokens = True
     # Made-up texts with white space of every kind, control strings, nulls and a very long word.
-    texts = ["", None, " a  b \n c", "it's <|endoftext|> don't", "é   x \x1c y", "word " * 3000, "x" * 5000, " ", "a\t b  "]
+    texts = ["", None, " a  b \n c", "it's <|endoftext|> don't", "a  <|endoftext|>\n b", "é   x \x1c y", "word " * 3000, "x" * 5000, " ", "a\t b  "]
     texts += [f"text number {i} " * (i % 90) for i in range(300)]
     rows = [(i, t, "clash", 0) for i, t in enumerate(texts)] + [(3, "again", "", 0), (None, "no id", "", 0)]
     df = spark.createDataFrame(rows, COLUMNS).repartition(4)

@@ -10,7 +10,6 @@ pieces of its length.
 from __future__ import annotations
 
 import os
-import re
 import zlib
 from collections import defaultdict
 from collections.abc import Iterator
@@ -22,16 +21,16 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from yardbook.llm.byte_bpe import byte_tokenizer
 from yardbook.llm.tables import read_corpus
-from yardbook.llm.words import batches
+from yardbook.llm.words import slices
 from yardbook.workspace import cut_lineage, run_dir
 
 CAPACITY = 1024
 END_OF_TEXT = 2
 TOKENIZER = "byte_bpe_50k.json"
-# Words whose ids a Python process remembers, and the longest word remembered.
-REMEMBERED = 1_000_000
-LONGEST = 64
+# UTF-8 bytes of text tokenised before its pieces are passed on.
+SLICE_BYTES = 1 << 20
 
 
 class Run(NamedTuple):
@@ -103,60 +102,24 @@ def plan_packing(counts: dict[int, int], capacity: int) -> list[Run]:
     return runs
 
 
-class WordIds(dict):
-    """Token ids of words as little-endian 32-bit numbers, for tokenizers that never join a word to the next one.
-
-    A word here starts at a space that is followed by another character than white space.
-    """
-
-    _START = re.compile(r" (?=\S)")
-
-    def __init__(self, definition: str):
-        from tokenizers import Tokenizer
-
-        self.tokenizer = Tokenizer.from_str(definition)
-        self.tokenizer.encode_special_tokens = True
-
-    def _encode(self, words: list[str]) -> list[bytes]:
-        coded = self.tokenizer.encode_batch_fast(words, add_special_tokens=False)
-        return [np.array(x.ids, "<u4").tobytes() for x in coded]
-
-    def encode(self, texts: list[str]) -> Iterator[bytes]:
-        """The ids of each whole text."""
-        split = []
-        for text in texts:
-            first, *rest = self._START.split(text)
-            split.append([first, *(" " + word for word in rest)])
-        if len(self) > REMEMBERED:
-            self.clear()
-        new = list({word for words in split for word in words if word not in self})
-        self.update(zip(new, self._encode(new), strict=True))
-        for words in split:
-            yield b"".join([self[word] for word in words])
-        for word in new:
-            if len(word) > LONGEST:
-                del self[word]
-
-
 def _cutter(definition: str, capacity: int, end: int, keep_ids: bool):
     """Tokenise documents and cut those that exceed a sequence; number the pieces of each length within the task."""
 
     def cut(tables: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        words, ranks = WordIds(definition), np.zeros(capacity + 1, np.int64)
+        tokenizer, ranks = byte_tokenizer(definition), np.zeros(capacity + 1, np.int64)
         task = TaskContext.get().partitionId()
         ending = np.array([end], "<u4").tobytes()
         for table in tables:
-            names = table.column("doc_id").to_pylist()
-            for at, run in batches(table.column("text").to_pylist()):
+            for part in slices(table.column("text"), SLICE_BYTES):
                 rows = []
-                for doc_id, ids in zip(names[at:], words.encode([x.decode() for x in run]), strict=False):
-                    ids += ending
+                for doc_id, text in zip(*(table.column(c)[part].to_pylist() for c in ("doc_id", "text")), strict=True):
+                    ids = tokenizer.encode_to_numpy(text, allowed_special="all").tobytes() + ending
                     total = len(ids) // 4
                     starts = [0, *range(total % capacity or capacity, total, capacity)]
                     for piece, (start, stop) in enumerate(zip(starts, [*starts[1:], total], strict=True)):
-                        part = ids[4 * start : 4 * stop]
+                        own = ids[4 * start : 4 * stop]
                         length = stop - start
-                        rows.append((doc_id, piece, start, length, zlib.crc32(part), ranks[length], part if keep_ids else None))
+                        rows.append((doc_id, piece, start, length, zlib.crc32(own), ranks[length], own if keep_ids else None))
                         ranks[length] += 1
                 columns = [list(x) for x in zip(*rows, strict=True)]
                 kinds = [pa.int64(), pa.int32(), pa.int64(), pa.int64(), pa.int64(), pa.int64(), pa.binary()]
@@ -185,12 +148,13 @@ def pack_documents(
     (from 0), ``start`` (ids of its document before it), ``length``, ``ids_crc32``,
     ``sequence_id``, ``offset`` (its place there, without gaps) and, if ``keep_ids``,
     ``ids`` (32-bit little-endian).  ``tokenizer_path`` is a byte-level tokenizer's JSON
-    file on the driver; ``work_dir`` is a folder that all executors share.
+    file on the driver; where a text has the string of one of its special tokens, it gets
+    that token's id. ``work_dir`` is a folder that all executors share.
     """
     with open(tokenizer_path, encoding="utf-8") as file:
         definition = file.read()
     schema = "doc_id long, piece int, start long, length long, ids_crc32 long, rank long, ids binary, task long"
-    texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
+    texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.coalesce("text", F.lit("")).alias("text"))
     pieces = cut_lineage(texts.mapInArrow(_cutter(definition, capacity, end, keep_ids), schema), f"{work_dir}/pieces")
 
     held = pieces.groupBy("length", "task").agg(F.count("*").alias("held"))

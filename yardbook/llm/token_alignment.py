@@ -9,10 +9,10 @@ in a tree.  A second pass aligns the documents again and looks the counts of the
 
 from __future__ import annotations
 
-import json
 import os
 import re
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from functools import lru_cache
 from typing import NamedTuple
 
 import numpy as np
@@ -20,6 +20,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from yardbook.llm.byte_bpe import byte_tokenizer, entries
 from yardbook.llm.perfect_hash import PerfectHash, perfect_hash
 from yardbook.llm.tables import read_corpus
 from yardbook.llm.words import mix, slices
@@ -28,12 +29,12 @@ from yardbook.workspace import cut_lineage, run_dir
 BYTE_TOKENIZER = "byte_bpe_50k.json"
 PIECE_MODEL = "piece_bpe_32k.model"
 MARK = "▁"
-# How the byte-level tokenizer parts a text before it merges.
-BYTE_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 # UTF-8 bytes of text aligned in one go, and characters tokenised in one call.
 SLICE_BYTES = 2 << 20
-CALL_CHARS = 1 << 16
+CALL_CHARS = 1 << 14
+# Memory that a Python process spends on words it may meet again.
+CACHE_BYTES = 128 << 20
 # Distinct pairs that a task of the first pass holds before it passes them on.
 HELD_PAIRS = 1 << 21
 # Pairs hashed together, and pairs in one table of counts (17 bytes each).  More pairs make
@@ -44,23 +45,16 @@ TABLE_PAIRS = 1 << 23
 FAN_IN = 16
 
 
-def _byte_letters() -> dict[str, int]:
-    """The byte that each letter of a byte-level vocabulary stands for: printable ones for themselves, the rest from U+0100 on."""
-    printable = [*range(33, 127), *range(161, 173), *range(174, 256)]
-    others = [b for b in range(256) if b not in printable]
-    return {chr(b): b for b in printable} | {chr(256 + i): b for i, b in enumerate(others)}
-
-
 class Aligned(NamedTuple):
-    """Of each word: its numbers of tokens, groups and links, its groups as text, and where its links start."""
+    """Of each word: its numbers of tokens, groups and links, whether it has tokens, and its groups as text."""
 
     n_a: np.ndarray
     n_b: np.ndarray
     n_groups: np.ndarray
     n_links: np.ndarray
-    groups: list[str]
-    links: np.ndarray  # of all words in turn: the id of the first tokenizer times the ids of the second, plus its id
     valid: np.ndarray
+    links: np.ndarray  # of all words in turn: the id of the first tokenizer times the ids of the second, plus its id
+    groups: list[str]
 
 
 class Aligner:
@@ -74,14 +68,10 @@ class Aligner:
     _UNEVEN = re.compile(r"(?:^|\s) ")
 
     def __init__(self, definition: str, model: bytes):
-        import tiktoken
         from sentencepiece import SentencePieceProcessor
 
-        parsed, letters = json.loads(definition), _byte_letters()
-        special = {token["content"] for token in parsed["added_tokens"]}
-        values = {i: bytes(letters[x] for x in entry) for entry, i in parsed["model"]["vocab"].items() if entry not in special}
-        ranks = {value: i for i, value in values.items()}
-        self.bytes_bpe = tiktoken.Encoding("bytes", pat_str=BYTE_PATTERN, mergeable_ranks=ranks, special_tokens={})
+        self.bytes_bpe = byte_tokenizer(definition)
+        lengths = {i: len(value) for value, i in entries(definition)[0].items()}
         self.pieces = SentencePieceProcessor(model_proto=model)
         self.size_b = self.pieces.get_piece_size()
         names = [self.pieces.id_to_piece(i) for i in range(self.size_b)]
@@ -89,7 +79,7 @@ class Aligner:
             bytes([int(name[3:-1], 16)]) if self.pieces.is_byte(i) else name.replace(MARK, " ").encode()
             for i, name in enumerate(names)
         ]
-        self.lengths_a = np.array([len(values.get(i, b"")) for i in range(max(values) + 1)])
+        self.lengths_a = np.array([lengths.get(i, 0) for i in range(max(lengths) + 1)])
         self.lengths_b = np.array([len(x) for x in self.values_b])
         self.names_a, self.names_b = (
             np.array([[f"{i}{end}" for i in range(size)] for end in ends], object)
@@ -99,47 +89,32 @@ class Aligner:
         self.last_space = self.pieces.encode("a ")[len(self.pieces.encode("a")) :]
 
     def split(self, text: str) -> list[str]:
-        """The words of a space and the text, each without its first space."""
+        """The words of a space and the text, each without its first space; none for an empty text."""
         if self._UNEVEN.search(text):
             return [word[1:] for word in self._START.split(" " + text)]
-        return text.split(" ")
+        return text.split(" ") if text else []
 
-    def _tokens(self, words: list[str]) -> tuple[list[np.ndarray], list[list[int]], list[int]]:
+    def _tokens(self, words: list[str]) -> list[tuple[np.ndarray, np.ndarray, np.ndarray]]:
         """Ids under both tokenizers, and bytes by word; words whose bytes they don't both give back have neither."""
         text = " ".join(words)
         ids = self.pieces.encode(text) if text else self.last_space
-        data = (" " + text).encode()
-        if b"".join([self.values_b[i] for i in ids]) == data:
-            return [np.frombuffer(self.bytes_bpe.encode_to_numpy(" " + text), np.uint32)], [ids], [len(x.encode()) + 1 for x in words]
+        if b"".join(map(self.values_b.__getitem__, ids)) == (" " + text).encode():
+            sizes = np.fromiter(map(len, map(str.encode, words)), np.int64, len(words)) + 1
+            return [(np.frombuffer(self.bytes_bpe.encode_to_numpy(" " + text, disallowed_special=()), np.uint32), np.array(ids, np.int64), sizes)]
         if len(words) == 1:
-            return [], [], [0]
-        halves = [self._tokens(half) for half in (words[: len(words) // 2], words[len(words) // 2 :])]
-        return tuple(first + second for first, second in zip(*halves, strict=True))
-
-    def _runs(self, words: list[str]) -> Iterator[list[str]]:
-        """Words that can be tokenised together; one that ends in white space stays by itself."""
-        run, size = [], 0
-        for word in words:
-            if not word or word[-1].isspace():
-                yield [word]
-                continue
-            run.append(word)
-            size += len(word)
-            if size > CALL_CHARS:
-                yield run
-                run, size = [], 0
-        if run:
-            yield run
-
-    def align(self, words: list[str]) -> tuple[dict[str, int], Aligned]:
-        """Align the distinct ``words``; returns the place of each in the results."""
-        place, ids_a, ids_b, sizes = {}, [np.zeros(0, np.uint32)], [], []
-        for run in self._runs(words):
-            place.update(zip(run, range(len(place), len(place) + len(run)), strict=True))
-            for held, new in zip((ids_a, ids_b, sizes), self._tokens(run), strict=True):
-                held += new
-        a, b = np.concatenate(ids_a).astype(np.int64), np.array([i for ids in ids_b for i in ids], np.int64)
-        sizes = np.array(sizes, np.int64)
+            return [(np.zeros(0, np.uint32), np.zeros(0, np.int64), np.zeros(1, np.int64))]
+        return self._tokens(words[: len(words) // 2]) + self._tokens(words[len(words) // 2 :])
+
+    def align(self, words: list[str], written: bool = True) -> tuple[list[str], Aligned]:
+        """Align distinct words; returns them in the order of the results.  Groups are put in writing if ``written``."""
+        # One that ends in white space is tokenised by itself.
+        solid = [word for word in words if word and not word[-1].isspace()]
+        loose = [word for word in words if not word or word[-1].isspace()]
+        cuts = np.searchsorted(ends := np.cumsum([len(x) for x in solid]), np.arange(CALL_CHARS, ends[-1] if solid else 0, CALL_CHARS))
+        cuts = np.unique([0, *cuts.tolist(), len(solid)]).tolist()
+        runs = [solid[start:stop] for start, stop in zip(cuts, cuts[1:])] + [[word] for word in loose]
+        parts = [part for run in runs for part in self._tokens(run)] or [(np.zeros(0, np.int64),) * 3]
+        a, b, sizes = (np.concatenate(x).astype(np.int64) for x in zip(*parts, strict=True))
         ends_a, ends_b, ends = np.cumsum(self.lengths_a[a]), np.cumsum(self.lengths_b[b]), np.cumsum(sizes)
         common = np.intersect1d(ends_a, ends_b, assume_unique=True)
         group_a, group_b, word = np.searchsorted(common, ends_a), np.searchsorted(common, ends_b), np.searchsorted(ends, common)
@@ -150,49 +125,73 @@ class Aligner:
             return np.bincount(word, values, minlength=len(sizes)).astype(np.int64)
 
         times = held_b[group_a]
-        within = np.arange(times.sum()) - np.repeat(np.cumsum(times) - times, times)
-        links = np.repeat(a, times) * self.size_b + b[np.repeat((stop_b - held_b)[group_a], times) + within]
-
-        names = np.empty(len(a) + len(b), object)
-        names[np.arange(len(a)) + (stop_b - held_b)[group_a]] = self.names_a[(np.arange(len(a)) == stop_a[group_a] - 1).astype(int), a]
-        names[np.arange(len(b)) + stop_a[group_b]] = self.names_b[(np.arange(len(b)) == stop_b[group_b] - 1).astype(int), b]
+        links = np.repeat(a, times) * self.size_b + b[_spread((stop_b - held_b)[group_a], times)]
         n_a, n_b = by_word(held_a), by_word(held_b)
-        stops = np.cumsum(n_a + n_b).tolist()
-        names = names.tolist()
-        groups = ["".join(names[start:stop]) for start, stop in zip([0, *stops], stops, strict=False)]
-        aligned = Aligned(n_a, n_b, by_word(np.ones(len(common))), by_word(held_a * held_b), groups, links, sizes > 0)
-        return place, aligned
-
-
-class Texts:
-    """Some texts as runs of places in the words that they share; those without tokens have none."""
-
-    def __init__(self, aligner: Aligner, texts: list[str]):
-        split = [aligner.split(text) if text else [] for text in texts]
-        place, self.words = aligner.align(list(dict.fromkeys(word for words in split for word in words)))
-        found = [np.array([place[word] for word in words], np.int64) for words in split]
-        self.found = [x if self.words.valid[x].all() else x[:0] for x in found]
-        self.flat = np.concatenate([*self.found, np.zeros(0, np.int64)])
-        self.stops = np.cumsum([len(x) for x in self.found], dtype=np.int64)
-
-    def totals(self, values: np.ndarray) -> np.ndarray:
-        """Sum a value of each word over the words of each text."""
-        sums = np.concatenate([[0], np.cumsum(values[self.flat])])
-        return np.diff(sums[np.concatenate([[0], self.stops])])
-
-    def groups(self) -> list[str]:
-        return ["".join([self.words.groups[i] for i in x.tolist()])[:-1] for x in self.found]
-
-    def pair_counts(self) -> tuple[np.ndarray, np.ndarray]:
-        """The distinct pairs linked in these texts, and how many of the texts hold each."""
-        stops = np.cumsum(self.words.n_links)
-        each = []
-        for x in self.found:
-            x = np.unique(x)
-            times = self.words.n_links[x]
-            within = np.arange(times.sum()) - np.repeat(np.cumsum(times) - times, times)
-            each.append(np.unique(self.words.links[np.repeat((stops - self.words.n_links)[x], times) + within]))
-        return np.unique(np.concatenate([*each, np.zeros(0, np.int64)]), return_counts=True)
+        groups = []
+        if written:
+            names = np.empty(len(a) + len(b), object)
+            last_a, last_b = (np.diff(x, append=-1) != 0 for x in (group_a, group_b))
+            names[np.arange(len(a)) + (stop_b - held_b)[group_a]] = self.names_a[last_a.astype(int), a]
+            names[np.arange(len(b)) + stop_a[group_b]] = self.names_b[last_b.astype(int), b]
+            stops, names = np.cumsum(n_a + n_b).tolist(), names.tolist()
+            groups = ["".join(names[start:stop]) for start, stop in zip([0, *stops], stops, strict=False)]
+        return solid + loose, Aligned(n_a, n_b, by_word(np.ones(len(common))), by_word(held_a * held_b), sizes > 0, links, groups)
+
+
+def _spread(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    """The numbers from each of ``starts`` on, as many as ``lengths`` says."""
+    return np.arange(lengths.sum()) + np.repeat(starts - (np.cumsum(lengths) - lengths), lengths)
+
+
+@lru_cache(maxsize=1)
+def _aligner(definition: str, model: bytes) -> Aligner:
+    """The tokenizers, loaded once in each Python process."""
+    return Aligner(definition, model)
+
+
+class Words:
+    """Words aligned so far, for the texts to come; they are forgotten when they hold ``CACHE_BYTES``.
+
+    ``values`` has a row for each word, made by ``measure`` from what alignment gives.
+    """
+
+    def __init__(self, aligner: Aligner, measure: Callable[[Aligned], np.ndarray], written: bool):
+        self.aligner, self.measure, self.written = aligner, measure, written
+        self.forget()
+
+    def forget(self) -> None:
+        self.place: dict[str, int] = {}
+        self.groups: list[str] = []
+        self.links, self.valid, self.values = np.zeros(0, np.int64), np.zeros(0, bool), None
+        self.size = 0
+
+    def find(self, texts: list[str]) -> list[np.ndarray]:
+        """The rows of each text's words; none for a text that has no tokens."""
+        if self.size > CACHE_BYTES:
+            self.forget()
+        split = [self.aligner.split(text) for text in texts]
+        new = set().union(*split).difference(self.place)
+        if new or self.values is None:
+            words, aligned = self.aligner.align(list(new), self.written)
+            self.place.update(zip(words, range(len(self.place), len(self.place) + len(words)), strict=True))
+            values = self.measure(aligned)
+            self.values = values if self.values is None else np.concatenate([self.values, values])
+            self.links, self.valid = np.concatenate([self.links, aligned.links]), np.concatenate([self.valid, aligned.valid])
+            self.groups += aligned.groups
+            # Each word has two strings, a place in a dictionary, and numbers.
+            self.size += 300 * len(words) + sum(map(len, words)) + sum(map(len, aligned.groups)) + aligned.links.nbytes
+        found = [np.fromiter(map(self.place.__getitem__, words), np.int64, len(words)) for words in split]
+        return [x if self.valid[x].all() else x[:0] for x in found]
+
+
+def _linked_pairs(words: Words, found: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct pairs linked in some texts, and how many of the texts hold each; words have their number of links as value."""
+    starts = np.cumsum(words.values) - words.values
+    each = [np.zeros(0, np.int64)]
+    for x in found:
+        x = np.unique(x)
+        each.append(np.unique(words.links[_spread(starts[x], words.values[x])]))
+    return np.unique(np.concatenate(each), return_counts=True)
 
 
 def _pair_counter(definition: str, model: bytes):
@@ -203,11 +202,12 @@ def _pair_counter(definition: str, model: bytes):
         return pairs, np.bincount(where, np.concatenate([x for _, x in parts]), len(pairs)).astype(np.int64)
 
     def count(tables: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        aligner, parts = Aligner(definition, model), [(np.zeros(0, np.int64), np.zeros(0, np.int64))]
+        words = Words(_aligner(definition, model), lambda aligned: aligned.n_links, written=False)
+        parts = [(np.zeros(0, np.int64), np.zeros(0, np.int64))]
         waiting = 0
         for table in tables:
             for part in slices(texts := table.column("text"), SLICE_BYTES):
-                parts.append(Texts(aligner, texts[part].to_pylist()).pair_counts())
+                parts.append(_linked_pairs(words, words.find(texts[part].to_pylist())))
                 waiting += len(parts[-1][0])
                 if waiting > HELD_PAIRS:
                     parts = [merged(parts)]
@@ -368,7 +368,7 @@ def align_documents(docs: DataFrame, definition: str, model: bytes, work_dir: st
     spark = docs.sparkSession
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.coalesce("text", F.lit("")).alias("text"))
     held = cut_lineage(texts.select("text").mapInArrow(_pair_counter(definition, model), "pair long, docs long"), f"{work_dir}/pairs")
-    size_b = Aligner(definition, model).size_b
+    size_b = _aligner(definition, model).size_b
     counted, parts = count_pairs(held, work_dir)
     zeros = [F.lit(0).cast("long").alias(x) for x in _SUMS]
     rows = texts.select("*", *zeros)
@@ -377,19 +377,23 @@ def align_documents(docs: DataFrame, definition: str, model: bytes, work_dir: st
         shared, last = spark.sparkContext.broadcast(table), (turn + 1) * step >= parts
 
         def look_up(tables: Iterator[pa.RecordBatch], shared=shared, last=last) -> Iterator[pa.RecordBatch]:
-            aligner = Aligner(definition, model)
+            def measure(words: Aligned) -> np.ndarray:
+                counts, best = shared.value.look_up(words.links)
+                stops = np.concatenate([[0], np.cumsum(words.n_links)])
+                sums = [np.diff(np.concatenate([[0], np.cumsum(x, dtype=np.int64)])[stops]) for x in (best, counts)]
+                return np.column_stack([*words[:4], *sums])
+
+            words = Words(_aligner(definition, model), measure, written=last)
             for table in tables:
                 for part in slices(table.column("text"), SLICE_BYTES):
                     own = table.slice(part.start, part.stop - part.start)
-                    found = Texts(aligner, own.column("text").to_pylist())
-                    words = found.words
-                    counts, best = shared.value.look_up(words.links)
-                    stops = np.concatenate([[0], np.cumsum(words.n_links)])
-                    by_word = [np.diff(np.concatenate([[0], np.cumsum(x, dtype=np.int64)])[stops]) for x in (best, counts)]
-                    sums = [found.totals(x) for x in words[:4]]
-                    sums += [own.column(x).to_numpy() + found.totals(y) for x, y in zip(_SUMS[4:], by_word, strict=True)]
-                    text = pa.array(found.groups()) if last else own.column("text")
-                    columns = [own.column("doc_id"), text, *map(pa.array, sums)]
+                    found = words.find(own.column("text").to_pylist())
+                    sums = np.array([words.values[x].sum(axis=0) for x in found])
+                    for at, name in enumerate(_SUMS[4:], 4):
+                        sums[:, at] += own.column(name).to_numpy()
+                    groups = ["".join(map(words.groups.__getitem__, x.tolist()))[:-1] for x in found] if last else []
+                    text = pa.array(groups) if last else own.column("text")
+                    columns = [own.column("doc_id"), text, *(pa.array(x) for x in sums.T)]
                     yield pa.RecordBatch.from_arrays(columns, ["doc_id", "text", *_SUMS])
 
         rows = rows.mapInArrow(look_up, rows.schema)
