@@ -4,6 +4,7 @@ import os
 import random
 
 import pytest
+from pyspark.sql import functions as F
 
 from yardbook.llm.sentencepiece import MODEL, Lattice, decode_documents, encode_documents
 
@@ -30,6 +31,8 @@ def test_same_ids_and_texts_as_the_library(spark):
     for row in got:
         assert row.ids == library.encode(row.text or "")
         assert row.decoded == library.decode(row.ids)
+    checked = encode_documents(df.withColumn("restored", F.lit("clash")), model(), check=True).collect()
+    assert sorted((r.text or "", r.restored) for r in checked) == sorted((r.text or "", r.decoded == (r.text or "")) for r in got)
     assert decode_documents(encode_documents(df.limit(0), model()), model()).collect() == []
 
 

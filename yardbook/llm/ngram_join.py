@@ -55,7 +55,7 @@ def _signer(n: int, bands: int, rows: int):
 
     def sign(tables: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for table in tables:
-            for at, run in batches(table.column("text").to_pylist()):
+            for at, run in batches(table.column("text")):
                 sets = ngram_sets(run, n)
                 sizes = np.array([len(s) for s in sets])
                 full = sizes > 0
@@ -96,7 +96,7 @@ def _comparer(n: int, threshold: float):
         node, first = np.unique(table.column("node").to_numpy(), return_index=True)
         table = table.take(pa.array(first))
         texts, copies, part = (table.column(c) for c in ("text", "copies", "part"))
-        sets = [s for _, run in batches(texts.to_pylist()) for s in ngram_sets(run, n)]
+        sets = [s for _, run in batches(texts) for s in ngram_sets(run, n)]
         sizes = np.array([len(s) for s in sets])
         grams, column, counts = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
         shared = counts > 1

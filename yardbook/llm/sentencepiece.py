@@ -10,7 +10,9 @@ from __future__ import annotations
 
 import os
 import re
+from collections import defaultdict
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -23,9 +25,9 @@ from yardbook.llm.words import batches
 
 MODEL = "piece_bpe_32k.model"
 MARK = "▁"
-# Words whose ids a Python process remembers, and the longest word remembered.
+# Memory that a Python process spends on words whose ids it may need again, and pairs of pieces it remembers.
+CACHE_BYTES = 160 << 20
 REMEMBERED = 1_000_000
-LONGEST = 64
 
 
 class Lattice:
@@ -38,9 +40,17 @@ class Lattice:
 
     def __init__(self, scores: dict[str, float], merges: bool):
         self.scores, self.merges = scores, merges
-        self.longest = max(map(len, scores), default=1)
+        # A trie: each node leads to others by character, and by "" to the piece that ends there.
+        self.root: dict = {}
+        for piece in scores:
+            node = self.root
+            for letter in piece:
+                node = node.setdefault(letter, {})
+            node[""] = piece
         self.unknown = min(scores.values(), default=0.0) - 10
-        self.apart: dict[tuple[str, str], bool] = {}
+        # After each piece, whether others can follow it in the encoding of a BPE model.
+        self.follow: defaultdict[str, dict[str, bool]] = defaultdict(dict)
+        self.pairs = 0
 
     def _merge(self, text: str) -> list[str]:
         """Merge neighbours, the best-ranked first and the leftmost of equals, until none is left."""
@@ -52,38 +62,49 @@ class Lattice:
             at = min(ranked)[1]
             parts[at : at + 2] = [parts[at] + parts[at + 1]]
 
-    def _stay_apart(self, left: str, right: str) -> bool:
-        known = self.apart.get((left, right))
-        if known is None:
-            if len(self.apart) > REMEMBERED:
-                self.apart.clear()
-            known = self.apart[left, right] = self._merge(left + right) == ([left, right] if left else [right])
-        return known
+    def _may_follow(self, left: str, right: str) -> bool:
+        """Whether merging leaves two pieces apart when it starts from their characters alone."""
+        merged = self._merge(left + right)
+        self.pairs += 1
+        found = self.follow[left][right] = merged == ([left, right] if left else [right])
+        return found
 
     def segment(self, words: list[str]) -> Iterator[tuple[str, list[str]]]:
         """The pieces of each of the sorted ``words``; a character without a piece is one of its own."""
-        path, last, total = "", [""], [0.0]  # for each prefix of the path: its last piece and its score
+        if self.pairs > REMEMBERED:
+            self.follow.clear()
+            self.pairs = 0
+        root, scores, follow, merges = self.root, self.scores, self.follow, self.merges
+        # For each prefix of the path: its last piece, what can follow that, its score, and the
+        # pieces begun within it, as their start and how far they have come in the trie.
+        path, last, after, total, begun = "", [""], [follow[""]], [0.0], [[]]
         for word in words:
             shared = len(os.path.commonprefix([path, word]))
-            del last[shared + 1 :], total[shared + 1 :]
-            path = word
-            for end in range(shared + 1, len(word) + 1):
-                best, score = word[end - 1], float("-inf")
-                for start in range(max(0, end - self.longest), end):
-                    piece = word[start:end]
-                    own = self.scores.get(piece)
-                    if own is None:
-                        if end - start > 1:
-                            continue
-                        own = self.unknown
-                    if self.merges:
-                        if self._stay_apart(last[start], piece):
-                            best, score = piece, 0.0
-                            break
-                    elif total[start] + own > score:
-                        best, score = piece, total[start] + own
+            for states in (last, after, total, begun):
+                del states[shared + 1 :]
+            path, open_ = word, begun[shared]
+            for end in range(shared, len(word)):
+                letter, going_on = word[end], []
+                best, score = letter, total[end] + self.unknown
+                for start, node in (*open_, (end, root)):
+                    node = node.get(letter)
+                    if node is None:
+                        continue
+                    going_on.append((start, node))
+                    piece = node.get("")
+                    if piece is None:
+                        continue
+                    if merges:
+                        found = after[start].get(piece)
+                        if self._may_follow(last[start], piece) if found is None else found:
+                            best = piece
+                    elif total[start] + scores[piece] > score:
+                        best, score = piece, total[start] + scores[piece]
                 last.append(best)
+                after.append(follow[best] if merges else None)
                 total.append(score)
+                begun.append(going_on)
+                open_ = going_on
             pieces, end = [], len(word)
             while end:
                 pieces.append(last[end])
@@ -103,6 +124,7 @@ class Codec:
         ids = range(self.model.get_piece_size())
         special = {i for i in ids if self.model.is_control(i) or self.model.is_unknown(i) or self.model.is_byte(i)}
         self.ids = {self.model.id_to_piece(i): i for i in ids if i not in special}
+        self.coded = {piece: np.int32(i).tobytes() for piece, i in self.ids.items()}
         self.bytes = {int(self.model.id_to_piece(i)[1:-1], 16): i for i in ids if self.model.is_byte(i)}
         scores = {piece: self.model.get_score(i) for piece, i in self.ids.items()}
         # Merge ranks are whole numbers; the scores of a unigram model are log probabilities.
@@ -111,51 +133,61 @@ class Codec:
         values |= {i: bytes([value]) for value, i in self.bytes.items()}
         self.values = [values.get(i, b"") for i in ids]
         self.known: dict[str, bytes] = {}
+        self.size = 0
 
-    def _ids(self, pieces: list[str]) -> bytes:
-        ids = []
-        for piece in pieces:
-            if piece in self.ids:
-                ids.append(self.ids[piece])
-            elif self.bytes:
-                ids += [self.bytes[value] for value in piece.encode()]
-            else:
-                ids.append(self.model.unk_id())
+    def _other(self, piece: str) -> bytes:
+        """The ids of a character without a piece."""
+        ids = [self.bytes[value] for value in piece.encode()] if self.bytes else [self.model.unk_id()]
         return np.array(ids, np.int32).tobytes()
 
+    def _ids(self, pieces: list[str]) -> bytes:
+        return b"".join([self.coded.get(piece) or self._other(piece) for piece in pieces])
+
     def encode(self, texts: list[str]) -> list[np.ndarray]:
-        split = [self._START.split(self.model.normalize(text)) for text in texts]
-        if len(self.known) > REMEMBERED:
+        if self.size > CACHE_BYTES:
             self.known.clear()
-        new = sorted({word for words in split for word in words if word not in self.known})
+            self.size = 0
+        split = [self._START.split(self.model.normalize(text)) for text in texts]
+        new = sorted(set().union(*split).difference(self.known))
         self.known.update((word, self._ids(pieces)) for word, pieces in self.lattice.segment(new))
-        coded = [np.frombuffer(b"".join([self.known[word] for word in words]), np.int32) for words in split]
-        for word in new:
-            if len(word) > LONGEST:
-                del self.known[word]
-        return coded
+        # A word takes two objects, a place in a dictionary, two bytes a character and four an id.
+        self.size += 250 * len(new) + 6 * sum(map(len, new))
+        return [np.frombuffer(b"".join(map(self.known.__getitem__, words)), np.int32) for words in split]
 
     def decode(self, ids: np.ndarray) -> str:
         """The text of ``ids`` without the space that encoding puts before it."""
-        values = self.values
-        return b"".join([values[i] for i in ids.tolist()]).decode("utf-8", "replace").removeprefix(" ")
+        return b"".join(map(self.values.__getitem__, ids.tolist())).decode("utf-8", "replace").removeprefix(" ")
+
 
+@lru_cache(maxsize=1)
+def _codec(model: bytes) -> Codec:
+    """The model, loaded once in each Python process."""
+    return Codec(model)
 
-def encode_documents(docs: DataFrame, model: bytes) -> DataFrame:
-    """Replace ``ids`` in ``docs`` by the SentencePiece ids of the whole ``text``; null texts have none."""
-    names = [c for c in docs.columns if c != "ids"]
+
+def encode_documents(docs: DataFrame, model: bytes, check: bool = False) -> DataFrame:
+    """Replace ``ids`` in ``docs`` by the SentencePiece ids of the whole ``text``; null texts have none.
+
+    With ``check``, ``restored`` says whether decoding the ids gives the text back.
+    """
+    made = ["ids", "restored"] if check else ["ids"]
+    names = [c for c in docs.columns if c not in made]
 
     def encode(tables: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        codec = Codec(model)
+        codec = _codec(model)
         for table in tables:
-            for at, run in batches(table.column("text").to_pylist()):
-                coded = codec.encode([text.decode() for text in run])
+            for at, run in batches(table.column("text")):
+                texts = [text.decode() for text in run]
+                coded = codec.encode(texts)
                 offsets = np.cumsum([0, *map(len, coded)]).astype(np.int32)
-                ids = pa.ListArray.from_arrays(pa.array(offsets), pa.array(np.concatenate(coded)))
-                kept = [table.column(name).slice(at, len(run)) for name in names]
-                yield pa.RecordBatch.from_arrays([*kept, ids], [*names, "ids"])
+                columns = [table.column(name).slice(at, len(run)) for name in names]
+                columns.append(pa.ListArray.from_arrays(pa.array(offsets), pa.array(np.concatenate(coded))))
+                if check:
+                    columns.append(pa.array([codec.decode(ids) == text for ids, text in zip(coded, texts, strict=True)]))
+                yield pa.RecordBatch.from_arrays(columns, [*names, *made])
 
-    return docs.select(*names).mapInArrow(encode, docs.select(*names).schema.add("ids", ArrayType(IntegerType())))
+    schema = docs.select(*names).schema.add("ids", ArrayType(IntegerType()))
+    return docs.select(*names).mapInArrow(encode, schema.add("restored", "boolean") if check else schema)
 
 
 def decode_documents(docs: DataFrame, model: bytes) -> DataFrame:
@@ -163,28 +195,21 @@ def decode_documents(docs: DataFrame, model: bytes) -> DataFrame:
     names = [c for c in docs.columns if c != "decoded"]
 
     def decode(tables: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        codec = Codec(model)
+        codec = _codec(model)
         for table in tables:
-            texts = [codec.decode(np.array(ids or [], np.int32)) for ids in _lists(table.column("ids"))]
+            lists = table.column("ids").fill_null([])
+            ids, offsets = lists.values.to_numpy(zero_copy_only=False), lists.offsets.to_pylist()
+            texts = [codec.decode(ids[start:stop]) for start, stop in zip(offsets, offsets[1:])]
             kept = [table.column(name) for name in names]
             yield pa.RecordBatch.from_arrays([*kept, pa.array(texts, pa.string())], [*names, "decoded"])
 
     return docs.select(*names).mapInArrow(decode, docs.select(*names).schema.add("decoded", "string"))
 
 
-def _lists(column: pa.ListArray) -> Iterator[list[int] | None]:
-    for start in range(0, len(column), 64):
-        yield from column.slice(start, 64).to_pylist()
-
-
 def encoded_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The ids of every document, and whether decoding them gives its whole text back."""
     with open(os.path.join(os.environ["TOKENIZER_DIR"], MODEL), "rb") as file:
         model = file.read()
     docs = read_corpus(spark, tables_dir, "documents").select("doc_id", "text")
-    return decode_documents(encode_documents(docs, model), model).select(
-        "doc_id",
-        "ids",
-        F.size("ids").cast("long").alias("n_ids"),
-        (F.col("decoded") == F.coalesce("text", F.lit(""))).alias("restored"),
-    )
+    encoded = encode_documents(docs, model, check=True)
+    return encoded.select("doc_id", "ids", F.size("ids").cast("long").alias("n_ids"), "restored")

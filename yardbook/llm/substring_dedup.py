@@ -93,10 +93,10 @@ class Block:
 
     def __init__(self, table: pa.Table, n: int, bits: int):
         self.n = n
-        self.texts = [data for _, run in batches(table.column("text").to_pylist()) for data in run]
+        self.texts = [data for _, run in batches(table.column("text")) for data in run]
         self.ids = [LAST if x is None else x for x in table.column("doc_id").to_pylist()]
         hashes, counts = [], []
-        for _, run in batches(table.column("text").to_pylist()):
+        for _, run in batches(table.column("text")):
             words, bounds = word_hashes(run)
             hashes.append(words)
             counts.append(np.diff(bounds))

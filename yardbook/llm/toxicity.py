@@ -117,7 +117,7 @@ def _telling_runs(sample: DataFrame) -> np.ndarray:
         found = np.zeros((2, size), np.int32)
         for table in tables:
             toxic = table.column("toxic").to_numpy()
-            for at, run in batches(table.column("text").to_pylist()):
+            for at, run in batches(table.column("text")):
                 owner, number, _ = run_counts(run, np.arange(size))
                 kinds = toxic[at : at + len(run)][owner]
                 for kind in (0, 1):
@@ -148,7 +148,7 @@ def _measured(sample: DataFrame, table: np.ndarray, swapper: Swapper) -> tuple[n
 
     def measure(tables: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in tables:
-            for at, run in batches(part.column("text").to_pylist()):
+            for at, run in batches(part.column("text")):
                 rows, changes = dense(run), [None] * len(run)
                 for place, text in enumerate(run):
                     swapped = [swapper.swap(text.decode("utf-8", "replace"), step).encode() for step in (1, 2)]
@@ -217,7 +217,7 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
 
     def score(tables: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for table in tables:
-            for at, run in batches(table.column("text").to_pylist()):
+            for at, run in batches(table.column("text")):
                 columns = [table.column("doc_id").slice(at, len(run)), pa.array(model.score(run))]
                 yield pa.RecordBatch.from_arrays(columns, ["doc_id", "toxicity"])
 

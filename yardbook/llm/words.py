@@ -13,7 +13,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 # UTF-8 bytes of text hashed in one go; a longer text is one batch of its own.
-BATCH_BYTES = 1 << 20
+BATCH_BYTES = 1 << 19
 
 _RANDOM = np.random.default_rng(20)
 _BYTES = _RANDOM.integers(1, 2**63, 256, dtype=np.uint64)
@@ -42,10 +42,17 @@ def mix(values: np.ndarray) -> np.ndarray:
     return values ^ (values >> np.uint64(32))
 
 
-def batches(texts: list[str | None]) -> Iterator[tuple[int, list[bytes]]]:
-    """Cut a list of texts into runs of about ``BATCH_BYTES``, with the place of each run's first text."""
+def _each(texts: list[str | None] | pa.Array | pa.ChunkedArray) -> Iterator[str | None]:
+    """The texts of a list or column one by one; few of a column's are Python strings at a time."""
+    for start in range(0, len(texts), 64):
+        part = texts[start : start + 64]
+        yield from part if isinstance(part, list) else part.to_pylist()
+
+
+def batches(texts: list[str | None] | pa.Array | pa.ChunkedArray) -> Iterator[tuple[int, list[bytes]]]:
+    """Cut a list or column of texts into runs of about ``BATCH_BYTES``, with the place of each run's first text."""
     start, size, run = 0, 0, []
-    for at, text in enumerate(texts):
+    for at, text in enumerate(_each(texts)):
         data = (text or "").encode("utf-8", "replace")
         if run and size + len(data) > BATCH_BYTES:
             yield start, run
