@@ -79,7 +79,7 @@ def plainly(rows, definition, model):
 @pytest.mark.parametrize("small", [False, True])
 def test_links_and_their_counts(spark, tmp_path, monkeypatch, small):
     if small:  # many slices, hashed parts, tables and vectors
-        for name, value in {"SLICE_BYTES": 50, "CALL_CHARS": 40, "CACHE_BYTES": 5000, "HELD_PAIRS": 64, "HASHED_PAIRS": 100, "TABLE_PAIRS": 300, "FAN_IN": 2}.items():
+        for name, value in {"SLICE_BYTES": 50, "CALL_BYTES": 40, "HELD_PAIRS": 64, "HASHED_PAIRS": 100, "TABLE_PAIRS": 300, "FAN_IN": 2}.items():
             monkeypatch.setattr(token_alignment, name, value)
     # Made-up texts with white space of every kind, control strings, marks, nulls and a very long word.
     texts = ["", None, " a  b \n c", " ", "  ", "a ", "a\n", "\n a", "it's <|endoftext|> </s> don't", "é   x \x1c y", "x▁y", "\x00 b"]

@@ -9,22 +9,24 @@ at the longest prefix that it shares with the word before it.
 from __future__ import annotations
 
 import os
-import re
 from collections import defaultdict
 from collections.abc import Iterator
 from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, IntegerType
 
 from yardbook.llm.tables import read_corpus
-from yardbook.llm.words import batches
+from yardbook.llm.words import BETWEEN, distinct_parts, slices, spread
 
 MODEL = "piece_bpe_32k.model"
 MARK = "▁"
+# UTF-8 bytes of text encoded in one go.
+SLICE_BYTES = 8 << 20
 # Memory that a Python process spends on words whose ids it may need again, and pairs of pieces it remembers.
 CACHE_BYTES = 160 << 20
 REMEMBERED = 1_000_000
@@ -115,8 +117,6 @@ class Lattice:
 class Codec:
     """Encodes and decodes texts with a SentencePiece model, given as its file's bytes."""
 
-    _START = re.compile(f"(?<!{MARK})(?={MARK})")
-
     def __init__(self, model: bytes):
         from sentencepiece import SentencePieceProcessor
 
@@ -143,16 +143,29 @@ class Codec:
     def _ids(self, pieces: list[str]) -> bytes:
         return b"".join([self.coded.get(piece) or self._other(piece) for piece in pieces])
 
-    def encode(self, texts: list[str]) -> list[np.ndarray]:
+    def split(self, texts: list[str]) -> tuple[pa.Array, np.ndarray, np.ndarray]:
+        """The distinct marked words of texts, the words of all texts in turn, and each text's bounds there."""
+        mark = MARK.encode()
+        parted = pc.replace_substring(pa.array([self.model.normalize(x) for x in texts]).cast(pa.binary()), mark, BETWEEN + mark)
+        # Several marks in a row start one word, and so does the first of a text.
+        parted = pc.replace_substring_regex(parted, r"(\xe2\x96\x81)\xff", r"\1")
+        return distinct_parts(pc.replace_substring_regex(parted, r"^\xff", ""))
+
+    def encode(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all texts in turn, and each text's bounds there."""
         if self.size > CACHE_BYTES:
             self.known.clear()
             self.size = 0
-        split = [self._START.split(self.model.normalize(text)) for text in texts]
-        new = sorted(set().union(*split).difference(self.known))
+        words, numbers, bounds = self.split(texts)
+        words = words.to_pylist()
+        new = sorted(set(words).difference(self.known))
         self.known.update((word, self._ids(pieces)) for word, pieces in self.lattice.segment(new))
         # A word takes two objects, a place in a dictionary, two bytes a character and four an id.
         self.size += 250 * len(new) + 6 * sum(map(len, new))
-        return [np.frombuffer(b"".join(map(self.known.__getitem__, words)), np.int32) for words in split]
+        coded = [self.known[word] for word in words]
+        sizes = np.fromiter(map(len, coded), np.int64, len(coded)) // 4
+        ids = np.frombuffer(b"".join(coded), np.int32)[spread((np.cumsum(sizes) - sizes)[numbers], sizes[numbers])]
+        return ids, np.concatenate([[0], np.cumsum(sizes[numbers])])[bounds]
 
     def decode(self, ids: np.ndarray) -> str:
         """The text of ``ids`` without the space that encoding puts before it."""
@@ -176,14 +189,14 @@ def encode_documents(docs: DataFrame, model: bytes, check: bool = False) -> Data
     def encode(tables: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         codec = _codec(model)
         for table in tables:
-            for at, run in batches(table.column("text")):
-                texts = [text.decode() for text in run]
-                coded = codec.encode(texts)
-                offsets = np.cumsum([0, *map(len, coded)]).astype(np.int32)
-                columns = [table.column(name).slice(at, len(run)) for name in names]
-                columns.append(pa.ListArray.from_arrays(pa.array(offsets), pa.array(np.concatenate(coded))))
+            for part in slices(pc.fill_null(table.column("text"), ""), SLICE_BYTES):
+                texts = pc.fill_null(table.column("text")[part], "").to_pylist()
+                ids, bounds = codec.encode(texts)
+                columns = [table.column(name)[part] for name in names]
+                columns.append(pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), pa.array(ids)))
                 if check:
-                    columns.append(pa.array([codec.decode(ids) == text for ids, text in zip(coded, texts, strict=True)]))
+                    decoded = (codec.decode(ids[start:stop]) for start, stop in zip(bounds, bounds[1:]))
+                    columns.append(pa.array([text == other for text, other in zip(texts, decoded, strict=True)]))
                 yield pa.RecordBatch.from_arrays(columns, [*names, *made])
 
     schema = docs.select(*names).schema.add("ids", ArrayType(IntegerType()))

@@ -11,30 +11,29 @@ from __future__ import annotations
 
 import os
 import re
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 from functools import lru_cache
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from yardbook.llm.byte_bpe import byte_tokenizer, entries
 from yardbook.llm.perfect_hash import PerfectHash, perfect_hash
 from yardbook.llm.tables import read_corpus
-from yardbook.llm.words import mix, slices
+from yardbook.llm.words import BETWEEN, distinct_parts, mix, slices, spread
 from yardbook.workspace import cut_lineage, run_dir
 
 BYTE_TOKENIZER = "byte_bpe_50k.json"
 PIECE_MODEL = "piece_bpe_32k.model"
 MARK = "▁"
 
-# UTF-8 bytes of text aligned in one go, and characters tokenised in one call.
-SLICE_BYTES = 2 << 20
-CALL_CHARS = 1 << 14
-# Memory that a Python process spends on words it may meet again.
-CACHE_BYTES = 128 << 20
+# UTF-8 bytes of text aligned in one go, and bytes tokenised in one call.
+SLICE_BYTES = 8 << 20
+CALL_BYTES = 1 << 14
 # Distinct pairs that a task of the first pass holds before it passes them on.
 HELD_PAIRS = 1 << 21
 # Pairs hashed together, and pairs in one table of counts (17 bytes each).  More pairs make
@@ -65,7 +64,8 @@ class Aligner:
     """
 
     _START = re.compile(r"(?<=\S)(?= )")
-    _UNEVEN = re.compile(r"(?:^|\s) ")
+    # All characters that any of the libraries may take for white space.
+    _SPACE = r"[\s\v\x1c-\x1f\x{85}\x{a0}\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}]"
 
     def __init__(self, definition: str, model: bytes):
         from sentencepiece import SentencePieceProcessor
@@ -88,32 +88,38 @@ class Aligner:
         # A single space at the end of a text, which the library drops from an empty one.
         self.last_space = self.pieces.encode("a ")[len(self.pieces.encode("a")) :]
 
-    def split(self, text: str) -> list[str]:
-        """The words of a space and the text, each without its first space; none for an empty text."""
-        if self._UNEVEN.search(text):
-            return [word[1:] for word in self._START.split(" " + text)]
-        return text.split(" ") if text else []
+    def split(self, texts: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray]:
+        """The distinct words of texts without their first space, the words of all texts in turn, and each text's bounds there."""
+        parted = pc.replace_substring(texts.cast(pa.binary()), b" ", BETWEEN)
+        uneven = pc.match_substring_regex(texts, f"(^|{self._SPACE}) ")
+        words = [BETWEEN.join(x[1:].encode() for x in self._START.split(" " + text)) for text in texts.filter(uneven).to_pylist()]
+        return distinct_parts(pc.replace_with_mask(parted, uneven, pa.array(words, pa.binary())))
 
-    def _tokens(self, words: list[str]) -> list[tuple[np.ndarray, np.ndarray, np.ndarray]]:
-        """Ids under both tokenizers, and bytes by word; words whose bytes they don't both give back have neither."""
-        text = " ".join(words)
+    def _tokens(self, text: str, words: pa.Array) -> list[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+        """Ids of joined words under both tokenizers, and bytes by word; words whose bytes don't come back have neither."""
         ids = self.pieces.encode(text) if text else self.last_space
         if b"".join(map(self.values_b.__getitem__, ids)) == (" " + text).encode():
-            sizes = np.fromiter(map(len, map(str.encode, words)), np.int64, len(words)) + 1
-            return [(np.frombuffer(self.bytes_bpe.encode_to_numpy(" " + text, disallowed_special=()), np.uint32), np.array(ids, np.int64), sizes)]
+            coded = self.bytes_bpe.encode_to_numpy(" " + text, disallowed_special=())
+            return [(coded, np.array(ids, np.int64), pc.binary_length(words).to_numpy() + 1)]
         if len(words) == 1:
-            return [(np.zeros(0, np.uint32), np.zeros(0, np.int64), np.zeros(1, np.int64))]
-        return self._tokens(words[: len(words) // 2]) + self._tokens(words[len(words) // 2 :])
+            return [(np.zeros(0, np.int64),) * 2 + (np.zeros(1, np.int64),)]
+        half = len(words) // 2
+        return [part for own in (words[:half], words[half:]) for part in self._tokens(" ".join(own.to_pylist()), own)]
 
-    def align(self, words: list[str], written: bool = True) -> tuple[list[str], Aligned]:
-        """Align distinct words; returns them in the order of the results.  Groups are put in writing if ``written``."""
+    def align(self, words: pa.Array, written: bool = True) -> tuple[np.ndarray, Aligned]:
+        """Align distinct words; returns the place of each in the results.  Groups are put in writing if ``written``."""
         # One that ends in white space is tokenised by itself.
-        solid = [word for word in words if word and not word[-1].isspace()]
-        loose = [word for word in words if not word or word[-1].isspace()]
-        cuts = np.searchsorted(ends := np.cumsum([len(x) for x in solid]), np.arange(CALL_CHARS, ends[-1] if solid else 0, CALL_CHARS))
-        cuts = np.unique([0, *cuts.tolist(), len(solid)]).tolist()
-        runs = [solid[start:stop] for start, stop in zip(cuts, cuts[1:])] + [[word] for word in loose]
-        parts = [part for run in runs for part in self._tokens(run)] or [(np.zeros(0, np.int64),) * 3]
+        loose = pc.match_substring_regex(words, f"(^|{self._SPACE})$").to_numpy(zero_copy_only=False)
+        order = np.argsort(loose, kind="stable")
+        place = np.empty_like(order)
+        place[order] = np.arange(len(order))
+        solid, rest = words.filter(pa.array(~loose)), words.filter(pa.array(loose))
+        call = np.cumsum(pc.binary_length(solid).to_numpy()) // CALL_BYTES
+        cuts = np.concatenate([np.flatnonzero(np.diff(call, prepend=-1)), [len(solid)]])
+        runs = pc.binary_join(pa.LargeListArray.from_arrays(pa.array(cuts, pa.int64()), solid), pa.scalar(" ", pa.large_string()))
+        parts = [x for i, text in enumerate(runs.to_pylist()) for x in self._tokens(text, solid[cuts[i] : cuts[i + 1]])]
+        parts += [x for i, text in enumerate(rest.to_pylist()) for x in self._tokens(text, rest[i : i + 1])]
+        parts = parts or [(np.zeros(0, np.int64),) * 3]
         a, b, sizes = (np.concatenate(x).astype(np.int64) for x in zip(*parts, strict=True))
         ends_a, ends_b, ends = np.cumsum(self.lengths_a[a]), np.cumsum(self.lengths_b[b]), np.cumsum(sizes)
         common = np.intersect1d(ends_a, ends_b, assume_unique=True)
@@ -125,7 +131,7 @@ class Aligner:
             return np.bincount(word, values, minlength=len(sizes)).astype(np.int64)
 
         times = held_b[group_a]
-        links = np.repeat(a, times) * self.size_b + b[_spread((stop_b - held_b)[group_a], times)]
+        links = np.repeat(a, times) * self.size_b + b[spread((stop_b - held_b)[group_a], times)]
         n_a, n_b = by_word(held_a), by_word(held_b)
         groups = []
         if written:
@@ -135,12 +141,7 @@ class Aligner:
             names[np.arange(len(b)) + stop_a[group_b]] = self.names_b[last_b.astype(int), b]
             stops, names = np.cumsum(n_a + n_b).tolist(), names.tolist()
             groups = ["".join(names[start:stop]) for start, stop in zip([0, *stops], stops, strict=False)]
-        return solid + loose, Aligned(n_a, n_b, by_word(np.ones(len(common))), by_word(held_a * held_b), sizes > 0, links, groups)
-
-
-def _spread(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
-    """The numbers from each of ``starts`` on, as many as ``lengths`` says."""
-    return np.arange(lengths.sum()) + np.repeat(starts - (np.cumsum(lengths) - lengths), lengths)
+        return place, Aligned(n_a, n_b, by_word(np.ones(len(common))), by_word(held_a * held_b), sizes > 0, links, groups)
 
 
 @lru_cache(maxsize=1)
@@ -149,49 +150,36 @@ def _aligner(definition: str, model: bytes) -> Aligner:
     return Aligner(definition, model)
 
 
-class Words:
-    """Words aligned so far, for the texts to come; they are forgotten when they hold ``CACHE_BYTES``.
+class Slice:
+    """Some texts (no nulls) as runs of words aligned once; those without tokens have none."""
 
-    ``values`` has a row for each word, made by ``measure`` from what alignment gives.
-    """
+    def __init__(self, aligner: Aligner, texts: pa.Array, written: bool):
+        words, numbers, self.bounds = aligner.split(texts)
+        place, self.words = aligner.align(words, written)
+        self.flat = place[numbers]
+        broken = self._totals(~self.words.valid) > 0
+        self.whole = ~broken & (pc.binary_length(texts).to_numpy() > 0)
+
+    def _totals(self, values: np.ndarray) -> np.ndarray:
+        return np.diff(np.concatenate([[0], np.cumsum(values[self.flat], dtype=np.int64)])[self.bounds])
 
-    def __init__(self, aligner: Aligner, measure: Callable[[Aligned], np.ndarray], written: bool):
-        self.aligner, self.measure, self.written = aligner, measure, written
-        self.forget()
-
-    def forget(self) -> None:
-        self.place: dict[str, int] = {}
-        self.groups: list[str] = []
-        self.links, self.valid, self.values = np.zeros(0, np.int64), np.zeros(0, bool), None
-        self.size = 0
-
-    def find(self, texts: list[str]) -> list[np.ndarray]:
-        """The rows of each text's words; none for a text that has no tokens."""
-        if self.size > CACHE_BYTES:
-            self.forget()
-        split = [self.aligner.split(text) for text in texts]
-        new = set().union(*split).difference(self.place)
-        if new or self.values is None:
-            words, aligned = self.aligner.align(list(new), self.written)
-            self.place.update(zip(words, range(len(self.place), len(self.place) + len(words)), strict=True))
-            values = self.measure(aligned)
-            self.values = values if self.values is None else np.concatenate([self.values, values])
-            self.links, self.valid = np.concatenate([self.links, aligned.links]), np.concatenate([self.valid, aligned.valid])
-            self.groups += aligned.groups
-            # Each word has two strings, a place in a dictionary, and numbers.
-            self.size += 300 * len(words) + sum(map(len, words)) + sum(map(len, aligned.groups)) + aligned.links.nbytes
-        found = [np.fromiter(map(self.place.__getitem__, words), np.int64, len(words)) for words in split]
-        return [x if self.valid[x].all() else x[:0] for x in found]
-
-
-def _linked_pairs(words: Words, found: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
-    """The distinct pairs linked in some texts, and how many of the texts hold each; words have their number of links as value."""
-    starts = np.cumsum(words.values) - words.values
-    each = [np.zeros(0, np.int64)]
-    for x in found:
-        x = np.unique(x)
-        each.append(np.unique(words.links[_spread(starts[x], words.values[x])]))
-    return np.unique(np.concatenate(each), return_counts=True)
+    def totals(self, values: np.ndarray) -> np.ndarray:
+        """Sum a value of each word over the words of each text."""
+        return np.where(self.whole, self._totals(values), 0)
+
+    def groups(self) -> pa.Array:
+        each = pa.array(self.words.groups, pa.large_string()).take(pa.array(self.flat))
+        joined = pc.binary_join(pa.LargeListArray.from_arrays(pa.array(self.bounds, pa.int64()), each), pa.scalar("", pa.large_string()))
+        return pc.if_else(pa.array(self.whole), pc.utf8_rtrim(joined, ";"), "").cast(pa.string())
+
+    def pairs(self) -> tuple[np.ndarray, np.ndarray]:
+        """The distinct pairs linked in these texts, and how many of the texts hold each."""
+        starts = np.cumsum(self.words.n_links) - self.words.n_links
+        each = [np.zeros(0, np.int64)]
+        for text in np.flatnonzero(self.whole):
+            own = np.unique(self.flat[self.bounds[text] : self.bounds[text + 1]])
+            each.append(np.unique(self.words.links[spread(starts[own], self.words.n_links[own])]))
+        return np.unique(np.concatenate(each), return_counts=True)
 
 
 def _pair_counter(definition: str, model: bytes):
@@ -202,12 +190,12 @@ def _pair_counter(definition: str, model: bytes):
         return pairs, np.bincount(where, np.concatenate([x for _, x in parts]), len(pairs)).astype(np.int64)
 
     def count(tables: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        words = Words(_aligner(definition, model), lambda aligned: aligned.n_links, written=False)
+        aligner = _aligner(definition, model)
         parts = [(np.zeros(0, np.int64), np.zeros(0, np.int64))]
         waiting = 0
         for table in tables:
             for part in slices(texts := table.column("text"), SLICE_BYTES):
-                parts.append(_linked_pairs(words, words.find(texts[part].to_pylist())))
+                parts.append(Slice(aligner, texts[part], written=False).pairs())
                 waiting += len(parts[-1][0])
                 if waiting > HELD_PAIRS:
                     parts = [merged(parts)]
@@ -377,23 +365,17 @@ def align_documents(docs: DataFrame, definition: str, model: bytes, work_dir: st
         shared, last = spark.sparkContext.broadcast(table), (turn + 1) * step >= parts
 
         def look_up(tables: Iterator[pa.RecordBatch], shared=shared, last=last) -> Iterator[pa.RecordBatch]:
-            def measure(words: Aligned) -> np.ndarray:
-                counts, best = shared.value.look_up(words.links)
-                stops = np.concatenate([[0], np.cumsum(words.n_links)])
-                sums = [np.diff(np.concatenate([[0], np.cumsum(x, dtype=np.int64)])[stops]) for x in (best, counts)]
-                return np.column_stack([*words[:4], *sums])
-
-            words = Words(_aligner(definition, model), measure, written=last)
             for table in tables:
                 for part in slices(table.column("text"), SLICE_BYTES):
                     own = table.slice(part.start, part.stop - part.start)
-                    found = words.find(own.column("text").to_pylist())
-                    sums = np.array([words.values[x].sum(axis=0) for x in found])
-                    for at, name in enumerate(_SUMS[4:], 4):
-                        sums[:, at] += own.column(name).to_numpy()
-                    groups = ["".join(map(words.groups.__getitem__, x.tolist()))[:-1] for x in found] if last else []
-                    text = pa.array(groups) if last else own.column("text")
-                    columns = [own.column("doc_id"), text, *(pa.array(x) for x in sums.T)]
+                    found = Slice(_aligner(definition, model), own.column("text"), written=last)
+                    words = found.words
+                    counts, best = shared.value.look_up(words.links)
+                    stops = np.concatenate([[0], np.cumsum(words.n_links)])
+                    by_word = [np.diff(np.concatenate([[0], np.cumsum(x, dtype=np.int64)])[stops]) for x in (best, counts)]
+                    sums = [found.totals(x) for x in words[:4]]
+                    sums += [own.column(name).to_numpy() + found.totals(x) for name, x in zip(_SUMS[4:], by_word, strict=True)]
+                    columns = [own.column("doc_id"), found.groups() if last else own.column("text"), *map(pa.array, sums)]
                     yield pa.RecordBatch.from_arrays(columns, ["doc_id", "text", *_SUMS])
 
         rows = rows.mapInArrow(look_up, rows.schema)

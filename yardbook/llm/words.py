@@ -74,6 +74,26 @@ def slices(texts: pa.Array, size: int) -> Iterator[slice]:
         start = stop
 
 
+def spread(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    """The numbers from each of ``starts`` on, as many as ``lengths`` says."""
+    return np.arange(lengths.sum()) + np.repeat(starts - (np.cumsum(lengths) - lengths), lengths)
+
+
+# A byte that UTF-8 never uses, between the parts of a text.
+BETWEEN = b"\xff"
+
+
+def distinct_parts(texts: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray]:
+    """The distinct parts of binary texts that have ``BETWEEN`` between their parts.
+
+    Returns the parts as strings, the numbers of all texts' parts in turn, and where each
+    text's numbers start and end.
+    """
+    lists = pc.split_pattern(texts.cast(pa.large_binary()), BETWEEN)
+    coded = lists.flatten().dictionary_encode()
+    return coded.dictionary.cast(pa.large_string()), coded.indices.to_numpy(), lists.offsets.to_numpy()
+
+
 def word_hashes(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
     """Hash every word of a batch; text ``i`` has the hashes from ``bounds[i]`` to ``bounds[i + 1]``."""
     data = np.frombuffer(b"\n".join(texts) + b"\n", np.uint8)
