@@ -2,6 +2,7 @@
 
 import datetime as dt
 import os
+import shutil
 import tempfile
 import uuid
 
@@ -10,10 +11,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from yardbook.operators.setup import create_auctions, load_presale_lots, register_clients
+from yardbook.plans.lots import indexed_lot_lookup
 from yardbook.plans.setup import create_auctions as create_auctions_job
-from yardbook.plans.setup import publish, setup_auction_days, setup_days
+from yardbook.plans.setup import publish, setup_auction_days, setup_days, setup_dir
 from yardbook.plans.setup import register_clients as register_clients_job
-from yardbook.workspace import run_dir
 from yardbook.sources.tables import SCHEMAS, AuctionTables
 
 T = dt.datetime(2021, 11, 1, 8, 0)
@@ -62,7 +63,7 @@ def test_new_days_have_their_saleyard(spark, data_root):
     try:
         for name, job in (("create_auctions", create_auctions_job), ("setup_auction_days", setup_auction_days)):
             job(spark, tables).collect()
-            added = AuctionTables(spark, f"{run_dir(spark, name)}/tables").auction_days.collect()
+            added = AuctionTables(spark, f"{setup_dir(spark, name, tables)}/tables").auction_days.collect()
             assert added and all(r.saleyard == booked[r.day_id] for r in added)
     finally:
         spark.conf.unset("spark.yardbook.run.id")
@@ -199,8 +200,33 @@ def test_named_run_resumes_and_its_tables_are_readable(spark, data_root):
     try:
         first = register_clients_job(spark, tables).count()
         assert register_clients_job(spark, tables).count() == first > 0
-        root = f"{run_dir(spark, 'register_clients')}/tables"
+        root = f"{setup_dir(spark, 'register_clients', tables)}/tables"
     finally:
         spark.conf.unset("spark.yardbook.run.id")
     appended = AuctionTables(spark, root).registrations
     assert appended.count() == first and appended.where("registered_at IS NULL").count() == 0
+
+
+def test_one_run_name_never_answers_with_rows_of_other_input(spark, data_root, tmp_path):
+    small, large = (os.path.join(data_root, name) for name in ("sf0.001", "sf0.01"))
+    changing = str(shutil.copytree(large, tmp_path / "changing", copy_function=shutil.copyfile))
+    jobs = {"sales": create_auctions_job, "registrations": register_clients_job, "lots": indexed_lot_lookup}
+
+    def run(tables):
+        return {name: sorted(map(repr, job(spark, tables).drop("start_time").collect())) for name, job in jobs.items()}
+
+    expected = run(small), run(large)
+    spark.conf.set("spark.yardbook.run.id", uuid.uuid4().hex)
+    try:
+        assert (run(small), run(large)) == expected
+        # Half of the uploads and one sale of lots come first, the whole tables later.
+        for name, part in (("upload_lines", "crc32(file_name) % 2 = 0"), ("lots", "sale_id != 'C1012'")):
+            spark.read.parquet(f"{large}/{name}.parquet").where(part).coalesce(1).write.parquet(f"{tmp_path}/{name}")
+            os.replace(next((tmp_path / name).glob("part-*.parquet")), f"{changing}/{name}.parquet")
+        before = run(changing)
+        assert len(before["registrations"]) < len(expected[1]["registrations"])
+        for name in ("upload_lines", "lots"):
+            shutil.copyfile(f"{large}/{name}.parquet", f"{changing}/{name}.parquet")
+        assert run(changing) == run(changing) == expected[1]
+    finally:
+        spark.conf.unset("spark.yardbook.run.id")

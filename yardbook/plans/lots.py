@@ -85,9 +85,10 @@ def clustered_lot_layout(spark: SparkSession, tables_dir: str) -> DataFrame:
 def indexed_lot_lookup(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The two checked lots and the lot last keyed in, fetched from the clustered copy.
 
-    A named run writes the copy once; later lookups under that name only read it.
+    A named run writes the copy once; later lookups under that name only read it, until the
+    lots table changes.
     """
-    path = f"{run_dir(spark, 'indexed_lot_lookup')}/lots"
+    path = f"{run_dir(spark, 'indexed_lot_lookup', inputs=[table_path(tables_dir, 'lots')])}/lots"
     if not is_complete(spark, path):
         _write_layout(spark, tables_dir, path)
     keys = LOOKUP_KEYS + last_entered_key(open_tables(spark, tables_dir).lot_results)

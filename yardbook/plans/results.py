@@ -11,7 +11,7 @@ from yardbook.plans.ledger import write_ledger_columns, write_total_columns
 from yardbook.plans.sql import PRICE, REGISTERED
 from yardbook.session import open_tables, table_bytes
 from yardbook.sources.tables import LOT_COLUMNS, table_path
-from yardbook.workspace import cut_lineage, run_dir, state_of
+from yardbook.workspace import cut_lineage, run_dir
 
 
 def merge_results(spark: SparkSession, tables_dir: str, out: str) -> DataFrame:
@@ -55,7 +55,7 @@ def post_results_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
     entries that have come in since.  If the lots table itself has changed, all is posted anew.
     """
     db, path = open_tables(spark, tables_dir), table_path(tables_dir, "lots")
-    store = f"{run_dir(spark, 'post_results_daily')}/{state_of(spark, [path])}"
+    store = run_dir(spark, "post_results_daily", inputs=[path])
     posting.post_entries(db.lots, db.lot_results, store, table_bytes(spark, path))
     return posting.posted_days(spark, store)
 

@@ -5,7 +5,7 @@ days and sales, registrations, presale lots, quarantined requests and lines)
 under its run folder, each staged table written once; only then does it publish, appending
 staged rows whose keys the target tables do not hold yet.  A run stopped at
 any point and started again with the same run id reuses what was staged and
-appends nothing twice.
+appends nothing twice; if a table has changed since, it starts from the tables as they are.
 
 The tables folder given to a job is read, never written: appended rows go to
 ``<run>/tables/<name>.parquet``, which together with the given folder is the new state.
@@ -30,6 +30,14 @@ TABLE_KEYS = {
 }
 
 
+INPUTS = [*TABLE_KEYS, "auction_requests", "requested_saleyards", "upload_lines"]
+
+
+def setup_dir(spark: SparkSession, job: str, tables_dir: str) -> str:
+    """The run folder of a set-up job for the tables as they are now."""
+    return run_dir(spark, job, inputs=[table_path(tables_dir, name) for name in INPUTS])
+
+
 def publish(spark: SparkSession, staged: DataFrame, target: str, keys: list[str]) -> None:
     """Append the staged rows whose keys ``target`` does not hold yet.
 
@@ -108,12 +116,12 @@ def setup_days(spark: SparkSession, tables_dir: str, out: str) -> DataFrame:
 
 def setup_auction_days(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Whole day set-up: what each newly opened day received."""
-    return setup_days(spark, tables_dir, run_dir(spark, "setup_auction_days"))
+    return setup_days(spark, tables_dir, setup_dir(spark, "setup_auction_days", tables_dir))
 
 
 def create_auctions(spark: SparkSession, tables_dir: str) -> DataFrame:
     """New sales opened from the day requests; days and sales are appended."""
-    out = run_dir(spark, "create_auctions")
+    out = setup_dir(spark, "create_auctions", tables_dir)
     db = open_tables(spark, tables_dir)
     new = _staged_auctions(db, out, db.requested_saleyards)
     _publish_all(spark, out, {"auction_days": new.days, "auctions": new.sales})
@@ -151,7 +159,7 @@ def parse_sheep_lot_files(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def register_clients(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Registrations appended from the uploaded client files of open days."""
-    out = run_dir(spark, "register_clients")
+    out = setup_dir(spark, "register_clients", tables_dir)
     db = open_tables(spark, tables_dir)
     new = _staged_auctions(db, out)
     regs, _ = _staged_registrations(db, new, out)
@@ -161,7 +169,7 @@ def register_clients(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def load_presale_lots(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Presale lots appended from the uploaded lot files of open sales."""
-    out = run_dir(spark, "load_presale_lots")
+    out = setup_dir(spark, "load_presale_lots", tables_dir)
     db = open_tables(spark, tables_dir)
     new = _staged_auctions(db, out)
     lots, _ = _staged_lots(db, new, out)

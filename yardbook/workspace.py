@@ -10,6 +10,7 @@ from __future__ import annotations
 import hashlib
 import tempfile
 import uuid
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -32,15 +33,18 @@ def shared_dir(spark: SparkSession) -> str:
     return d
 
 
-def run_dir(spark: SparkSession, job: str, run_id: str | None = None) -> str:
+def run_dir(spark: SparkSession, job: str, run_id: str | None = None, inputs: Sequence[str] = ()) -> str:
     """Folder of one run of a job.
 
     The run is named by ``run_id`` or the session's ``spark.yardbook.run.id``; a job
     started again under the same name resumes: streams read only new files and set-up jobs
-    append nothing twice.  Without a name, every run starts anew.
+    append nothing twice.  Without a name, every run starts anew.  A job that keeps what it
+    made from files or folders names them as ``inputs``: when one of them changes, or others
+    are given, its next run has a folder of its own instead of answering with old rows.
     """
     run_id = run_id or spark.conf.get("spark.yardbook.run.id", None) or uuid.uuid4().hex
-    return f"{shared_dir(spark)}/yardbook/{job}/{run_id}"
+    folder = f"{shared_dir(spark)}/yardbook/{job}/{run_id}"
+    return f"{folder}/{state_of(spark, inputs)}" if inputs else folder
 
 
 def _located(spark: SparkSession, path: str):
@@ -53,7 +57,7 @@ def _located(spark: SparkSession, path: str):
     return hpath, hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
 
 
-def state_of(spark: SparkSession, paths: list[str]) -> str:
+def state_of(spark: SparkSession, paths: Sequence[str]) -> str:
     """A name for what the files or folders at ``paths`` hold now; it changes when one of them does."""
     found = []
     for path in paths:
