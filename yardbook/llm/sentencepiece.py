@@ -28,7 +28,7 @@ MARK = "▁"
 # UTF-8 bytes of text encoded in one go.
 SLICE_BYTES = 8 << 20
 # Memory that a Python process spends on words whose ids it may need again, and pairs of pieces it remembers.
-CACHE_BYTES = 160 << 20
+CACHE_BYTES = 224 << 20
 REMEMBERED = 1_000_000
 
 
@@ -78,8 +78,8 @@ class Lattice:
             self.pairs = 0
         root, scores, follow, merges = self.root, self.scores, self.follow, self.merges
         # For each prefix of the path: its last piece, what can follow that, its score, and the
-        # pieces begun within it, as their start and how far they have come in the trie.
-        path, last, after, total, begun = "", [""], [follow[""]], [0.0], [[]]
+        # pieces begun by its end, as their start and how far they have come in the trie.
+        path, last, after, total, begun = "", [""], [follow[""]], [0.0], [[(0, root)]]
         for word in words:
             shared = len(os.path.commonprefix([path, word]))
             for states in (last, after, total, begun):
@@ -88,7 +88,7 @@ class Lattice:
             for end in range(shared, len(word)):
                 letter, going_on = word[end], []
                 best, score = letter, total[end] + self.unknown
-                for start, node in (*open_, (end, root)):
+                for start, node in open_:
                     node = node.get(letter)
                     if node is None:
                         continue
@@ -105,6 +105,7 @@ class Lattice:
                 last.append(best)
                 after.append(follow[best] if merges else None)
                 total.append(score)
+                going_on.append((end + 1, root))
                 begun.append(going_on)
                 open_ = going_on
             pieces, end = [], len(word)
