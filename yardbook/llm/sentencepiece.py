@@ -179,13 +179,14 @@ def _codec(model: bytes) -> Codec:
     return Codec(model)
 
 
-def encode_documents(docs: DataFrame, model: bytes, check: bool = False) -> DataFrame:
-    """Replace ``ids`` in ``docs`` by the SentencePiece ids of the whole ``text``; null texts have none.
+def encode_documents(docs: DataFrame, model: bytes, check: bool = False, columns: list[str] | None = None) -> DataFrame:
+    """``columns`` of ``docs`` (all if None) and ``ids``, the SentencePiece ids of the whole ``text``; null texts have none.
 
+    A column named ``ids`` in ``docs`` is replaced.
     With ``check``, ``restored`` says whether decoding the ids gives the text back.
     """
     made = ["ids", "restored"] if check else ["ids"]
-    names = [c for c in docs.columns if c not in made]
+    names = [c for c in columns or docs.columns if c not in made]
 
     def encode(tables: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         codec = _codec(model)
@@ -193,15 +194,15 @@ def encode_documents(docs: DataFrame, model: bytes, check: bool = False) -> Data
             for part in slices(pc.fill_null(table.column("text"), ""), SLICE_BYTES):
                 texts = pc.fill_null(table.column("text")[part], "").to_pylist()
                 ids, bounds = codec.encode(texts)
-                columns = [table.column(name)[part] for name in names]
-                columns.append(pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), pa.array(ids)))
+                found = [table.column(name)[part] for name in names]
+                found.append(pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), pa.array(ids)))
                 if check:
                     decoded = (codec.decode(ids[start:stop]) for start, stop in zip(bounds, bounds[1:]))
-                    columns.append(pa.array([text == other for text, other in zip(texts, decoded, strict=True)]))
-                yield pa.RecordBatch.from_arrays(columns, [*names, *made])
+                    found.append(pa.array([text == other for text, other in zip(texts, decoded, strict=True)]))
+                yield pa.RecordBatch.from_arrays(found, [*names, *made])
 
     schema = docs.select(*names).schema.add("ids", ArrayType(IntegerType()))
-    return docs.select(*names).mapInArrow(encode, schema.add("restored", "boolean") if check else schema)
+    return docs.select(*dict.fromkeys([*names, "text"])).mapInArrow(encode, schema.add("restored", "boolean") if check else schema)
 
 
 def decode_documents(docs: DataFrame, model: bytes) -> DataFrame:
@@ -225,5 +226,5 @@ def encoded_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     with open(os.path.join(os.environ["TOKENIZER_DIR"], MODEL), "rb") as file:
         model = file.read()
     docs = read_corpus(spark, tables_dir, "documents").select("doc_id", "text")
-    encoded = encode_documents(docs, model, check=True)
+    encoded = encode_documents(docs, model, check=True, columns=["doc_id"])
     return encoded.select("doc_id", "ids", F.size("ids").cast("long").alias("n_ids"), "restored")
