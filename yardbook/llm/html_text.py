@@ -9,6 +9,7 @@ of potentials are learned from labelled pages.
 from __future__ import annotations
 
 import re
+from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass, field
 from html import unescape
@@ -18,13 +19,14 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from yardbook.llm.layouts import LABELLED_PAGES
 from yardbook.llm.tables import hashed_sample, read_corpus
 
-# Pages that the potentials are learned from, at most, besides the ones below.
+# Pages that the potentials are learned from, at most, besides the labelled ones.
 SAMPLE = 500
 
 _TAG = re.compile(
-    r"<!--.*?(?:-->|\Z)"
+    r"<!--(?:-?>|.*?(?:--!?>|\Z))"
     # A self-closed <svg/> is empty; the other elements cannot be closed that way.
     r"|<svg(?=[\s/])(?:[^>\"']++|\"[^\"]*+\"|'[^']*+')*+(?<=/)>"
     r"|<(?P<raw>script|style|noscript|template|textarea|title|iframe|svg|select)(?=[\s/>])[^>]*+>.*?(?:</(?P=raw)\s*+>|\Z)"
@@ -34,50 +36,51 @@ _TAG = re.compile(
     re.DOTALL | re.IGNORECASE,
 )
 _NAMED = re.compile(r"(?:class|id|role)\s*=\s*(\"[^\"]*\"|'[^']*'|[^\s>]+)", re.IGNORECASE)
-_WORD = re.compile(r"[a-z]+")
-
-INLINE = set(
-    "a abbr acronym b bdi bdo big cite code data del dfn em font i img input ins kbd label mark q ruby s samp small "
-    "span strike strong sub sup time tt u var wbr br".split()
+# Words of a name, also of one like mainContent.
+_WORD = re.compile(r"[A-Z]+(?![a-z])|[A-Z]?[a-z]+")
+
+# Elements that stand apart from the text around them; all others, unknown ones too, are part of a line.
+BLOCK = set(
+    "address article aside blockquote body button caption center dd details dialog dir div dl dt fieldset figcaption figure footer form "
+    "h1 h2 h3 h4 h5 h6 head header hgroup hr html legend li main menu nav ol optgroup option p pre search section summary table tbody td "
+    "tfoot th thead tr ul".split()
 )
-VOID = set("area base br col embed hr img input link meta param source track wbr".split())
 TEXT_TAGS = set("p h1 h2 h3 h4 h5 h6 blockquote pre figcaption dd dt td th".split())
 # A start tag closes an open element of these kinds, up to the nearest container.
 CLOSES = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"}, "th": {"td", "th"}}
 
 MAIN_TAGS = {"article", "main"}
 SIDE_TAGS = set("nav header footer aside form menu dialog button fieldset".split())
+# Those of them that may also hold a title or the whole page.
+LOOSE_TAGS = {"header", "form", "fieldset"}
 MAIN_WORDS = set("article main content post entry story body text".split())
 SIDE_WORDS = set(
-    "ad ads advert adverts advertisement banner breadcrumb breadcrumbs comment comments cookie cookies consent copyright "
-    "disclaimer footer form header legal login masthead menu modal nav navbar navigation newsletter notice overlay pagination "
-    "popup promo recommended related reply respond search share sidebar signup social sponsor sponsored subscribe "
-    "toolbar widget".split()
+    "ad ads advert adverts advertisement banner breadcrumb breadcrumbs cookie cookies consent copyright disclaimer footer form header legal "
+    "login masthead menu modal nav navbar navigation newsletter notice overlay pagination popup promo recommended related search share "
+    "sidebar signup social sponsor sponsored subscribe toolbar widget".split()
 )
+TALK_WORDS = set("comment comments disqus reply replies respond".split())
+# Names of readers' comments, but also of chapters.
+UNSURE_WORDS = set("discussion feedback responses".split())
+# What follows these in a name, as in has-comments, is something else on the page.
+RELATING_WORDS = set("has with without no".split())
+
 
-# Made-up pages: "y" marks an element whose text is main content, "n" one inside it that is not.
-LABELLED_PAGES = [
-    """<body><header class="masthead"><h1>Site name</h1></header><div class="menu"><ul><li><a>Home</a><li><a>News</a></ul></div>
-    <div id="content" y><h2>A long title</h2><p>The first paragraph, with some words.</p><p>Another one, which is longer.</p>
-    <div class="share" n><a>Share</a></div></div><div class="sidebar"><h3>Related</h3><p>Some other story</p></div></body>""",
-    """<body><div class="cookie-notice"><p>This site stores data. Please agree to go on.</p></div><article y><header y><h1>Title</h1>
-    </header><p>Text of the story, sentence one.</p><blockquote>Quoted words.</blockquote><ul><li>One point</li></ul>
-    <aside n><p>Read this too</p></aside><form n><p>Sign up</p></form></article><section class="comments"><h2>Comments</h2>
-    <article class="comment"><p>I liked this story, well done.</p></article></section><footer><p>Copyright</p></footer></body>""",
-    """<body><table><tr><td class="nav"><a>One</a> <a>Two</a></td><td y><p>Body text in a table, as on old pages.</p><p>More of it here.</p>
-    </td></tr></table><div class="footer">All rights reserved</div></body>""",
-    """<body><main y><h1>Name</h1><section><p>Words, and more words.</p></section><div class="ad" n>Buy this now</div><p>And an end.</p></main>
-    <div class="widget"><p>Latest posts</p></div><div class="comments"><div><p>A reader wrote this, at some length.</p></div></div></body>""",
-    """<body><div><div><h1 y>Title</h1><p y>Plain page without any names, only paragraphs.</p><p y>It has a second one.</p></div></div>
-    <div><a>Contact</a> <a>Imprint</a></div></body>""",
-    """<body><p y>Only a paragraph of text here, nothing else.</p></body>""",
-    """<body><div y>Text right in a division, without paragraphs, over many words.<br>And a line.</div><nav><a>Up</a></nav></body>""",
-]
+def words_of_names(attrs: str) -> set[str]:
+    """The words of an element's classes, id and role that say what it is itself."""
+    words = set()
+    for value in _NAMED.findall(attrs):
+        for name in value.strip("\"'").split():
+            for word in _WORD.findall(name):
+                if word.lower() in RELATING_WORDS:
+                    break
+                words.add(word.lower())
+    return words
 
 
 @dataclass
 class Node:
-    """A block element; ``text`` has the runs of text directly in it, with their order in the page."""
+    """A block element; ``chars`` counts the characters of text directly in it, ``linked`` those in links."""
 
     tag: str
     parent: int
@@ -98,6 +101,7 @@ def parse(html: str | None) -> Page:
     html = html or ""
     nodes, blocks, parts = [Node("html", -1)], [], []
     open_nodes, link, at = [0], False, 0
+    open_tags = Counter()
 
     def flush() -> None:
         if parts and (text := " ".join(unescape("".join(parts)).split())):
@@ -115,40 +119,44 @@ def parse(html: str | None) -> Page:
         add(html[at : match.start()])
         at = match.end()
         name = (match["name"] or "").lower()
-        if name in INLINE:
+        if name not in BLOCK:
             if name == "a":
                 link = not match["end"]
             elif name == "br":
                 parts.append(" ")
             continue
-        if not name:
-            continue
         flush()
         link = False
         if match["end"]:
-            depth = next((d for d in range(len(open_nodes) - 1, 0, -1) if nodes[open_nodes[d]].tag == name), 0)
-            if depth:
-                del open_nodes[depth:]
+            while open_tags[name]:
+                closed = nodes[open_nodes.pop()].tag
+                open_tags[closed] -= 1
+                if closed == name:
+                    break
             continue
         ended = CLOSES.get(name, set())
         if nodes[open_nodes[-1]].tag == "p" or nodes[open_nodes[-1]].tag in ended:
-            open_nodes.pop()
-        if name in VOID or name in ("html", "body", "head"):
+            open_tags[nodes[open_nodes.pop()].tag] -= 1
+        if name in ("hr", "html", "body", "head"):
             continue
         attrs = match["attrs"]
-        words = {word for value in _NAMED.findall(attrs) for word in _WORD.findall(value.lower())} if attrs else set()
-        nodes.append(Node(name, open_nodes[-1], words, attrs))
+        nodes.append(Node(name, open_nodes[-1], words_of_names(attrs) if attrs else set(), attrs))
         open_nodes.append(len(nodes) - 1)
+        open_tags[name] += 1
     add(html[at:])
     flush()
     return Page(nodes, blocks)
 
 
-FEATURES = 11
+FEATURES = 17
 
 
 def features(page: Page, named: bool = True) -> np.ndarray:
-    """One row per element.  Without ``named``, tags that say what they hold count as plain divisions."""
+    """One row per element.  Without ``named``, tags that say what they hold count as plain divisions.
+
+    Names alone don't decide: an element named for a sidebar or a form that holds most of the
+    page's text is likely the frame around it.
+    """
     count = len(page.nodes)
     chars, linked = np.array([n.chars for n in page.nodes], float), np.array([n.linked for n in page.nodes], float)
     for at in range(count - 1, 0, -1):
@@ -156,40 +164,50 @@ def features(page: Page, named: bool = True) -> np.ndarray:
         linked[page.nodes[at].parent] += linked[at]
     rows = np.zeros((count, FEATURES))
     for at, node in enumerate(page.nodes):
-        side, main = bool(node.names & SIDE_WORDS), bool(node.names & MAIN_WORDS)
-        rows[at, :8] = (
+        side, main, talk = bool(node.names & SIDE_WORDS), bool(node.names & MAIN_WORDS), bool(node.names & TALK_WORDS)
+        side_tag = named and node.tag in SIDE_TAGS
+        rows[at, :12] = (
             1,
             named and node.tag in MAIN_TAGS,
-            named and node.tag in SIDE_TAGS,
-            side,
-            main and not side,
+            side_tag,
+            side and not main,
+            main and not (side or talk),
+            main and (side or talk),
+            talk and not main,
+            bool(node.names & UNSURE_WORDS),
             node.tag in TEXT_TAGS,
             node.tag in ("li", "ul", "ol"),
             node.chars > 0,
+            (side or (side_tag and node.tag in LOOSE_TAGS)) and not talk,
         )
-    rows[:, 8] = linked / np.maximum(chars, 1)
-    rows[:, 9] = np.log1p(chars) / 5
-    rows[0, 10] = 1
+    share = (chars - linked) / max(chars[0] - linked[0], 1)
+    rows[:, 11] *= share**3
+    rows[:, 12] = share
+    rows[:, 13] = linked / np.maximum(chars, 1)
+    rows[:, 14] = np.log1p(chars) / 5
+    rows[0, 15] = 1
+    rows[:, 16] = [named and node.tag in LOOSE_TAGS for node in page.nodes]
     return rows
 
 
 AROUND, CONTENT, ASIDE = range(3)
 
 
-def labels(page: Page) -> np.ndarray | None:
-    """The state of each element of a labelled page, or as tags that name their content tell; None if nothing does.
+def labels(page: Page, marked: bool = False) -> np.ndarray | None:
+    """The state of each element, by its marks if the page is ``marked``, else as tags that name their content tell.
 
-    Elements are content, or around content, or aside from it.
+    Elements are content, or around content, or aside from it.  None if no element is content.
     """
-    states = np.full(len(page.nodes), ASIDE)
-    for at, node in enumerate(page.nodes):
-        marks = node.attrs.split()
-        if "y" in marks or "n" in marks:
-            content = "y" in marks
-        elif node.tag in SIDE_TAGS or node.names & SIDE_WORDS:
-            content = False
+    states, apart = np.full(len(page.nodes), ASIDE), [False] * len(page.nodes)
+    for at, node in enumerate(page.nodes[1:], 1):
+        inherited = states[node.parent] == CONTENT
+        if marked:
+            marks = node.attrs.split()
+            content = "y" in marks or (inherited and "n" not in marks)
         else:
-            content = node.tag in MAIN_TAGS or (at > 0 and states[node.parent] == CONTENT)
+            named_apart = node.names & (SIDE_WORDS | TALK_WORDS) and not node.names & MAIN_WORDS
+            apart[at] = apart[node.parent] or node.tag in SIDE_TAGS or bool(named_apart)
+            content = not apart[at] and (inherited or node.tag in MAIN_TAGS)
         states[at] = CONTENT if content else ASIDE
     for at in range(len(page.nodes) - 1, 0, -1):
         parent = page.nodes[at].parent
@@ -243,15 +261,16 @@ class TreeModel:
 
 
 def fit(pages: list[str]) -> TreeModel:
-    """Learn the potentials from labelled pages, in which some tag or mark says what is content.
+    """Learn the potentials from ``LABELLED_PAGES`` and from pages in which some tag says what is content.
 
     Each page is used twice, the second time as if its telling tags were plain divisions,
     so that pages without such tags can be read too.  Pages that tell nothing are skipped.
     """
     rows, known, weight, pairs = [], [], [], np.full((3, 3), 0.002)
-    for given, share in [*((p, 1.0) for p in pages), *((p, max(1.0, len(pages) / 7)) for p in LABELLED_PAGES)]:
+    share_of_labelled = max(1.0, len(pages) / len(LABELLED_PAGES))
+    for given, share, marked in [*((p, 1.0, False) for p in pages), *((p, share_of_labelled, True) for p in LABELLED_PAGES)]:
         page = parse(given)
-        if (states := labels(page)) is None:
+        if (states := labels(page, marked)) is None:
             continue
         for named, part in ((True, 0.8), (False, 0.2)):
             rows.append(features(page, named))
