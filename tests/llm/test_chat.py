@@ -39,6 +39,24 @@ def test_best_branches_of_a_tree(spark, tmp_path):
     assert {" ".join(t.text for t in r.turns) for r in best} == {"m1 m2 m4", "m1 m3 m6"}
 
 
+def spoken(nodes, folder, spark):
+    rows = [(0, n, p, "user", f"m{n}", 0.0) for n, p in nodes]
+    df = spark.createDataFrame(rows, "conv_id int, node long, parent long, role string, text string, score double")
+    return sorted(" ".join(t.text for t in r.turns) for r in read_back(format_trees(df, str(folder))).collect())
+
+
+def test_answers_to_missing_messages_are_roots(spark, tmp_path):
+    # 90 has one answer and 91 has two; neither is in the table.
+    nodes = [(1, 90), (2, 1), (3, 2), (4, 91), (5, 91), (6, 5)]
+    assert spoken(nodes, tmp_path, spark) == ["m1 m2 m3", "m4", "m5 m6"]
+
+
+def test_circles_start_at_their_smallest_node(spark, tmp_path):
+    # A plain circle, one that forks with a smaller node below it, a message that answers itself, and a tree.
+    nodes = [(12, 10), (11, 12), (10, 11), (22, 20), (21, 22), (20, 21), (5, 21), (6, 5), (30, 30), (40, None), (41, 40)]
+    assert spoken(nodes, tmp_path, spark) == ["m10 m12 m11", "m20 m22 m21 m5 m6", "m30", "m40 m41"]
+
+
 def test_empty_table(spark, tmp_path):
     df = spark.createDataFrame([], "conv_id long, turn long, role string, text string")
     assert conversation_digests(df, str(tmp_path)).collect() == []
