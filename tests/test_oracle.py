@@ -11,7 +11,7 @@ import pytest
 
 from tests.oracle import assert_same
 
-MODULES = ["reports", "ledger", "parties", "lots", "validation", "results", "audit", "streams", "sales", "trace"]
+MODULES = ["reports", "ledger", "parties", "lots", "validation", "results", "audit", "streams", "sales", "trace", "statements", "cleaning"]
 
 
 def _pairs():

@@ -16,9 +16,9 @@ import sys
 
 from pyspark.sql import SparkSession
 
-from yardbook.plans import audit, ledger, lots, parties, reports, results, sales, setup, streams, trace, validation
+from yardbook.plans import audit, cleaning, ledger, lots, parties, reports, results, sales, setup, statements, streams, trace, validation
 
-_MODULES = [reports, ledger, parties, lots, validation, results, audit, setup, streams, sales, trace]
+_MODULES = [reports, ledger, parties, lots, validation, results, audit, setup, streams, sales, statements, cleaning, trace]
 
 
 def jobs() -> dict[str, object]:
