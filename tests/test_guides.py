@@ -2,6 +2,7 @@
 
 import datetime as dt
 import random
+import re
 from decimal import ROUND_HALF_UP, Decimal
 from statistics import median
 
@@ -51,3 +52,15 @@ def test_equals_the_median_of_comparable_lots(spark):
         expected.append((lot["sale_id"], lot["lot_number"], lot["breed"], len(prices), guide))
     assert sorted(((r.sale_id, r.lot_number, r.breed, r.comparable_lots, r.guide_price) for r in got), key=repr) == sorted(expected, key=repr)
     assert sum(guide is not None for *_, guide in expected) > 50
+
+
+def test_lots_and_wanted_dates_meet_by_equal_keys_only(spark, capsys):
+    days = frame(spark, "auction_days", [{"day_id": i, "auction_date": dt.date(2020, 1, i), "saleyard": "Yard"} for i in (1, 2)])
+    sales = frame(spark, "auctions", [{"sale_id": f"C{i}", "species": "cattle", "day_id": i, "start_time": ""} for i in (1, 2)])
+    prices = ["1.00", "9.01", None]
+    lots = [_lot("cattle", 1 if p else 2, i, 1, None, p, breed="Angus", sex="B") for i, p in enumerate(prices)]
+    guide = reserve_guide(frame(spark, "lots", lots), sales, days)
+    guide.explain()
+    joins = re.findall(r"\w*Join .*", capsys.readouterr().out)
+    assert joins and not [j for j in joins if re.search(r" [<>]=? ", j)]
+    assert [(r.comparable_lots, r.guide_price) for r in guide.collect()] == [(2, Decimal("5.01"))]
