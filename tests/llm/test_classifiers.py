@@ -28,6 +28,16 @@ def test_quality_of_odd_rows(spark):
     assert score_quality(docs.limit(0), learn_quality(docs, labels)).collect() == []
 
 
+def test_quality_is_learned_from_every_label(spark):
+    # Made-up texts; the bad ones are those whose ids have the largest hashes.
+    place = F.pmod(F.xxhash64("doc_id"), F.lit(1 << 30))
+    docs = spark.range(22_000).select(F.col("id").alias("doc_id")).withColumn("bad", place > int(0.96 * (1 << 30)))
+    docs = docs.withColumn("text", F.when(F.col("bad"), "## 404 || >> $$").otherwise(F.concat(F.lit("The sale went well on day "), "doc_id")))
+    labels = docs.select("doc_id", (~F.col("bad")).cast("int").alias("quality"))
+    scored = score_quality(docs, learn_quality(docs, labels))
+    assert scored.where((F.col("quality_score") < 0.5) != F.col("bad")).count() == 0
+
+
 def test_held_out_languages(spark, data_root):
     tables = os.path.join(data_root, "sf0.01")
     found = document_languages(spark, tables).where("held_out").join(read_corpus(spark, tables, "documents"), "doc_id")

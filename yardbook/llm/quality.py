@@ -3,7 +3,8 @@
 The probability that one document is better than another is the logistic function of the
 difference of their scores.  Scores are linear in what a text looks like: how often each
 kind of character follows each other kind, and how varied its words are.  The weights are
-learned from pairs of a good and a bad document; the score's cut is a quantile.
+learned from pairs of a good and a bad document, in blocks of all labelled documents side by
+side, and averaged; the score's cut is a quantile over all of them.
 """
 
 from __future__ import annotations
@@ -16,16 +17,23 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from yardbook.llm.tables import hashed_sample, held_apart, read_corpus
+from yardbook.llm.tables import held_apart, read_corpus
 from yardbook.llm.words import batches, word_hashes
-
-# Labelled documents that the weights are learned from, at most.
-SAMPLE = 20_000
+from yardbook.operators.joins import broadcast_if_small
+from yardbook.workspace import cut_lineage, run_dir
+
+# Labelled documents that one task learns from together, and how many of each kind it needs.
+BLOCK_ROWS = 20_000
+LEAST_OF_A_KIND = 50
+# Labels up to this number go to the texts; more than that meet them by shuffle.
+LABELS_SENT = 2_000_000
 STEPS = 400
 PAIRS = 4096
 
 _KINDS = ["\n\r\x0b\f", " \t", "0123456789", ".", ",;:", "!", "?", "'\"", "|", "#%&$*@^~+=<>\\/_`", "()[]{}", "-"]
 KINDS = len(_KINDS) + 3
+# Numbers that describe a text.
+WIDTH = KINDS * KINDS + 4
 
 
 def _kind_of_byte() -> np.ndarray:
@@ -55,31 +63,23 @@ def features(texts: list[bytes]) -> np.ndarray:
 
 @dataclass
 class QualityModel:
-    """Weights of the standardised features and the score that parts good from bad."""
+    """Weights of the features and the sum that parts good from bad."""
 
-    mean: np.ndarray
-    scale: np.ndarray
     weights: np.ndarray
     cut: float
 
     def score(self, rows: np.ndarray) -> np.ndarray:
         """Between 0 and 1; 0.5 at the cut."""
-        ranks = ((rows - self.mean) / self.scale) @ self.weights
-        return 1 / (1 + np.exp(-np.clip(ranks - self.cut, -30, 30)))
+        return 1 / (1 + np.exp(-np.clip(rows @ self.weights - self.cut, -30, 30)))
 
 
-def fit(rows: np.ndarray, good: np.ndarray, seed: int = 6) -> QualityModel:
-    """Learn from the features of documents and whether each is good.
+def fit(rows: np.ndarray, good: np.ndarray, seed: int = 6) -> np.ndarray:
+    """Learn the weights of features from documents of which some are good and some are not.
 
-    Pairs of a good and a bad document are drawn anew for every step.  The cut is the
-    quantile of the scores at the share of bad documents.  With one kind only, every
-    document counts as that kind; with no rows, as good.
+    Pairs of a good and a bad document are drawn anew for every step.
     """
-    width = rows.shape[1] if rows.size else KINDS * KINDS + 4
-    if good.all() or not good.any():
-        return QualityModel(np.zeros(width), np.ones(width), np.zeros(width), -1.0 if good.all() else 1.0)
     mean, scale = rows.mean(axis=0), rows.std(axis=0) + 0.01
-    scaled = (rows - mean) / scale
+    scaled, width = (rows - mean) / scale, rows.shape[1]
     best, worst = np.flatnonzero(good), np.flatnonzero(~good)
     random = np.random.default_rng(seed)
     weights, speed, size = np.zeros(width), np.zeros(width), np.zeros(width)
@@ -89,30 +89,70 @@ def fit(rows: np.ndarray, good: np.ndarray, seed: int = 6) -> QualityModel:
         slope = -(wrong @ gaps) / PAIRS + 1e-3 * weights
         speed, size = 0.9 * speed + 0.1 * slope, 0.99 * size + 0.01 * slope**2
         weights -= 0.05 * (speed / (1 - 0.9**step)) / (np.sqrt(size / (1 - 0.99**step)) + 1e-8)
-    ranks = np.sort(scaled @ weights)
-    return QualityModel(mean, scale, weights, float(ranks[len(worst) - 1 : len(worst) + 1].mean()))
+    return weights / scale
+
+
+def _unpacked(column: pa.Array | pa.ChunkedArray) -> np.ndarray:
+    return np.frombuffer(b"".join(column.to_pylist()), np.float32).reshape(-1, WIDTH).astype(np.float64)
 
 
-def learn_quality(docs: DataFrame, labels: DataFrame, sample: int = SAMPLE) -> QualityModel:
-    """Learn from the documents that ``labels`` marks with ``quality`` 1 or 0.
+def _mean_weights(marked: DataFrame, counts: dict[int, int]) -> np.ndarray:
+    """The weights that blocks of the marked documents give, each counting by its documents.
 
-    At most ``sample`` of them are used, those with the smallest hashes of ``doc_id``; all
-    if there are fewer.  A document labelled both ways is used both ways.
+    Hashes deal the documents to blocks.  If one kind is too rare for that, its documents go
+    to every block, so that all others find their pairs.
+    """
+    blocks = -(-sum(counts.values()) // BLOCK_ROWS)
+    rare = min(counts, key=counts.get)
+    own = F.array(F.pmod("place", F.lit(blocks)))
+    if counts[rare] < LEAST_OF_A_KIND * blocks:
+        own = F.when(F.col("quality") == rare, F.sequence(F.lit(0).cast("long"), F.lit(blocks - 1).cast("long"))).otherwise(own)
+
+    def learn(table: pa.Table) -> pa.Table:
+        table = table.sort_by("place")
+        good = table.column("quality").to_numpy() == 1
+        found = fit(_unpacked(table.column("features")), good) if good.any() and not good.all() else np.zeros(WIDTH)
+        return pa.table({"weights": [found.tolist()], "documents": [len(good)]})
+
+    dealt = marked.withColumn("block", F.explode(own)).groupBy("block")
+    parts = dealt.applyInArrow(learn, "weights array<double>, documents long").orderBy("documents", "weights").collect()
+    return np.average([r.weights for r in parts], axis=0, weights=[r.documents for r in parts])
+
+
+def learn_quality(docs: DataFrame, labels: DataFrame) -> QualityModel:
+    """Learn from all documents that ``labels`` marks with ``quality`` 1 or 0.
+
+    A document labelled both ways is used both ways.  The cut is the quantile of the sums at
+    the share of bad documents.  With one kind only, every document counts as that kind; with
+    none marked, as good.
     """
-    marked = labels.where("quality is not null and doc_id is not null").select("doc_id", "quality").distinct()
-    chosen = hashed_sample(marked, "doc_id", sample)
 
     def measure(tables: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for table in tables:
             for at, run in batches(table.column("text")):
-                values = pa.array(features(run).tolist(), pa.list_(pa.float64()))
-                quality = table.column("quality").slice(at, len(run))
-                yield pa.RecordBatch.from_arrays([quality, values], ["quality", "features"])
-
-    texts = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").select("quality", "text")
-    rows = texts.mapInArrow(measure, "quality int, features array<double>").toArrow()
-    good = rows.column("quality").to_numpy() == 1
-    return fit(np.array(rows.column("features").to_pylist(), np.float64), good)
+                values = pa.array([row.tobytes() for row in features(run).astype(np.float32)], pa.binary())
+                columns = [table.column(name).slice(at, len(run)) for name in ("place", "quality")]
+                yield pa.RecordBatch.from_arrays([*columns, values], ["place", "quality", "features"])
+
+    marks = labels.where("quality is not null and doc_id is not null")
+    marks = marks.select("doc_id", (F.col("quality") == 1).cast("int").alias("quality")).distinct()
+    texts = docs.select("doc_id", "text").join(broadcast_if_small(marks, LABELS_SENT), "doc_id")
+    texts = texts.select(F.xxhash64("doc_id").alias("place"), "quality", "text")
+    folder = run_dir(docs.sparkSession, "quality")
+    marked = cut_lineage(texts.mapInArrow(measure, "place long, quality int, features binary"), f"{folder}/features")
+    counts = {r.quality: r["count"] for r in marked.groupBy("quality").count().collect()}
+    if len(counts) < 2:
+        return QualityModel(np.zeros(WIDTH), 1.0 if 0 in counts else -1.0)
+    weights = _mean_weights(marked, counts)
+
+    def rank(tables: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for table in tables:
+            yield pa.RecordBatch.from_arrays([pa.array(_unpacked(table.column("features")) @ weights)], ["rank"])
+
+    # The worst of the good and the best of the bad, if the sums part them.
+    shares = [(counts[0] + side) / sum(counts.values()) for side in (-0.5, 0.5)]
+    edges = marked.mapInArrow(rank, "rank double").agg(F.percentile_approx("rank", shares, 1_000_000)).first()[0]
+    return QualityModel(weights, sum(edges) / 2)
 
 
 def score_quality(docs: DataFrame, model: QualityModel, columns: list[str] | None = None) -> DataFrame:
