@@ -21,15 +21,14 @@ from pyspark.sql import functions as F
 from yardbook.functions import canon, lot_price
 from yardbook.functions.columns import MONEY
 from yardbook.operators.joins import broadcast_if_small
-from yardbook.operators.lots import distinct_lots
 from yardbook.operators.results import RESULT_COLUMNS
 from yardbook.sources.tables import LOT_COLUMNS
 from yardbook.workspace import cut_lineage, is_complete, list_dirs, write_once
 
 KEY = ["sale_key", "lot_key"]
 DAYS = f"entry_date date, entries long, unknown_entries long, value_change {MONEY}"
-# Bytes of the lots table that one block holds, more or less.
-BLOCK_BYTES = 64 * 1024 * 1024
+# Bytes of the lots table that one block holds, more or less; a task sorts a block in memory.
+BLOCK_BYTES = 4 * 1024 * 1024
 
 
 def _keyed(rows: DataFrame, blocks: int) -> DataFrame:
@@ -44,11 +43,13 @@ def open_store(lots: DataFrame, store: str, lots_bytes: int) -> DataFrame:
     Beside its current results, a lot keeps its price from before any entry, and the time and
     id of the entry that it shows.
     """
-    rows = _keyed(distinct_lots(lots), max(1, lots_bytes // BLOCK_BYTES))
+    blocks = max(1, lots_bytes // BLOCK_BYTES)
+    # Copies share a block, so they are found where the block is written.
+    rows = _keyed(lots.select(*LOT_COLUMNS), blocks).repartition(blocks, "block").distinct()
     first = {"first_price": lot_price(), "posted": F.lit(None).cast("struct<entered_at: timestamp, entry_id: long>")}
     path = f"{store}/lots"
     if not is_complete(lots.sparkSession, path):
-        rows.withColumns(first).repartition("block").write.mode("overwrite").partitionBy("block").parquet(path)
+        rows.withColumns(first).write.mode("overwrite").partitionBy("block").parquet(path)
     return lots.sparkSession.read.parquet(path)
 
 
@@ -81,18 +82,29 @@ def _value_changes(entries: DataFrame, lots: DataFrame) -> DataFrame:
     return values.select("entry_date", (F.col("value") - before).cast(MONEY).alias("change"))
 
 
-def _repost(lots: DataFrame, entries: DataFrame) -> DataFrame:
-    """The lots with the results of their last entry, unless they show a later one."""
+def _repost(lots: DataFrame, entries: DataFrame, blocks: int, path: str) -> DataFrame:
+    """Write the lots with the results of their last entry, unless they show a later one, to ``path``.
+
+    Lots and entries meet by block, so that the lots are dealt out once for both the join and the files.
+    """
     order = F.struct(F.struct("entered_at", "entry_id").alias("posted"), *RESULT_COLUMNS)
-    last = entries.groupBy(*KEY).agg(F.max(order).alias("last"))
+    last = entries.groupBy("block", *KEY).agg(F.max(order).alias("last")).repartition(blocks, "block")
     newer = F.coalesce(F.col("last.posted") > F.col("posted"), F.col("last").isNotNull() & F.col("posted").isNull())
     changed = {c: F.when(newer, F.col(f"last.{c}")).otherwise(F.col(c)) for c in [*RESULT_COLUMNS, "posted"]}
-    return lots.join(last, KEY, "left").withColumns(changed).select(*lots.columns)
+    merged = lots.repartition(blocks, "block").join(last, ["block", *KEY], "left").withColumns(changed).select(*lots.columns)
+    spark, setting = lots.sparkSession, "spark.sql.requireAllClusterKeysForCoPartition"
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, "false")
+    try:
+        merged.write.mode("overwrite").partitionBy("block").parquet(path)
+    finally:
+        spark.conf.set(setting, before)
+    return spark.read.parquet(path)
 
 
 def _write_blocks(spark: SparkSession, store: str, batch: int) -> None:
     """Put the blocks that a batch renewed in the place of the old ones; all others keep their files."""
-    renewed = spark.read.parquet(f"{store}/renewed/batch={batch}").repartition("block")
+    renewed = spark.read.parquet(f"{store}/renewed/batch={batch}")
     renewed.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("block").parquet(f"{store}/lots")
 
 
@@ -118,7 +130,10 @@ def post_entries(lots: DataFrame, entries: DataFrame, store: str, lots_bytes: in
 
     named = broadcast_if_small(fresh.select(*KEY).distinct())
     touched = [r.block for r in fresh.select("block").distinct().collect()]
-    own_lots = cut_lineage(stored.where(F.col("block").isin(touched)).join(named, KEY, "left_semi"), f"{store}/named/batch={batch}")
+    renewed = _repost(stored.where(F.col("block").isin(touched)), fresh, blocks, f"{store}/renewed/batch={batch}")
+    # Lots that an entry names show one now.
+    own_lots = renewed.where("posted is not null").select(*KEY, "species", "quantity", "avg_weight_kg", "first_price")
+    own_lots = cut_lineage(own_lots.join(named, KEY, "left_semi"), f"{store}/named/batch={batch}")
     unknown = fresh.join(own_lots.select(*KEY).distinct(), KEY, "left_anti")
     unknown = cut_lineage(unknown.withColumn("reason", F.lit("unknown lot")), f"{store}/quarantine/batch={batch}")
 
@@ -134,7 +149,6 @@ def post_entries(lots: DataFrame, entries: DataFrame, store: str, lots_bytes: in
     sums = [F.sum(c).alias(c) for c in ("entries", "unknown_entries")] + [F.sum("value_change").cast(MONEY).alias("value_change")]
     days = parts[0].union(parts[1]).union(parts[2]).groupBy("entry_date").agg(*sums)
 
-    cut_lineage(_repost(stored.where(F.col("block").isin(touched)), fresh), f"{store}/renewed/batch={batch}")
     _write_blocks(spark, store, batch)
     write_once(days, f"{store}/days/batch={batch}")
 

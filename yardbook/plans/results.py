@@ -55,7 +55,8 @@ def post_results_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
     entries that have come in since.  If the lots table itself has changed, all is posted anew.
     """
     db, path = open_tables(spark, tables_dir), table_path(tables_dir, "lots")
-    store = run_dir(spark, "post_results_daily", inputs=[path])
+    # A store keeps the size of its blocks; with another size, a new one is made.
+    store = f"{run_dir(spark, 'post_results_daily', inputs=[path])}/{posting.BLOCK_BYTES}"
     posting.post_entries(db.lots, db.lot_results, store, table_bytes(spark, path))
     return posting.posted_days(spark, store)
 
