@@ -61,8 +61,8 @@ def delete_lot(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spark.read.parquet(path).select(*LOT_COLUMNS)
 
 
-# Bytes on disk each file of the clustered copy should hold.
-CLUSTERED_FILE_BYTES = 256 * 1024 * 1024
+# Bytes on disk each file of the clustered copy should hold; a task sorts one in memory.
+CLUSTERED_FILE_BYTES = 32 * 1024 * 1024
 
 
 def _write_layout(spark: SparkSession, tables_dir: str, path: str) -> None:
