@@ -146,6 +146,16 @@ def test_dedupe_stream_counts_a_hot_group_once(spark):
     rows = spark.read.parquet(f"{out}/rows")
     assert rows.count() == 201
     assert rows.where("k = 1").count() == 1
+    # One state holds each different row once.
+    assert [state["numRowsTotal"] for state in q.lastProgress["stateOperators"]] == [201]
+
+
+def test_digests_tell_similar_rows_apart(spark):
+    from yardbook.streaming.common import _digest
+
+    rows = [("a", "b"), ("ab", ""), ("", "ab"), ("a", None), (None, "a"), (None, None), ("-", None), ("1:a", "b"), ("a", "1:b")]
+    frame = spark.createDataFrame(rows, "x string, y string")
+    assert frame.select(_digest(["x", "y"])).distinct().count() == len(rows)
 
 
 def test_compaction_leaves_a_batch_that_is_being_written(spark):
