@@ -6,12 +6,13 @@ import shutil
 import tempfile
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.oracle import canonical
 from yardbook.operators.audit import audit_access
 from yardbook.operators.ledger import attendance, client_totals, day_ledger
 from yardbook.plans.ledger import AS_OF
-from yardbook.sources.tables import read_table
+from yardbook.sources.tables import LOTS, read_table
 from yardbook.streaming.attendance import current_attendance, start_attendance_stream
 from yardbook.streaming.audit import audited, start_audit_stream
 from yardbook.operators.validation import unresolved_lot_parties
@@ -158,6 +159,22 @@ def test_digests_tell_similar_rows_apart(spark):
     assert frame.select(_digest(["x", "y"])).distinct().count() == len(rows)
 
 
+def test_lots_without_a_seller_are_rejected_and_unknown_paddles_listed_once(spark):
+    src, out = tempfile.mkdtemp(prefix="landing-"), tempfile.mkdtemp(prefix="ledger-")
+    # Made-up lots: paddles 1 and 2 are registered on day 1 only.
+    lots = [("known", 1, 1, 2), ("no buyer", 1, 1, None), ("no seller", 1, None, 2), ("strange", 1, 9, 9), ("other day", 2, 1, 2)]
+    named = spark.createDataFrame(lots, "lot_number string, day_id long, seller_paddle int, buyer_paddle int")
+    missing = [f for f in LOTS.fields if f.name not in named.columns]
+    named.select("*", *[F.lit(None).cast(f.dataType).alias(f.name) for f in missing]).write.parquet(f"{src}/lots.parquet")
+    regs = spark.createDataFrame([(1, 1, "A"), (1, 2, "B")], "day_id long, paddle int, client_id string")
+    clients = spark.createDataFrame([("A",), ("B",)], "client_id string")
+    paths = LedgerPaths(out)
+    await_all(start_ledger_streams(table_stream(spark, src, "lots"), regs, clients, paths))
+    assert {r.lot_number for r in spark.read.parquet(paths.rejects).collect()} == {"no seller", "strange", "other day"}
+    unknown = spark.read.parquet(paths.unknown_paddles).collect()
+    assert {r.day_id: sorted(r.unknown) for r in unknown} == {1: [9], 2: [1, 2]}
+
+
 def test_compaction_leaves_a_batch_that_is_being_written(spark):
     root = tempfile.mkdtemp(prefix="batches-") + "/values"
     schema = "k string, v int"

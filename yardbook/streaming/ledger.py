@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from yardbook.functions.columns import MONEY
+from yardbook.operators.joins import broadcast_if_small
 from yardbook.operators.ledger import ledger_from_amounts, paddle_amounts, paddle_sides
 from yardbook.operators.lots import with_price
 from yardbook.operators.parties import client_ids, resolved_paddles
@@ -42,6 +43,10 @@ class LedgerPaths:
     def rejects(self) -> str:
         return f"{self.root}/unresolved_lots"
 
+    @property
+    def unknown_paddles(self) -> str:
+        return f"{self.root}/unknown_paddles"
+
     @property
     def new_lots(self) -> str:
         return f"{self.root}/new_lots"
@@ -128,16 +133,23 @@ def start_ledger_streams(
 def start_unresolved_stream(
     new_lots: DataFrame, paddles: DataFrame, paths: LedgerPaths, available_now: bool = True
 ) -> StreamingQuery:
-    """Write first-seen lots whose seller or buyer paddle resolves to nobody."""
-    known = paddles.select("day_id", "paddle", F.lit(True).alias("ok"))
+    """Write first-seen lots whose seller or buyer paddle resolves to nobody.
+
+    The paddles that lots name are looked up once each; lots then meet only those not found,
+    which are one short list per day.
+    """
+    spark = paddles.sparkSession
 
     def write(batch: DataFrame, batch_id: int) -> None:
         lots = batch.select(*LOT_COLUMNS)
-        seller = known.withColumnsRenamed({"paddle": "seller_paddle", "ok": "seller_ok"})
-        buyer = known.withColumnsRenamed({"paddle": "buyer_paddle", "ok": "buyer_ok"})
-        flagged = lots.join(seller, ["day_id", "seller_paddle"], "left").join(buyer, ["day_id", "buyer_paddle"], "left")
+        named = lots.select("day_id", F.explode(F.array("seller_paddle", "buyer_paddle")).alias("paddle")).distinct()
+        unknown = named.where("paddle is not null").join(paddles, ["day_id", "paddle"], "left_anti")
+        path = f"{paths.unknown_paddles}/batch_id={batch_id}"
+        unknown.groupBy("day_id").agg(F.collect_list("paddle").alias("unknown")).write.mode("overwrite").parquet(path)
+        flagged = lots.join(broadcast_if_small(spark.read.parquet(path)), "day_id", "left")
         bad = flagged.where(
-            F.col("seller_ok").isNull() | (F.col("buyer_paddle").isNotNull() & F.col("buyer_ok").isNull())
+            "day_id is null or seller_paddle is null"
+            " or array_contains(unknown, seller_paddle) or array_contains(unknown, buyer_paddle)"
         ).select(*LOT_COLUMNS)
         bad.write.mode("overwrite").parquet(f"{paths.rejects}/batch_id={batch_id}")
 
