@@ -11,7 +11,7 @@ from tests.fixtures import AS_OF
 from yardbook.operators import ledger as L
 from yardbook.operators.audit import audit_access
 from yardbook.operators.layout import KEY_COLUMNS, lookup_clustered, read_clustered_lots, write_clustered_lots
-from yardbook.operators.lots import lot_lookup, seller_pair_count
+from yardbook.operators.lots import distinct_lots, lot_lookup, seller_pair_count
 from yardbook.operators.reports import sold_report
 from yardbook.sources.tables import AuctionTables
 
@@ -74,3 +74,8 @@ def test_clustered_copy_keeps_rows_and_skips_files(spark, db):
                 ranges.append((keys[0], keys[-1]))
         ranges.sort()
         assert all(a[1] <= b[0] for a, b in zip(ranges, ranges[1:]))
+
+
+def test_no_task_gathers_the_different_lots_of_a_whole_scan(db):
+    scan = plan(distinct_lots(db.lots)).split("Exchange hashpartitioning")
+    assert len(scan) == 2 and "Aggregate" not in scan[1]
