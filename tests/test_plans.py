@@ -13,6 +13,7 @@ from yardbook.operators.audit import audit_access
 from yardbook.operators.layout import KEY_COLUMNS, lookup_clustered, read_clustered_lots, write_clustered_lots
 from yardbook.operators.lots import distinct_lots, lot_lookup, seller_pair_count
 from yardbook.operators.reports import sold_report
+from yardbook.operators.results import apply_lot_results
 from yardbook.sources.tables import AuctionTables
 
 
@@ -79,3 +80,19 @@ def test_clustered_copy_keeps_rows_and_skips_files(spark, db):
 def test_no_task_gathers_the_different_lots_of_a_whole_scan(db):
     scan = plan(distinct_lots(db.lots)).split("Exchange hashpartitioning")
     assert len(scan) == 2 and "Aggregate" not in scan[1]
+
+
+@pytest.fixture
+def no_broadcast(spark):
+    setting = "spark.sql.autoBroadcastJoinThreshold"
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, "-1")
+    yield
+    spark.conf.set(setting, before)
+
+
+@pytest.mark.parametrize("job", [apply_lot_results])
+def test_results_are_set_with_one_shuffle_of_the_lots(db, no_broadcast, job):
+    p = plan(job(db.lots, db.lot_results))
+    # One for the lots, one for the entries.
+    assert p.count("Exchange hashpartitioning") == 2, p

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from yardbook.functions import canon
 from yardbook.operators.joins import broadcast_if_small
+from yardbook.operators.lots import keyed_lots
 from yardbook.sources.tables import LOT_COLUMNS
 
 RESULT_COLUMNS = ["buyer_paddle", "unit_price", "passed_in"]
@@ -27,7 +28,8 @@ def current_results(entries: DataFrame) -> DataFrame:
 
 def lot_keys(lots: DataFrame) -> DataFrame:
     """Distinct canonical (sale_key, lot_key) of the lots."""
-    return lots.select(canon("sale_id").alias("sale_key"), canon("lot_number").alias("lot_key")).distinct()
+    keys = lots.select(canon("sale_id").alias("sale_key"), canon("lot_number").alias("lot_key"))
+    return keys.repartition("sale_key", "lot_key").distinct()
 
 
 def unknown_entries(entries: DataFrame, lots: DataFrame) -> DataFrame:
@@ -40,11 +42,7 @@ def unknown_entries(entries: DataFrame, lots: DataFrame) -> DataFrame:
         {"sale_key": canon("sale_id"), "lot_key": canon("lot_number")}
     )
     sales = broadcast_if_small(keyed.select("sale_key").distinct())
-    known = (
-        lots.select(canon("sale_id").alias("sale_key"), canon("lot_number").alias("lot_key"))
-        .join(sales, "sale_key", "left_semi")
-        .distinct()
-    )
+    known = lot_keys(lots.withColumn("sale_key", canon("sale_id")).join(sales, "sale_key", "left_semi"))
     return (
         keyed.join(known, ["sale_key", "lot_key"], "left_anti")
         .drop("sale_key", "lot_key")
@@ -52,23 +50,25 @@ def unknown_entries(entries: DataFrame, lots: DataFrame) -> DataFrame:
     )
 
 
-def apply_lot_results(lots: DataFrame, entries: DataFrame) -> DataFrame:
-    """Distinct lots after the current entry of each key replaced its result.
+def set_results(lots: DataFrame, current: DataFrame) -> DataFrame:
+    """Distinct lots after the results in ``current``, one row per canonical key, replaced theirs.
 
-    The merge is applied row by row to the lots as stored and a single
-    distinct follows, which equals merging the distinct lots: one shuffle of
-    the lots (plus one of the entries), and the distinct's map-side step
-    collapses copies before it.
+    The lots are shuffled once, by key: copies are dropped, results joined and rows
+    that these made equal dropped where the lots then are.
     """
-    cur = current_results(entries).select(
+    new = current.select(
         "sale_key", "lot_key", *[F.col(c).alias(f"_new_{c}") for c in RESULT_COLUMNS], F.lit(True).alias("_hit")
     )
-    keyed = lots.select(*LOT_COLUMNS).withColumns({"sale_key": canon("sale_id"), "lot_key": canon("lot_number")})
     hit = F.coalesce(F.col("_hit"), F.lit(False))
-    merged = keyed.join(cur, ["sale_key", "lot_key"], "left").withColumns(
+    merged = keyed_lots(lots).join(new, ["sale_key", "lot_key"], "left").withColumns(
         {c: F.when(hit, F.col(f"_new_{c}")).otherwise(F.col(c)) for c in RESULT_COLUMNS}
     )
-    return merged.select(*LOT_COLUMNS).distinct()
+    return merged.select("sale_key", "lot_key", *LOT_COLUMNS).distinct().select(*LOT_COLUMNS)
+
+
+def apply_lot_results(lots: DataFrame, entries: DataFrame) -> DataFrame:
+    """Distinct lots after the current entry of each key replaced its result."""
+    return set_results(lots, current_results(entries))
 
 
 def last_entered_key(entries: DataFrame) -> list[tuple[str, str]]:
