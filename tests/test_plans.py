@@ -13,7 +13,7 @@ from yardbook.operators.audit import audit_access
 from yardbook.operators.layout import KEY_COLUMNS, lookup_clustered, read_clustered_lots, write_clustered_lots
 from yardbook.operators.lots import distinct_lots, lot_lookup, seller_pair_count
 from yardbook.operators.reports import sold_report
-from yardbook.operators.results import apply_lot_results
+from yardbook.operators.results import apply_lot_results, passed_in_reserve_gap
 from yardbook.sources.tables import AuctionTables
 
 
@@ -91,7 +91,7 @@ def no_broadcast(spark):
     spark.conf.set(setting, before)
 
 
-@pytest.mark.parametrize("job", [apply_lot_results])
+@pytest.mark.parametrize("job", [apply_lot_results, passed_in_reserve_gap])
 def test_results_are_set_with_one_shuffle_of_the_lots(db, no_broadcast, job):
     p = plan(job(db.lots, db.lot_results))
     # One for the lots, one for the entries.

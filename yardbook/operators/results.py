@@ -88,8 +88,7 @@ def passed_in_reserve_gap(lots: DataFrame, entries: DataFrame) -> DataFrame:
         F.max(F.struct(*order, "passed_in")).alias("latest"),
         F.max(F.when(F.col("unit_price").isNotNull(), F.struct(*order, "unit_price"))).alias("priced"),
     )
-    keyed = lots.select(*LOT_COLUMNS).withColumns({"sale_key": canon("sale_id"), "lot_key": canon("lot_number")})
-    merged = keyed.distinct().join(last, ["sale_key", "lot_key"], "left")
+    merged = keyed_lots(lots).join(last, ["sale_key", "lot_key"], "left")
     passed = F.when(F.col("latest").isNotNull(), F.col("latest.passed_in")).otherwise(F.col("passed_in"))
     price = F.coalesce("priced.unit_price", "unit_price")
     return merged.where(passed).select(
