@@ -7,10 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from yardbook.functions import canon
-from yardbook.operators.changes import update_joined
-from yardbook.operators.lots import distinct_lots
-from yardbook.operators.results import RESULT_COLUMNS, lot_keys
-from yardbook.sources.tables import LOT_COLUMNS
+from yardbook.operators.results import RESULT_COLUMNS, lot_keys, set_results
 from yardbook.streaming.common import compact, current, start, use_rocksdb_state
 
 CURRENT_COLUMNS = ["entry_id", "entered_at", *RESULT_COLUMNS]
@@ -72,8 +69,5 @@ def current_entries(spark: SparkSession, out: str) -> DataFrame:
 
 def write_lots_snapshot(lots: DataFrame, current: DataFrame, path: str) -> None:
     """Upsert the current results into a snapshot of the distinct lots."""
-    keyed = distinct_lots(lots).withColumns({"_sk": canon("sale_id"), "_lk": canon("lot_number")})
-    changes = current.select(F.col("sale_id").alias("_sk"), F.col("lot_number").alias("_lk"), *RESULT_COLUMNS)
-    update_joined(keyed, changes, ["_sk", "_lk"], RESULT_COLUMNS).select(*LOT_COLUMNS).distinct().write.mode(
-        "overwrite"
-    ).parquet(path)
+    changes = current.withColumnsRenamed({"sale_id": "sale_key", "lot_number": "lot_key"})
+    set_results(lots, changes).write.mode("overwrite").parquet(path)
