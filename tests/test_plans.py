@@ -96,3 +96,11 @@ def test_results_are_set_with_one_shuffle_of_the_lots(db, no_broadcast, job):
     p = plan(job(db.lots, db.lot_results))
     # One for the lots, one for the entries.
     assert p.count("Exchange hashpartitioning") == 2, p
+
+
+def test_ledger_of_a_snapshot_does_not_shuffle_its_lots(db):
+    p = plan(L.snapshot_ledger(db.lots, db.registrations, db.auction_clients))
+    assert not [line for line in p.splitlines() if "Exchange hashpartitioning" in line and "sale_id" in line]
+    lots = db.lots.distinct()
+    got, expected = (f(lots, db.registrations, db.auction_clients) for f in (L.snapshot_ledger, L.day_ledger))
+    assert sorted(map(tuple, got.collect()), key=str) == sorted(map(tuple, expected.collect()), key=str)

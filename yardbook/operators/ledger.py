@@ -75,6 +75,12 @@ def day_ledger(
     return ledger_from_amounts(paddle_amounts(sold_lots(lots, list(species))), registrations, clients)
 
 
+def snapshot_ledger(lots: DataFrame, registrations: DataFrame, clients: DataFrame) -> DataFrame:
+    """The day ledger of lots that hold no row twice, such as a snapshot after results; they are not shuffled."""
+    priced = with_price(lots.where(F.col("species").isin("cattle", "sheep"))).where(F.col("price").isNotNull())
+    return ledger_from_amounts(paddle_amounts(priced), registrations, clients)
+
+
 def totals_from_ledger(ledger: DataFrame, clients: DataFrame) -> DataFrame:
     """Lifetime ``total_sold`` and ``total_bought`` per client id, NULL if none."""
     per_client = ledger.groupBy("client_id").agg(

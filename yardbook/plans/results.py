@@ -36,7 +36,7 @@ def sale_day_close(spark: SparkSession, tables_dir: str) -> DataFrame:
     out = run_dir(spark, "sale_day_close")
     lots = merge_results(spark, tables_dir, out)
     db = open_tables(spark, tables_dir)
-    ledger = cut_lineage(L.day_ledger(lots, db.registrations, db.auction_clients), f"{out}/day_ledger")
+    ledger = cut_lineage(L.snapshot_ledger(lots, db.registrations, db.auction_clients), f"{out}/day_ledger")
     write_ledger_columns(db.registrations, ledger, f"{out}/registrations")
     write_total_columns(db.auction_clients, L.totals_from_ledger(ledger, db.auction_clients), f"{out}/auction_clients")
     return ledger
